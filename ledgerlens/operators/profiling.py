@@ -304,15 +304,20 @@ def time_split(txns: DataFrame, version: str = "v1") -> DataFrame:
     ])).alias("s")).select("s.*").withColumn("fraud_rate", safe_ratio(F.col("frauds"), F.col("rows")))
 
 
-def approx_distinct_counts(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct users, cards, merchants and cities.
+def approx_distinct_counts(txns: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Distinct users, cards, merchants and cities from mergeable HLL sketches.
 
-    Small counts are exact in HLL++ (sparse representation); ``rsd`` 1%
-    keeps large ones well inside a 5% error.
+    DataSketches HLL sketches are built per partition and merged, so no
+    distinct set is ever shuffled. At small cardinality a sketch holds an
+    exact coupon list (exact counts); with ``lg_config_k`` 16 the relative
+    error of large counts stays well under 1%. Nulls are not counted.
     """
+    def est(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+
     return txns.agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"),
-        F.approx_count_distinct(F.struct("user_id", "card"), rsd).alias("cards"),
-        F.approx_count_distinct("merchant_name", rsd).alias("merchants"),
-        F.approx_count_distinct("merchant_city", rsd).alias("cities"),
+        est(F.col("user_id")).alias("users"),
+        est(F.concat_ws(":", F.col("user_id").cast("string"), F.col("card").cast("string"))).alias("cards"),
+        est(F.col("merchant_name")).alias("merchants"),
+        est(F.col("merchant_city")).alias("cities"),
     )
