@@ -17,18 +17,21 @@ DEFAULT_BUCKETS = 512
 
 
 def with_range_bucket(df: DataFrame, key: Column, n_buckets: int = DEFAULT_BUCKETS,
-                      name: str = "_bucket") -> DataFrame:
+                      name: str = "_bucket", partition_by: list[str] | None = None) -> DataFrame:
     """Add ``name``: the index of the quantile range the numeric ``key`` falls in.
 
-    The cut points are ``n_buckets - 1`` approximate quantiles of the key,
-    computed in one aggregate and attached as a single broadcast row.
+    The cut points are ``n_buckets - 1`` approximate quantiles of the key
+    (per group of ``partition_by`` when given; callers use it for a handful
+    of groups), computed in one aggregate and attached by broadcast.
     """
     probs = [i / n_buckets for i in range(1, n_buckets)]
+    groups = list(partition_by or [])
     keyed = df.withColumn("_okey", key.cast("double"))
-    cuts = keyed.agg(
+    cuts = keyed.groupBy(*groups).agg(
         F.percentile_approx("_okey", probs, 10_000).alias("_cuts")
     )
-    out = keyed.crossJoin(F.broadcast(cuts)).withColumn(
+    joined = keyed.join(F.broadcast(cuts), groups) if groups else keyed.crossJoin(F.broadcast(cuts))
+    out = joined.withColumn(
         name,
         F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col("_okey"))), F.lit(0)),
     )
@@ -41,25 +44,27 @@ def global_running_sums(
     order: list[Column],
     sums: dict[str, Column],
     n_buckets: int = DEFAULT_BUCKETS,
+    partition_by: list[str] | None = None,
 ) -> DataFrame:
-    """Running totals of ``sums`` over the whole table in ``order``.
+    """Running totals of ``sums`` over the whole table (or each group) in ``order``.
 
     ``key`` is a numeric column that is non-decreasing along ``order`` (the
     leading sort key, negated for a descending order). Each output column
     holds the inclusive running total up to and including the row.
     """
-    bucketed = with_range_bucket(df, key, n_buckets)
+    groups = list(partition_by or [])
+    bucketed = with_range_bucket(df, key, n_buckets, partition_by=groups)
     names = list(sums)
     valued = bucketed.select("*", *[sums[n].alias(f"_x_{n}") for n in names])
-    totals = valued.groupBy("_bucket").agg(*[F.sum(f"_x_{n}").alias(f"_t_{n}") for n in names])
-    # One row per bucket: a bounded window over at most n_buckets rows.
-    wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = valued.groupBy(*groups, "_bucket").agg(*[F.sum(f"_x_{n}").alias(f"_t_{n}") for n in names])
+    # One row per (group, bucket): a bounded window over at most n_buckets rows per group.
+    wb = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_bucket",
+        *groups, "_bucket",
         *[F.coalesce(F.sum(f"_t_{n}").over(wb), F.lit(0)).alias(f"_o_{n}") for n in names],
     )
-    wl = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = valued.join(F.broadcast(offsets), "_bucket")
+    wl = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = valued.join(F.broadcast(offsets), [*groups, "_bucket"])
     out = joined.select(
         *[c for c in df.columns],
         *[(F.col(f"_o_{n}") + F.sum(f"_x_{n}").over(wl)).alias(n) for n in names],

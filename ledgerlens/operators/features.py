@@ -116,6 +116,8 @@ def zscore_columns(df: DataFrame, params: FeatureParams = FEATURES) -> DataFrame
     cols = []
     for level in ("card", "user"):
         for name in params.spend_windows:
+            if f"{level}_spend_mean_{name}" not in df.columns:
+                continue
             cols.append(
                 amount_zscores(F.col("amount"), F.col(f"{level}_spend_mean_{name}"),
                                F.col(f"{level}_spend_std_{name}"), params.zscore_clip)
