@@ -73,16 +73,17 @@ def recent_alerts(predictions: DataFrame, txns: DataFrame, stored_inputs: DataFr
 
 
 def card_history(requests: DataFrame, txns: DataFrame, lookback_us: int = 365 * DAY_US,
-                 same_card: bool = True) -> DataFrame:
+                 same_card: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of a request and an earlier transaction of the same card (or user).
 
     A transaction qualifies when ``t - lookback <= timestamp < t``. The join
     key is (user_id, [card], day): the request is expanded to every day its
-    range touches, the transaction carries its own day.
+    range touches, the transaction carries its own day. ``carry`` names
+    request columns kept on each pair.
     """
     keys = ["user_id", "card"] if same_card else ["user_id"]
     req = requests.select(
-        F.col("transaction_id").alias("request_id"), *keys, micros("timestamp").alias("_rt")
+        F.col("transaction_id").alias("request_id"), *keys, micros("timestamp").alias("_rt"), *carry
     ).where(F.col("_rt").isNotNull())
     for k in keys:
         req = req.where(F.col(k).isNotNull())

@@ -57,3 +57,15 @@ def scan_period(
     """Chosen columns of the rows whose time lies in the inclusive year range."""
     cols = list(columns or SCAN_COLUMNS)
     return txns.where(in_years(ts_col, period)).select(*cols)
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table as a file stream: the folder is watched for files named like the table.
+
+    The schema is fixed from the current file, as streaming sources require.
+    """
+    ensure_utc(spark)
+    schema = spark.read.parquet(table_path(folder, name)).schema
+    return (spark.readStream.schema(schema)
+            .option("pathGlobFilter", f"{name}.parquet")
+            .parquet(folder.rstrip("/")))
