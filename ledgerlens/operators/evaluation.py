@@ -32,9 +32,11 @@ def latest_scores(predictions: DataFrame, txns: DataFrame, period: Period | None
     """Stored scores of one model version joined to their transactions.
 
     One row per transaction: the latest ``predicted_at`` (ties: highest
-    probability). Columns: transaction_id, timestamp, amount, label, score.
+    probability) among its predictions that carry a probability; an unknown
+    prediction time ranks below every known one. Columns: transaction_id,
+    timestamp, amount, label, score.
     """
-    preds = predictions.where(F.col("model_version") == version)
+    preds = predictions.where((F.col("model_version") == version) & F.col("fraud_probability").isNotNull())
     latest = preds.groupBy("transaction_id").agg(
         F.max_by(F.col("fraud_probability"), F.struct("predicted_at", "fraud_probability")).alias("score")
     )

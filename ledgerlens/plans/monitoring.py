@@ -257,8 +257,10 @@ FROM f
 
 TOP_EXPOSURE_ALERTS_SQL = f"""
 WITH latest AS (
-  SELECT transaction_id, arg_max(fraud_probability, (predicted_at, fraud_probability)) AS score
-  FROM predictions WHERE model_version = 'v1' GROUP BY transaction_id
+  SELECT transaction_id,
+    arg_max(fraud_probability, (coalesce(predicted_at, TIMESTAMPTZ '0001-01-01 00:00:00+00'), fraud_probability))
+      AS score
+  FROM predictions WHERE model_version = 'v1' AND fraud_probability IS NOT NULL GROUP BY transaction_id
 ), s AS (
   SELECT t.transaction_id, t.user_id, t.card, t.amount, l.score,
     coalesce((SELECT p.risk_tier FROM risk_policies p WHERE p.model_version = 'v1' AND p.lower_bound <= l.score
