@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import flag, hour_angle, micros, weekday_monday0
 from ledgerlens.functions.frames import lagged_frame_sums, time_slice
-from ledgerlens.params import FEATURES, FeatureParams, Period, FIT_PERIOD
+from ledgerlens.params import ERROR_FLAG_PATTERNS, FEATURES, FIT_PERIOD, FeatureParams, Period
 from ledgerlens.sources.tables import in_years
 
 ID = "transaction_id"
@@ -296,6 +296,11 @@ def feature_table(
     )
     out = apply_mcc_frequency(out, mcc_encoding)
     out = zscore_columns(out, params)
+    derived = {"is_refund": F.col("amount") < 0, "is_high_value": F.col("amount") >= params.high_value_amount}
+    derived.update({n: F.col("errors").contains(t) for n, t in ERROR_FLAG_PATTERNS.items()})
+    for name, expr in derived.items():
+        if name not in out.columns:
+            out = out.withColumn(name, flag(expr))
     for flag_col in ("is_refund", "is_high_value", "error_bad_cvv", "error_bad_expiration",
                      "error_bad_card", "error_bad_pin", "is_fraud"):
         if flag_col in out.columns:
