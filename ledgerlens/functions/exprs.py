@@ -41,33 +41,20 @@ def micros(ts: str | Column) -> Column:
 
 # --- cleaning of raw fields -------------------------------------------------
 
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
-
-
 def parse_event_time(year: Column, month: Column, day: Column, time_text: Column) -> Column:
     """Timestamp from date parts and an ``H:MM`` or ``H:MM:SS`` text; null when invalid.
 
-    Impossible dates (30 February) and times (24:10, 12:3x) give null.
+    One strict datetime parse: impossible dates (30 February), out-of-range
+    clocks (24:10, 23:59:60) and malformed text (12:3x, 9.05, padding) give null.
     """
-    hour = F.regexp_extract(time_text, TIME_PATTERN, 1)
-    matched = time_text.rlike(TIME_PATTERN)
-    minute = F.regexp_extract(time_text, TIME_PATTERN, 2)
-    second = F.regexp_extract(time_text, TIME_PATTERN, 4)
-    sec = F.when(second == "", F.lit(0)).otherwise(second.cast("int"))
-    ts = F.try_make_timestamp(
-        year.cast("int"), month.cast("int"), day.cast("int"),
-        hour.cast("int"), minute.cast("int"), sec.cast("decimal(16,6)"),
-    )
-    valid_clock = (hour.cast("int") < 24) & (minute.cast("int") < 60) & (sec < 60)
-    return F.when(matched & valid_clock, ts)
+    date = F.concat_ws("-", year.cast("int"), month.cast("int"), day.cast("int"))
+    return F.try_to_timestamp(F.concat(date, F.lit(" "), time_text), F.lit("y-M-d H:mm[:ss]"))
 
 
 def parse_money(text: Column) -> Column:
     """``$1,234.50`` → 1234.5; surrounding spaces allowed; null when unparseable."""
     cleaned = F.trim(F.translate(text, "$,", ""))
-    number = F.try_to_number(cleaned, F.lit("S9999999999999999999.999999999999"))
-    as_double = F.when(cleaned.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), cleaned.cast("double"))
-    return F.round(F.coalesce(as_double, number.cast("double")), 2)
+    return F.round(F.when(cleaned.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), cleaned.cast("double")), 2)
 
 
 def normalize_channel(c: Column) -> Column:

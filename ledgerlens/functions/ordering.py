@@ -13,29 +13,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 512
+DEFAULT_BUCKETS = None
 
 
-def with_range_bucket(df: DataFrame, key: Column, n_buckets: int = DEFAULT_BUCKETS,
+def bucket_count(df: DataFrame, n_buckets: int | None) -> int:
+    """Buckets to cut the key into: by default twice the session's shuffle parallelism."""
+    if n_buckets:
+        return n_buckets
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(16, min(4096, 2 * parts))
+
+
+def _count_below(key: Column, cuts: list[float]) -> Column:
+    """Number of cut points strictly below ``key``, as a balanced comparison tree.
+
+    ``log2(len(cuts))`` code-generated comparisons per row; a null key gives 0.
+    """
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > F.lit(cuts[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
+
+    return build(0, len(cuts))
+
+
+def quantile_cuts(df: DataFrame, key: Column, n_buckets: int, partition_by: list[str] | None = None) -> dict:
+    """Approximate quantile cut points of ``key`` (per group), as a small driver-side dict.
+
+    One aggregate; the result holds at most ``n_buckets - 1`` values per group.
+    """
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    groups = list(partition_by or [])
+    # Rank error 1 / (8 * n_buckets) keeps buckets within a few percent of equal size.
+    accuracy = 8 * n_buckets
+    rows = df.groupBy(*groups).agg(
+        F.percentile_approx(key.cast("double"), probs, accuracy).alias("_cuts")).collect()
+    out = {}
+    for r in rows:
+        values = sorted({float(c) for c in (r["_cuts"] or []) if c is not None})
+        out[tuple(r[g] for g in groups)] = values
+    return out
+
+
+def with_range_bucket(df: DataFrame, key: Column, n_buckets: int | None = DEFAULT_BUCKETS,
                       name: str = "_bucket", partition_by: list[str] | None = None) -> DataFrame:
     """Add ``name``: the index of the quantile range the numeric ``key`` falls in.
 
-    The cut points are ``n_buckets - 1`` approximate quantiles of the key
-    (per group of ``partition_by`` when given; callers use it for a handful
-    of groups), computed in one aggregate and attached by broadcast.
+    Cut points are approximate quantiles of the key (per group of
+    ``partition_by``; callers use it for a handful of groups). Equal keys
+    always share a bucket and buckets follow the key order.
     """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
     groups = list(partition_by or [])
-    keyed = df.withColumn("_okey", key.cast("double"))
-    cuts = keyed.groupBy(*groups).agg(
-        F.percentile_approx("_okey", probs, 10_000).alias("_cuts")
-    )
-    joined = keyed.join(F.broadcast(cuts), groups) if groups else keyed.crossJoin(F.broadcast(cuts))
-    out = joined.withColumn(
-        name,
-        F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col("_okey"))), F.lit(0)),
-    )
-    return out.drop("_cuts", "_okey")
+    cuts = quantile_cuts(df, key, bucket_count(df, n_buckets), groups)
+    k = key.cast("double")
+    if not groups:
+        return df.withColumn(name, _count_below(k, cuts.get((), [])))
+    expr = None
+    for values, group_cuts in cuts.items():
+        cond = None
+        for g, v in zip(groups, values):
+            c = F.col(g).eqNullSafe(F.lit(v))
+            cond = c if cond is None else cond & c
+        branch = _count_below(k, group_cuts)
+        expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
+    return df.withColumn(name, F.lit(0) if expr is None else expr.otherwise(F.lit(0)))
 
 
 def global_running_sums(
@@ -43,7 +85,7 @@ def global_running_sums(
     key: Column,
     order: list[Column],
     sums: dict[str, Column],
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = DEFAULT_BUCKETS,
     partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Running totals of ``sums`` over the whole table (or each group) in ``order``.
@@ -73,6 +115,6 @@ def global_running_sums(
 
 
 def global_row_number(df: DataFrame, key: Column, order: list[Column], name: str = "row_number",
-                      n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                      n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """1-based position of each row in ``order`` over the whole table."""
     return global_running_sums(df, key, order, {name: F.lit(1).cast("long")}, n_buckets)
