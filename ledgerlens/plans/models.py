@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import evaluation, isolation, models, scoring
+from ledgerlens.operators import evaluation, explain, isolation, models, sampling, scoring
 from ledgerlens.operators import features as feat
 from ledgerlens.params import FEATURE_COLUMNS, PERIODS, Period
 from ledgerlens.session import checkpoint_root, new_work_dir
@@ -159,3 +159,39 @@ def normalize_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     ).select(F.col("pr_auc").alias("average_precision"))
     per_class = scaled.groupBy("is_fraud").agg(F.count(F.lit(1)).alias("rows"), F.avg("scaled").alias("mean_scaled"))
     return per_class.crossJoin(ap)
+
+
+EXPLAINED_TIERS = ("high", "critical")
+
+
+def explain_transactions(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
+    """Shapley attributions of the v1 scores in the high and critical tiers, largest ``top`` per row.
+
+    Covers every transaction the batch scorer covers (before 2015); the tier
+    filter runs before the Python step, which Catalyst cannot push through.
+    """
+    model, path, rows = load_or_fit_v1(spark, folder)
+    if rows is None:
+        rows = feature_rows(spark, folder, model_root(spark, folder))
+    period = Period(1900, V1.test.end)
+    scored = models.fraud_scores(model, rows.where(in_years("timestamp", period)),
+                                 ["transaction_id", "amount", *FEATURE_COLUMNS])
+    tiered = scoring.apply_policy(scored, read_table(spark, folder, "risk_policies"), "v1")
+    risky = tiered.where(F.col("risk_tier").isin(*EXPLAINED_TIERS))
+    explained = explain.explain_rows(risky, explain.load_ensemble(spark, path), FEATURE_COLUMNS,
+                                     ["transaction_id", "score", "risk_tier"])
+    return explain.top_attributions(explained, FEATURE_COLUMNS, top).select(
+        "transaction_id", F.col("score").alias("fraud_probability"), "risk_tier", "base_value", "attributions"
+    )
+
+
+def global_attribution(spark: SparkSession, folder: str, n: int = 5000, top: int = 20) -> DataFrame:
+    """Mean absolute attribution per feature over a fraud-enriched sample of training rows."""
+    _, path, rows = load_or_fit_v1(spark, folder)
+    if rows is None:
+        rows = feature_rows(spark, folder, model_root(spark, folder))
+    train = rows.where(in_years("timestamp", V1.train)).withColumn("is_fraud", F.col("is_fraud").cast("boolean"))
+    sample_ids = sampling.fraud_enriched_sample(train, n).select("transaction_id")
+    sample = train.join(sample_ids, "transaction_id", "left_semi")
+    explained = explain.explain_rows(sample, explain.load_ensemble(spark, path), FEATURE_COLUMNS, ["transaction_id"])
+    return explain.mean_abs_attribution(explained, FEATURE_COLUMNS, top)
