@@ -68,20 +68,24 @@ def _rates(tp, fp, tn, fn, places: int = 5):
             round_half_up(f1, places).alias("f1"), round_half_up(fpr, places).alias("fpr")]
 
 
-def curve_points(scored: DataFrame) -> DataFrame:
-    """One row per distinct score, descending: cumulative tp and fp of ``score >= s``.
+def curve_points(scored: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """One row per distinct score (per group), descending: cumulative tp and fp of ``score >= s``.
 
-    Columns: score, pos, neg (at this score), tp, fp, P, N (class totals).
+    Columns: groups, score, pos, neg (at this score), tp, fp, P, N (class totals).
+    ``groups`` are for a handful of groups (e.g. blend weights).
     """
-    per_score = scored.groupBy("score").agg(
+    keys = list(groups or [])
+    per_score = scored.groupBy(*keys, "score").agg(
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") != 1).alias("neg"),
     )
     cum = global_running_sums(
         per_score, -F.col("score"), [F.desc("score")],
-        {"tp": F.col("pos"), "fp": F.col("neg")},
+        {"tp": F.col("pos"), "fp": F.col("neg")}, partition_by=keys,
     )
-    totals = per_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    totals = per_score.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    if keys:
+        return cum.join(F.broadcast(totals), keys)
     return cum.crossJoin(F.broadcast(totals))
 
 
@@ -113,15 +117,16 @@ def pr_curve_ap(scored: DataFrame) -> DataFrame:
     )
 
 
-def curve_summary(scored: DataFrame, fpr_caps=(0.001, 0.01)) -> DataFrame:
-    """One row: roc_auc, pr_auc and the highest recall within each FPR cap."""
-    pts = curve_points(scored)
+def curve_summary(scored: DataFrame, fpr_caps=(0.001, 0.01), groups: list[str] | None = None) -> DataFrame:
+    """One row (per group): roc_auc, pr_auc and the highest recall within each FPR cap."""
+    keys = list(groups or [])
+    pts = curve_points(scored, keys)
     tpr = safe_ratio(F.col("tp"), F.col("P"))
     fpr = safe_ratio(F.col("fp"), F.col("N"))
     precision = safe_ratio(F.col("tp"), F.col("tp") + F.col("fp"))
     seg = safe_ratio(F.col("neg"), F.col("N")) * safe_ratio(2 * F.col("tp") - F.col("pos"), 2 * F.col("P"))
     step = safe_ratio(F.col("pos"), F.col("P")) * precision
-    agg = pts.agg(
+    agg = pts.groupBy(*keys).agg(
         F.coalesce(F.sum(seg), F.lit(0.0)).alias("_roc"),
         F.coalesce(F.sum(step), F.lit(0.0)).alias("_ap"),
         F.first("P").alias("_P"), F.first("N").alias("_N"),
@@ -130,6 +135,7 @@ def curve_summary(scored: DataFrame, fpr_caps=(0.001, 0.01)) -> DataFrame:
     )
     both = (F.col("_P") > 0) & (F.col("_N") > 0)
     return agg.select(
+        *keys,
         F.when(both, F.col("_roc")).otherwise(0.0).alias("roc_auc"),
         F.when(both, F.col("_ap")).otherwise(0.0).alias("pr_auc"),
         F.col("_r0").alias("recall_at_0_1_fpr"),

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -81,6 +83,22 @@ def fraud_scores(model: PipelineModel, rows: DataFrame, keep: list[str]) -> Data
     return out.select(*keep, vector_to_array("probability")[1].alias("score"))
 
 
+def trial_params(trials: int, seed: int = SEED) -> list[TreeParams]:
+    """A seeded list of tree parameter sets for the search (depth, rate, size, leaf size, feature share)."""
+    rng = np.random.default_rng(seed)
+    out = []
+    for _ in range(trials):
+        out.append(TreeParams(
+            max_iter=int(rng.integers(10, 41)),
+            max_depth=int(rng.integers(3, 9)),
+            step_size=float(np.round(np.exp(rng.uniform(np.log(0.02), np.log(0.3))), 4)),
+            min_instances_per_node=int(rng.integers(1, 101)),
+            feature_subset=str(rng.choice(["all", "sqrt", "0.5", "0.7"])),
+            seed=seed,
+        ))
+    return out
+
+
 def early_stopping_rounds(losses: list[float], patience: int = 50) -> int:
     """Trees to keep: the best validation round before ``patience`` rounds without gain."""
     best, best_k = float("inf"), 1

@@ -12,7 +12,7 @@ import datetime as dt
 import hashlib
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluation, explain, isolation, models, sampling, scoring
@@ -195,3 +195,74 @@ def global_attribution(spark: SparkSession, folder: str, n: int = 5000, top: int
     sample = train.join(sample_ids, "transaction_id", "left_semi")
     explained = explain.explain_rows(sample, explain.load_ensemble(spark, path), FEATURE_COLUMNS, ["transaction_id"])
     return explain.mean_abs_attribution(explained, FEATURE_COLUMNS, top)
+
+
+def tune_classifier(spark: SparkSession, folder: str, trials: int = 8, sample_rows: int = 1_000_000,
+                    seed: int = 42) -> DataFrame:
+    """Seeded parameter search: each trial fits on a stratified training sample, ranked by validation AP.
+
+    Training rows are years 1991-2010 (a stratified sample of ``sample_rows``),
+    validation rows 2011-2012; the time split is fixed, never shuffled folds.
+    """
+    rows = feature_rows(spark, folder, model_root(spark, folder))
+    train = rows.where(in_years("timestamp", V1.train)).withColumn("is_fraud", F.col("is_fraud").cast("boolean"))
+    sample_ids = sampling.stratified_sample(train, sample_rows, seed).select("transaction_id")
+    sample = materialize(spark, rows.join(sample_ids, "transaction_id", "left_semi"), "tuning_sample")
+    val = rows.where(in_years("timestamp", V1.val))
+    results = []
+    for trial, params in enumerate(models.trial_params(trials, seed)):
+        model = models.fit_classifier(sample, params)
+        scored = models.fraud_scores(model, val, ["is_fraud"]).withColumnRenamed("is_fraud", "label")
+        ap = evaluation.curve_summary(scored).select(F.col("pr_auc").alias("val_average_precision"))
+        results.append(ap.select(
+            F.lit(trial).alias("trial"), F.lit(params.max_depth).alias("max_depth"),
+            F.lit(params.step_size).alias("step_size"), F.lit(params.max_iter).alias("max_iter"),
+            F.lit(params.min_instances_per_node).alias("min_instances_per_node"),
+            F.lit(params.feature_subset).alias("feature_subset"), "val_average_precision",
+        ))
+    table = materialize(spark, _union_all(results), "tuning_trials")
+    # One row per trial: a bounded window.
+    return table.select("*", F.row_number().over(
+        Window.orderBy(F.desc("val_average_precision"), F.asc("trial"))).cast("int").alias("rank"))
+
+
+def _union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+BLEND_WEIGHTS = [0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
+
+
+def blend_weight_search(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC AUC and average precision of ``w * classifier + (1 - w) * scaled anomaly`` per weight.
+
+    Rows: v1 test years (2013-2014) scored by the saved v1 model and by the
+    isolation forest (min-max scaled over those rows). ``best`` marks the
+    weight of highest average precision (ties: larger weight).
+    """
+    model, _, rows = load_or_fit_v1(spark, folder)
+    if rows is None:
+        rows = feature_rows(spark, folder, model_root(spark, folder))
+    test = rows.where(in_years("timestamp", V1.test))
+    clf = models.fraud_scores(model, test, ["transaction_id", "is_fraud"])
+    params = isolation.ForestParams()
+    nodes = isolation.fit_forest(rows.where(in_years("timestamp", V1.train)), FEATURE_COLUMNS,
+                                 "transaction_id", params).collect()
+    anomaly = isolation.score_forest(test, nodes, FEATURE_COLUMNS, ["transaction_id"], params.sample_size)
+    both = materialize(spark, clf.join(anomaly.withColumnRenamed("score", "anomaly"), "transaction_id"), "blend")
+    bounds = both.agg(F.min("anomaly").alias("_lo"), F.max("anomaly").alias("_hi"))
+    scaled = both.crossJoin(F.broadcast(bounds)).withColumn(
+        "anomaly", F.when(F.col("_hi") > F.col("_lo"), (F.col("anomaly") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")))
+        .otherwise(F.lit(0.0)))
+    weights = F.array(*[F.lit(w) for w in BLEND_WEIGHTS])
+    blended = scaled.select(
+        F.col("is_fraud").cast("int").alias("label"), F.explode(weights).alias("weight"), "score", "anomaly"
+    ).select("label", "weight", (F.col("weight") * F.col("score") + (1 - F.col("weight")) * F.col("anomaly")).alias("score"))
+    summary = evaluation.curve_summary(blended, groups=["weight"]).select(
+        "weight", F.round("roc_auc", 5).alias("roc_auc"), F.round("pr_auc", 5).alias("average_precision"))
+    # One row per weight (six rows): a bounded window.
+    best = F.row_number().over(Window.orderBy(F.desc("average_precision"), F.desc("weight"))) == 1
+    return summary.select("weight", "roc_auc", "average_precision", best.alias("best"))
