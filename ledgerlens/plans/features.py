@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import profiling
+from ledgerlens.params import FIT_PERIOD
 from ledgerlens.sources import artifacts
+from ledgerlens.sources import raw as raw_sources
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import read_table
 
@@ -275,3 +277,11 @@ UNION ALL
 SELECT 'cold_start', feature, fill_value FROM ({FIT_COLD_START_SQL})
 """
 
+
+
+def write_feature_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feature table by year; return the training table (a partition-pruned read)."""
+    t = txns(spark, folder)
+    table = feat.feature_table(t, feat.fit_mcc_frequency(t), feat.fit_cold_start(t))
+    path = f"{new_work_dir(spark, 'features')}/features"
+    return raw_sources.write_feature_tables(table, path, FIT_PERIOD.end)

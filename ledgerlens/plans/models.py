@@ -8,7 +8,6 @@ loads exactly what training saved.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
 from pyspark.ml import PipelineModel
@@ -20,6 +19,7 @@ from ledgerlens.operators import features as feat
 from ledgerlens.params import FEATURE_COLUMNS, PERIODS, Period
 from ledgerlens.session import checkpoint_root, new_work_dir
 from ledgerlens.sources import artifacts
+from ledgerlens.sources.raw import write_predictions
 from ledgerlens.sources.tables import in_years, read_table
 
 V1, V2 = PERIODS["v1"], PERIODS["v2"]
@@ -115,14 +115,13 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     period = Period(1900, V1.test.end)
     scored = models.fraud_scores(model, rows.where(in_years("timestamp", period)), ["transaction_id", "amount"])
     policies = read_table(spark, folder, "risk_policies")
-    run_time = dt.datetime.now(dt.timezone.utc)
     out = scoring.apply_policy(scored, policies, "v1").select(
         "transaction_id", F.lit("v1").alias("model_version"),
         F.round("score", 6).alias("fraud_probability"), "risk_tier", "expected_exposure",
-        F.lit(0.0).alias("inference_latency"), "is_alert", F.lit(run_time).alias("predicted_at"),
+        F.lit(0.0).alias("inference_latency"), "is_alert",
     )
     path = f"{model_root(spark, folder)}/v1/batch_predictions"
-    out.write.mode("overwrite").parquet(path)
+    write_predictions(out, path, "overwrite")
     return spark.read.parquet(path).drop("predicted_at")
 
 
