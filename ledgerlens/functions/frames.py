@@ -20,7 +20,8 @@ whole history into one task. Here the time axis is cut into fixed slices:
    lookup inside the probe's slice (a union with the data rows, ordered by
    time), falling back to the last row of the latest earlier non-empty
    slice (an as-of over the per-slice table, which is small);
-3. frame sums are pivoted back to one row per input row.
+3. frame sums are pivoted back to one row per input row (the probes carry
+   the row's previous time, so no join back is needed).
 
 No partition holds more than one slice of one entity, however skewed the
 entity sizes are. Values must be non-null numerics.
@@ -106,10 +107,10 @@ def lagged_frame_sums(
         for name, w in windows.items()
     ])
     probes = rows.select(
-        *keys, "_rid", *[F.col(f"_G_{v}").alias(f"_Gi_{v}") for v in vnames],
+        *keys, "_rid", "_prev_t", *[F.col(f"_G_{v}").alias(f"_Gi_{v}") for v in vnames],
         F.explode(probe_list).alias("_p"),
     ).select(
-        *keys, "_rid", *[f"_Gi_{v}" for v in vnames],
+        *keys, "_rid", "_prev_t", *[f"_Gi_{v}" for v in vnames],
         F.col("_p._w").alias("_w"), F.col("_p._pt").alias("_t"),
     ).withColumn("_s", time_slice(F.col("_t"), slice_us))
 
@@ -136,6 +137,7 @@ def lagged_frame_sums(
         g_struct_type.alias("_g"),
         F.lit(None).cast("string").alias("_w"),
         F.lit(None).cast(rows.schema["_rid"].dataType).alias("_rid"),
+        F.lit(None).cast("long").alias("_prev_t"),
         *[F.lit(None).cast(rows.schema[f"_G_{v}"].dataType).alias(f"_Gi_{v}") for v in vnames],
     )
     g_type = data_part.schema["_g"].dataType
@@ -143,7 +145,7 @@ def lagged_frame_sums(
         *keys, "_s", "_t", F.lit(1).alias("_kind"),
         F.lit(None).cast(rows.schema["_o"].dataType).alias("_o"),
         F.lit(None).cast(g_type).alias("_g"),
-        "_w", "_rid", *[f"_Gi_{v}" for v in vnames],
+        "_w", "_rid", "_prev_t", *[f"_Gi_{v}" for v in vnames],
     )
     in_slice = Window.partitionBy(*keys, "_s").orderBy("_t", "_kind", "_o").rowsBetween(UNBOUNDED, 0)
     resolved = (
@@ -153,13 +155,14 @@ def lagged_frame_sums(
         .join(fallback, [*keys, "_s"], "left")
     )
     framed = resolved.select(
-        "_rid", "_w",
+        "_rid", "_w", "_prev_t",
         *[(F.col(f"_Gi_{v}") - F.coalesce(F.col(f"_hit.g{idx}"), F.col(f"_g_prev.g{idx}"), F.lit(0)))
           .alias(f"_F_{v}") for idx, v in enumerate(vnames)],
     )
-    pivoted = framed.groupBy("_rid").agg(*[
-        F.max(F.when(F.col("_w") == name, F.col(f"_F_{v}"))).alias(f"{v}_{name}")
-        for v in vnames for name in windows
-    ])
-    prev = rows.select("_rid", F.col("_prev_t").alias("prev_ts_us"))
-    return pivoted.join(prev, "_rid").withColumnRenamed("_rid", row_id)
+    # Back to one row per input row: the probes of a row carry its previous time, so no join is needed.
+    pivoted = framed.groupBy("_rid").agg(
+        *[F.max(F.when(F.col("_w") == name, F.col(f"_F_{v}"))).alias(f"{v}_{name}")
+          for v in vnames for name in windows],
+        F.max("_prev_t").alias("prev_ts_us"),
+    )
+    return pivoted.withColumnRenamed("_rid", row_id)
