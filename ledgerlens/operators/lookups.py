@@ -73,25 +73,28 @@ def recent_alerts(predictions: DataFrame, txns: DataFrame, stored_inputs: DataFr
 
 
 def card_history(requests: DataFrame, txns: DataFrame, lookback_us: int = 365 * DAY_US,
-                 same_card: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+                 same_card: bool = True, carry: tuple[str, ...] = (), bucket_us: int | None = None) -> DataFrame:
     """Pairs of a request and an earlier transaction of the same card (or user).
 
     A transaction qualifies when ``t - lookback <= timestamp < t``. The join
-    key is (user_id, [card], day): the request is expanded to every day its
-    range touches, the transaction carries its own day. ``carry`` names
-    request columns kept on each pair.
+    key is (user_id, [card], time bucket): the request is expanded to every
+    bucket its range touches, the transaction carries its own bucket. Buckets
+    default to a twelfth of the look-back (at least a day), so a request
+    expands to about 13 keys while a key holds a bounded stretch of one
+    entity's history. ``carry`` names request columns kept on each pair.
     """
+    bucket = bucket_us or max(DAY_US, lookback_us // 12)
     keys = ["user_id", "card"] if same_card else ["user_id"]
     req = requests.select(
         F.col("transaction_id").alias("request_id"), *keys, micros("timestamp").alias("_rt"), *carry
     ).where(F.col("_rt").isNotNull())
     for k in keys:
         req = req.where(F.col(k).isNotNull())
-    lo_day = F.floor((F.col("_rt") - F.lit(lookback_us)) / F.lit(DAY_US))
-    hi_day = F.floor((F.col("_rt") - F.lit(1)) / F.lit(DAY_US))
+    lo_day = F.floor((F.col("_rt") - F.lit(lookback_us)) / F.lit(bucket))
+    hi_day = F.floor((F.col("_rt") - F.lit(1)) / F.lit(bucket))
     req = req.withColumn("_day", F.explode(F.sequence(lo_day.cast("long"), hi_day.cast("long"))))
     hist = txns.withColumn("_ht", micros("timestamp")).withColumn(
-        "_day", F.floor(F.col("_ht") / F.lit(DAY_US)).cast("long")
+        "_day", F.floor(F.col("_ht") / F.lit(bucket)).cast("long")
     )
     joined = req.join(hist, [*keys, "_day"]).where(
         (F.col("_ht") >= F.col("_rt") - F.lit(lookback_us)) & (F.col("_ht") < F.col("_rt"))
