@@ -166,3 +166,21 @@ def lagged_frame_sums(
         F.max("_prev_t").alias("prev_ts_us"),
     )
     return pivoted.withColumnRenamed("_rid", row_id)
+
+
+def previous_times(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    order: str,
+    row_id: str,
+    slice_us: int = DEFAULT_SLICE_US,
+) -> DataFrame:
+    """Per input row: ``prev_ts_us``, the time of the entity's previous row (null for the first).
+
+    A lag inside each ``(entity, slice)`` partition, falling back to the last
+    time of the latest earlier non-empty slice; no probes are needed.
+    """
+    src = df.select(*keys, micros(ts).alias("_t"), F.col(order).alias("_o"), F.col(row_id).alias("_rid"))
+    rows = _with_prefix(src, keys, [], slice_us)
+    return rows.select(F.col("_rid").alias(row_id), F.col("_prev_t").alias("prev_ts_us"))

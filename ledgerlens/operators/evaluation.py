@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import round_half_up, safe_ratio
 from ledgerlens.functions.ordering import global_running_sums
+from ledgerlens.functions.quantiles import exact_percentiles
 from ledgerlens.params import COSTS, PERIODS, Period
 from ledgerlens.sources.tables import in_years
 
@@ -287,7 +288,8 @@ def select_threshold(sweep: DataFrame, recall_floor: float = COSTS.recall_floor)
 def calibrate_risk_tiers(val_scored: DataFrame, chosen: DataFrame,
                          percentiles=(0.90, 0.95, 0.99)) -> DataFrame:
     """Tier lower bounds: 0, score percentiles (3 places, capped at critical), critical threshold."""
-    pct = val_scored.agg(F.percentile(F.col("score"), F.array(*[F.lit(p) for p in percentiles])).alias("_p"))
+    exact = exact_percentiles(val_scored, "score", list(percentiles))
+    pct = exact.agg(F.array(*[F.max(F.when(F.col("p") == p, F.col("value"))) for p in percentiles]).alias("_p"))
     both = pct.crossJoin(chosen.select(F.col("threshold").alias("_crit")))
     names = ["low", "medium", "high"]
     entries = [F.struct(F.lit("minimal").alias("risk_tier"), F.lit(0).alias("tier_rank"),

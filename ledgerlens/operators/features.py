@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import flag, hour_angle, micros, weekday_monday0
-from ledgerlens.functions.frames import lagged_frame_sums, time_slice
+from ledgerlens.functions.frames import lagged_frame_sums, previous_times, time_slice
 from ledgerlens.params import ERROR_FLAG_PATTERNS, FEATURES, FIT_PERIOD, FeatureParams, Period
 from ledgerlens.sources.tables import in_years
 
@@ -91,7 +91,8 @@ def history_frames(
 
 def minutes_since_last_txn(txns: DataFrame, frames: DataFrame | None = None) -> DataFrame:
     """Fractional minutes since the card's previous row; -1 for its first row."""
-    frames = frames if frames is not None else history_frames(txns, "card")
+    if frames is None:
+        frames = previous_times(txns, LEVEL_KEYS["card"], "timestamp", ID, ID)
     t = micros("timestamp")
     joined = txns.select(ID, t.alias("_t")).join(frames.select(ID, "prev_ts_us"), ID)
     return joined.select(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import round_half_up, safe_ratio
+from ledgerlens.functions.quantiles import exact_percentiles
 from ledgerlens.params import FIT_PERIOD, PERIODS, Period
 from ledgerlens.sources.tables import in_years
 
@@ -72,34 +73,35 @@ def flag_totals(txns: DataFrame) -> DataFrame:
     )
 
 
-def _describe(values: DataFrame, subject: str) -> DataFrame:
-    v = F.col("v")
-    return values.agg(
-        F.lit(subject).alias("subject"),
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, F.lit(0.25)).alias("q25"),
-        F.percentile(v, F.lit(0.5)).alias("q50"),
-        F.percentile(v, F.lit(0.75)).alias("q75"),
-        F.max(v).alias("max"),
-    ).withColumn("std", F.when(F.col("count") >= 2, F.col("std")))
-
-
 def describe_numeric(txns: DataFrame, gaps: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles, max of three subjects.
 
     ``gaps`` holds ``minutes_since_last_txn`` per transaction; -1 is left out.
-    Quartiles are exact (linear interpolation between closest ranks).
+    Quartiles are exact (linear interpolation between closest ranks), from
+    distributed per-value counts rather than one buffer of all values.
     """
-    amount = txns.select(F.col("amount").cast("double").alias("v"))
-    refund = txns.where(F.col("is_refund")).select(F.col("amount").cast("double").alias("v"))
-    gap = gaps.where(F.col("minutes_since_last_txn") != -1).select(
-        F.col("minutes_since_last_txn").alias("v")
+    subjects = ["amount", "refund_amount", "minutes_since_last_txn"]
+    values = txns.select(F.lit("amount").alias("subject"), F.col("amount").cast("double").alias("v")).unionByName(
+        txns.where(F.col("is_refund")).select(F.lit("refund_amount").alias("subject"),
+                                              F.col("amount").cast("double").alias("v"))
+    ).unionByName(
+        gaps.where(F.col("minutes_since_last_txn") != -1).select(
+            F.lit("minutes_since_last_txn").alias("subject"), F.col("minutes_since_last_txn").alias("v"))
     )
-    return _describe(amount, "amount").unionByName(_describe(refund, "refund_amount")).unionByName(
-        _describe(gap, "minutes_since_last_txn")
+    stats = values.groupBy("subject").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"),
+    )
+    q = exact_percentiles(values, "v", [0.25, 0.5, 0.75], ["subject"])
+    quart = q.groupBy("subject").agg(*[
+        F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))
+    ])
+    names = txns.sparkSession.createDataFrame([(s,) for s in subjects], "subject string")
+    out = names.join(stats, "subject", "left").join(quart, "subject", "left")
+    return out.select(
+        "subject", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
+        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min", "q25", "q50", "q75", "max",
     )
 
 
