@@ -131,7 +131,7 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return feat.feature_table(t, feat.fit_mcc_frequency(t), feat.fit_cold_start(t))
 
 
-# Reference SQL (DuckDB): frames by self-join, independent of the prefix-sum method.
+# Equivalent SQL (DuckDB): frames by self-join, independent of the prefix-sum method.
 
 _CARD_ORDER = "PARTITION BY user_id, card ORDER BY \"timestamp\", transaction_id"
 _USER_ORDER = "PARTITION BY user_id ORDER BY \"timestamp\", transaction_id"

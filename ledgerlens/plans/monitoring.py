@@ -116,7 +116,7 @@ def audit_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select("event_type", "transaction_id", "details")
 
 
-# Reference SQL (DuckDB) over views named after the tables.
+# Equivalent SQL (DuckDB) over views named after the tables.
 
 PREDICTION_KPIS_SQL = """
 SELECT count(*) AS total_predictions, count_if(is_alert) AS total_alerts,

@@ -92,7 +92,7 @@ def cities_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.cities_by_state(txns(spark, folder))
 
 
-# Reference SQL (DuckDB) over views named after the tables.
+# Equivalent SQL (DuckDB) over views named after the tables.
 
 DATASET_SUMMARY_SQL = """
 SELECT count(*) AS rows, min("timestamp") AS first_ts, max("timestamp") AS last_ts,

@@ -39,7 +39,7 @@ def replay_slice(spark: SparkSession, folder: str, n: int = 1000, lo: int = 2013
     return sampling.replay_slice(txns(spark, folder), n, Period(lo, hi))
 
 
-# Reference SQL (DuckDB) for the deterministic slices.
+# Equivalent SQL (DuckDB) for the deterministic slices.
 
 COHORT_SLICE_SQL = """
 SELECT transaction_id, user_id, card, "timestamp", amount, is_fraud FROM card_txns
