@@ -34,3 +34,29 @@ def test_alert_feed_restart_adds_nothing(spark, sf0001):
     assert spark.read.parquet(out).count() == n
     batch = alerts.alert_feed(read_table(spark, sf0001, "predictions"), read_table(spark, sf0001, "card_txns"))
     assert n == batch.count()
+
+
+def test_scoring_stream_restart_repeats_nothing(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import requests as req
+    from ledgerlens.streaming import scoring
+
+    work = new_work_dir(spark, "score-test")
+    scoring.run_scoring_stream(spark, sf0001, work)
+    first = spark.read.parquet(f"{work}/scored")
+    n = first.count()
+    scoring.run_scoring_stream(spark, sf0001, work)
+    again = spark.read.parquet(f"{work}/scored")
+    assert again.count() == n
+    valid = req.validate_requests(read_table(spark, sf0001, "score_requests")).where("valid")
+    assert n == valid.count() == again.select("msg_offset").distinct().count()
+    tiers = {r["risk_tier"] for r in again.select("risk_tier").distinct().collect()}
+    assert tiers <= {"minimal", "low", "medium", "high", "critical"}
+    assert again.where((F.col("fraud_probability") < 0) | (F.col("fraud_probability") > 1)).count() == 0
+    preds = spark.read.parquet(f"{work}/predictions")
+    assert preds.count() == n and preds.where(F.col("inference_latency") <= 0).count() == 0
+    stored = spark.read.parquet(f"{work}/stored_inputs_added")
+    existing = read_table(spark, sf0001, "scored_inputs").select("transaction_id")
+    assert stored.join(existing, "transaction_id").count() == 0
+    assert stored.count() == stored.select("transaction_id").distinct().count()
