@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import micros
+from ledgerlens.session import checkpoint_root
 
 UNBOUNDED = Window.unboundedPreceding
 HOUR_US = 3_600_000_000
@@ -99,7 +100,10 @@ def lagged_frame_sums(
         F.col(row_id).alias("_rid"),
         *[values[v].alias(f"_v_{v}") for v in vnames],
     )
-    rows = _with_prefix(src, keys, vnames, slice_us)
+    # The prefix table feeds the probes, the per-slice fallback and the as-of
+    # union: computed once and written to the checkpoint folder (lineage cut).
+    checkpoint_root(df.sparkSession)
+    rows = _with_prefix(src, keys, vnames, slice_us).checkpoint(eager=True)
 
     # Probes at t - W, one per row and frame length.
     probe_list = F.array(*[
