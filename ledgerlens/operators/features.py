@@ -150,14 +150,17 @@ def novelty_flags(txns: DataFrame) -> DataFrame:
     """
     kinds = []
     for idx, (_, keys, value, sentinel) in enumerate(NOVELTY):
-        entity = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
         ok = F.col(value).isNotNull()
         if sentinel is not None:
             ok = ok & (F.col(value) != F.lit(sentinel))
-        kinds.append(
-            F.when(ok, F.struct(F.lit(idx).alias("kind"), entity.alias("entity"),
-                                F.col(value).cast("string").alias("value")))
-        )
+        is_text = value != "merchant_name"
+        kinds.append(F.when(ok, F.struct(
+            F.lit(idx).alias("kind"),
+            F.col("user_id").alias("user_id"),
+            (F.col("card") if "card" in keys else F.lit(None).cast("smallint")).alias("card"),
+            (F.lit(None).cast("bigint") if is_text else F.col(value).cast("bigint")).alias("merchant"),
+            (F.col(value).cast("string") if is_text else F.lit(None).cast("string")).alias("text"),
+        )))
     exploded = txns.select(
         "timestamp", ID, F.explode(F.array(*kinds)).alias("_k")
     ).where(F.col("_k").isNotNull())
