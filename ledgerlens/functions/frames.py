@@ -12,17 +12,21 @@ the frame sum is ``G(i) - G(j)`` where ``j`` is the last row with time
 every earlier row).
 
 A window partitioned by the entity alone would put a very active user's
-whole history into one task. Here the time axis is cut into fixed slices:
+whole history into one task. Here the time axis is cut into fixed slices
+whose length divides every frame length:
 
 1. prefix sums inside each ``(entity, slice)`` partition, plus one total
    row per ``(entity, slice)`` whose running sum gives each slice's offset;
-2. one probe per row and frame length at ``t - W``, resolved by an as-of
-   lookup inside the probe's slice (a union with the data rows, ordered by
-   time), falling back to the last row of the latest earlier non-empty
-   slice (an as-of over the per-slice table, which is small);
-3. frame sums are pivoted back to one row per input row (the probes carry
-   the row's previous time, so no join back is needed).
-
+2. each row ``k`` pushes ``G(k)`` forward to time ``t_k + W`` (one push per
+   frame length); a row ``i`` takes the last push at or before ``t_i`` in
+   its own ``(entity, slice)`` partition, which is ``G(j)``;
+3. when no push reached the row's slice, ``j`` is the last row of the latest
+   non-empty slice at or before ``slice - W / slice_length - 1``: an as-of
+   over the per-slice table, whose size per entity is bounded by the time
+   span, not by the number of rows.
+
+The rows never leave their ``(entity, slice)`` partition after step 1, so
+there is no shuffle back to the rows.
 No partition holds more than one slice of one entity, however skewed the
 entity sizes are. Values must be non-null numerics.
 """
@@ -38,6 +42,8 @@ from ledgerlens.session import checkpoint_root
 UNBOUNDED = Window.unboundedPreceding
 HOUR_US = 3_600_000_000
 DEFAULT_SLICE_US = 24 * HOUR_US
+# Look-back frames: one hour divides every frame length (60 min, 1 day, 30 and 365 days).
+FRAME_SLICE_US = HOUR_US
 
 
 def time_slice(t_us: Column, slice_us: int) -> Column:
@@ -85,14 +91,19 @@ def lagged_frame_sums(
     row_id: str,
     values: dict[str, Column],
     windows: dict[str, int],
-    slice_us: int = DEFAULT_SLICE_US,
+    slice_us: int = FRAME_SLICE_US,
 ) -> DataFrame:
     """Per input row: ``<value>_<window>`` lagged-frame sums and ``prev_ts_us``.
 
-    ``row_id`` must be unique. ``prev_ts_us`` is the time of the entity's
-    previous row (null for the first). Output: ``row_id`` plus those columns.
+    ``row_id`` must be unique and ``slice_us`` must divide every window
+    length. ``prev_ts_us`` is the time of the entity's previous row (null for
+    the first). Output: ``row_id`` plus those columns.
     """
+    for name, w in windows.items():
+        if w % slice_us:
+            raise ValueError(f"slice length {slice_us} does not divide window {name} ({w})")
     vnames = list(values)
+    wnames = list(windows)
     src = df.select(
         *keys,
         micros(ts).alias("_t"),
@@ -100,76 +111,67 @@ def lagged_frame_sums(
         F.col(row_id).alias("_rid"),
         *[values[v].alias(f"_v_{v}") for v in vnames],
     )
-    # The prefix table feeds the probes, the per-slice fallback and the as-of
-    # union: computed once and written to the checkpoint folder (lineage cut).
+    # The prefix table feeds the pushes, the per-slice fallback and the rows
+    # themselves: computed once and written to the checkpoint folder (lineage cut).
     checkpoint_root(df.sparkSession)
     rows = _with_prefix(src, keys, vnames, slice_us).checkpoint(eager=True)
-
-    # Probes at t - W, one per row and frame length.
-    probe_list = F.array(*[
-        F.struct(F.lit(name).alias("_w"), (F.col("_t") - F.lit(w)).alias("_pt"))
-        for name, w in windows.items()
-    ])
-    probes = rows.select(
-        *keys, "_rid", "_prev_t", *[F.col(f"_G_{v}").alias(f"_Gi_{v}") for v in vnames],
-        F.explode(probe_list).alias("_p"),
+    g = F.struct(*[F.col(f"_G_{v}").alias(f"g{i}") for i, v in enumerate(vnames)])
+
+    # Each row k pushes G(k) to time t_k + W. Row i then takes the last push at
+    # or before t_i: that is G(j) for the last row j with t_j <= t_i - W.
+    pushes = rows.select(
+        *keys, "_o", g.alias("_g"),
+        F.explode(F.array(*[
+            F.struct(F.lit(i).alias("w"), (F.col("_t") + F.lit(w)).alias("t"))
+            for i, w in enumerate(windows.values())
+        ])).alias("_p"),
     ).select(
-        *keys, "_rid", "_prev_t", *[f"_Gi_{v}" for v in vnames],
-        F.col("_p._w").alias("_w"), F.col("_p._pt").alias("_t"),
-    ).withColumn("_s", time_slice(F.col("_t"), slice_us))
-
-    # Fallback: G of the last row of the latest non-empty slice before the probe's slice.
-    slice_last = rows.groupBy(*keys, "_s").agg(
-        F.max_by(F.struct(*[F.col(f"_G_{v}").alias(f"g{idx}") for idx, v in enumerate(vnames)]),
-                 F.struct("_t", "_o")).alias("_g_last")
-    )
-    probe_slices = probes.select(*keys, "_s").distinct()
-    by_slice = Window.partitionBy(*keys).orderBy("_s", "_kind").rowsBetween(UNBOUNDED, 0)
-    fallback = (
-        probe_slices.select(*keys, "_s", F.lit(0).alias("_kind"),
-                            F.lit(None).cast(slice_last.schema["_g_last"].dataType).alias("_g_last"))
-        .unionByName(slice_last.select(*keys, "_s", F.lit(1).alias("_kind"), "_g_last"))
-        .select(*keys, "_s", "_kind", F.last("_g_last", ignorenulls=True).over(by_slice).alias("_g_prev"))
-        .where(F.col("_kind") == 0)
-        .drop("_kind")
-    )
-
-    # As-of inside the probe's slice: last data row with time <= probe time.
-    g_struct_type = F.struct(*[F.col(f"_G_{v}").alias(f"g{idx}") for idx, v in enumerate(vnames)])
-    data_part = rows.select(
-        *keys, "_s", "_t", F.lit(0).alias("_kind"), "_o",
-        g_struct_type.alias("_g"),
-        F.lit(None).cast("string").alias("_w"),
+        *keys, time_slice(F.col("_p.t"), slice_us).alias("_s"), F.col("_p.t").alias("_t"),
+        F.lit(0).alias("_kind"), "_o", F.col("_p.w").alias("_w"), "_g",
         F.lit(None).cast(rows.schema["_rid"].dataType).alias("_rid"),
         F.lit(None).cast("long").alias("_prev_t"),
         *[F.lit(None).cast(rows.schema[f"_G_{v}"].dataType).alias(f"_Gi_{v}") for v in vnames],
     )
-    g_type = data_part.schema["_g"].dataType
-    probe_part = probes.select(
-        *keys, "_s", "_t", F.lit(1).alias("_kind"),
-        F.lit(None).cast(rows.schema["_o"].dataType).alias("_o"),
-        F.lit(None).cast(g_type).alias("_g"),
-        "_w", "_rid", "_prev_t", *[f"_Gi_{v}" for v in vnames],
+    g_type = pushes.schema["_g"].dataType
+    data = rows.select(
+        *keys, "_s", "_t", F.lit(1).alias("_kind"), "_o", F.lit(None).cast("int").alias("_w"),
+        F.lit(None).cast(g_type).alias("_g"), "_rid", "_prev_t",
+        *[F.col(f"_G_{v}").alias(f"_Gi_{v}") for v in vnames],
     )
     in_slice = Window.partitionBy(*keys, "_s").orderBy("_t", "_kind", "_o").rowsBetween(UNBOUNDED, 0)
-    resolved = (
-        data_part.unionByName(probe_part)
-        .select("*", F.last("_g", ignorenulls=True).over(in_slice).alias("_hit"))
-        .where(F.col("_kind") == 1)
-        .join(fallback, [*keys, "_s"], "left")
-    )
-    framed = resolved.select(
-        "_rid", "_w", "_prev_t",
-        *[(F.col(f"_Gi_{v}") - F.coalesce(F.col(f"_hit.g{idx}"), F.col(f"_g_prev.g{idx}"), F.lit(0)))
-          .alias(f"_F_{v}") for idx, v in enumerate(vnames)],
+    picked = data.unionByName(pushes).select(
+        "*", *[F.last(F.when(F.col("_w") == i, F.col("_g")), ignorenulls=True).over(in_slice).alias(f"_hit{i}")
+               for i in range(len(wnames))],
+    ).where(F.col("_kind") == 1)
+
+    # No push inside the row's slice: the last row j with t_j + W before the slice
+    # start, i.e. the last row of the latest non-empty slice <= s - W / slice - 1.
+    slice_last = rows.groupBy(*keys, "_s").agg(F.max_by(g, F.struct("_t", "_o")).alias("_g_last"))
+    targets = slice_last.select(
+        *keys, F.col("_s").alias("_home"),
+        F.explode(F.array(*[
+            F.struct(F.lit(i).alias("w"), (F.col("_s") - F.lit(w // slice_us + 1)).alias("q"))
+            for i, w in enumerate(windows.values())
+        ])).alias("_p"),
+    ).select(*keys, "_home", F.col("_p.w").alias("_w"), F.col("_p.q").alias("_q"), F.lit(1).alias("_kind"),
+             F.lit(None).cast(g_type).alias("_g_last"))
+    marks = slice_last.select(*keys, F.lit(None).cast("long").alias("_home"), F.lit(None).cast("int").alias("_w"),
+                              F.col("_s").alias("_q"), F.lit(0).alias("_kind"), "_g_last")
+    # One row per non-empty (entity, slice) and window: bounded per entity by the time span.
+    by_slice = Window.partitionBy(*keys).orderBy("_q", "_kind").rowsBetween(UNBOUNDED, 0)
+    fallback = marks.unionByName(targets).select(
+        *keys, "_home", "_w", "_kind", F.last("_g_last", ignorenulls=True).over(by_slice).alias("_g_prev"),
+    ).where(F.col("_kind") == 1).groupBy(*keys, F.col("_home").alias("_s")).agg(
+        *[F.max(F.when(F.col("_w") == i, F.col("_g_prev"))).alias(f"_fb{i}") for i in range(len(wnames))]
     )
-    # Back to one row per input row: the probes of a row carry its previous time, so no join is needed.
-    pivoted = framed.groupBy("_rid").agg(
-        *[F.max(F.when(F.col("_w") == name, F.col(f"_F_{v}"))).alias(f"{v}_{name}")
-          for v in vnames for name in windows],
-        F.max("_prev_t").alias("prev_ts_us"),
+    resolved = picked.join(fallback, [*keys, "_s"], "left")
+    return resolved.select(
+        F.col("_rid").alias(row_id),
+        *[(F.col(f"_Gi_{v}") - F.coalesce(F.col(f"_hit{i}.g{j}"), F.col(f"_fb{i}.g{j}"), F.lit(0)))
+          .alias(f"{v}_{name}")
+          for j, v in enumerate(vnames) for i, name in enumerate(wnames)],
+        F.col("_prev_t").alias("prev_ts_us"),
     )
-    return pivoted.withColumnRenamed("_rid", row_id)
 
 
 def previous_times(

@@ -64,13 +64,18 @@ def test_spend_and_zscore(eight):
     assert zs[:7] == [None] * 7 and zs[7] == pytest.approx(-1.5119, abs=1e-4)
 
 
-@pytest.mark.parametrize("slice_hours", [1, 24, 24 * 400])
-def test_frames_do_not_depend_on_slicing(eight, slice_hours):
+@pytest.mark.parametrize("slice_minutes", [15, 30])
+def test_frames_do_not_depend_on_slicing(eight, slice_minutes):
     base = feat.history_frames(eight, "user").orderBy("transaction_id").collect()
-    other = feat.history_frames(eight, "user", slice_us=slice_hours * HOUR_US).orderBy("transaction_id").collect()
+    other = feat.history_frames(eight, "user", slice_us=slice_minutes * HOUR_US // 60).orderBy("transaction_id").collect()
     assert base == other
 
 
+def test_slice_must_divide_windows(eight):
+    with pytest.raises(ValueError):
+        feat.history_frames(eight, "user", slice_us=7 * HOUR_US)
+
+
 def test_novelty(eight):
     n = feat.novelty_flags(eight)
     assert by_id(n, "card_is_new_merchant") == [1, 1, 1, 0, 1, 0, 1, 0]
