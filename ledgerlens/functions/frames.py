@@ -190,3 +190,32 @@ def previous_times(
     src = df.select(*keys, micros(ts).alias("_t"), F.col(order).alias("_o"), F.col(row_id).alias("_rid"))
     rows = _with_prefix(src, keys, [], slice_us)
     return rows.select(F.col("_rid").alias(row_id), F.col("_prev_t").alias("prev_ts_us"))
+
+
+def prior_maxima(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    order: str,
+    row_id: str,
+    values: dict[str, Column],
+    slice_us: int = DEFAULT_SLICE_US,
+) -> DataFrame:
+    """Per input row: the maximum of each value over the entity's earlier rows (null when none).
+
+    A running maximum inside each ``(entity, slice)`` partition combined with
+    the maximum of all earlier slices (a window over the per-slice table).
+    """
+    names = list(values)
+    base = df.select(
+        *keys, micros(ts).alias("_t"), F.col(order).alias("_o"), F.col(row_id).alias("_rid"),
+        *[values[n].alias(f"_m_{n}") for n in names],
+    ).withColumn("_s", time_slice(F.col("_t"), slice_us))
+    in_slice = Window.partitionBy(*keys, "_s").orderBy("_t", "_o").rowsBetween(UNBOUNDED, -1)
+    local = base.select("_rid", *keys, "_s", *[F.max(f"_m_{n}").over(in_slice).alias(f"_l_{n}") for n in names])
+    per_slice = base.groupBy(*keys, "_s").agg(*[F.max(f"_m_{n}").alias(f"_T_{n}") for n in names])
+    earlier = Window.partitionBy(*keys).orderBy("_s").rowsBetween(UNBOUNDED, -1)
+    offsets = per_slice.select(*keys, "_s", *[F.max(f"_T_{n}").over(earlier).alias(f"_O_{n}") for n in names])
+    joined = local.join(offsets, [*keys, "_s"])
+    return joined.select(F.col("_rid").alias(row_id),
+                         *[F.greatest(f"_l_{n}", f"_O_{n}").alias(n) for n in names])

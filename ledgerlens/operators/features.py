@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import flag, hour_angle, micros, weekday_monday0
-from ledgerlens.functions.frames import lagged_frame_sums, previous_times, time_slice
+from ledgerlens.functions.frames import lagged_frame_sums, previous_times, prior_maxima, time_slice
 from ledgerlens.params import ERROR_FLAG_PATTERNS, FEATURES, FIT_PERIOD, FeatureParams, Period
 from ledgerlens.sources.tables import in_years
 
@@ -177,14 +177,38 @@ def novelty_flags(txns: DataFrame) -> DataFrame:
 
 # --- cross-card count -------------------------------------------------------------
 
+MAX_CARD_VALUES = 64
+
+
 def distinct_cards_used(txns: DataFrame, window_us: int = FEATURES.cross_card_window_us) -> DataFrame:
     """Distinct cards among the user's earlier rows with time >= t - window.
 
-    Rows are cut into slices of the window length; each slice also receives
-    a copy of the previous slice (halo), so every frame lies inside one
-    ``(user, slice)`` partition. Earlier rows of equal time count when they
-    precede the row in ``(timestamp, transaction_id)`` order.
+    Rows are ordered by ``(timestamp, transaction_id)``; earlier rows of equal
+    time count. Card indexes form a small domain (0-8 per user), so the count
+    is the number of cards whose last earlier use lies in the window; those
+    last-use times are running maxima per card, computed per (user, day
+    slice) plus per-slice offsets. Linear in the rows, whatever a user's
+    activity. With an unusually large card domain, day slices with a one-day
+    halo and windowed card sets are used instead.
     """
+    cards = sorted(r[0] for r in txns.select("card").distinct().collect() if r[0] is not None)
+    if len(cards) > MAX_CARD_VALUES:
+        return _distinct_cards_by_halo(txns, window_us)
+    last_use = prior_maxima(
+        txns, ["user_id"], "timestamp", ID, ID,
+        {f"c{i}": F.when(F.col("card") == F.lit(c), micros("timestamp")) for i, c in enumerate(cards)},
+    )
+    t = txns.select(ID, micros("timestamp").alias("_t"))
+    counted = t.join(last_use, ID).select(
+        ID,
+        sum((F.when(F.col(f"c{i}") >= F.col("_t") - F.lit(window_us), 1).otherwise(0) for i in range(len(cards))),
+            F.lit(0)).cast("int").alias("distinct_cards_used_1440min"),
+    )
+    return counted
+
+
+def _distinct_cards_by_halo(txns: DataFrame, window_us: int) -> DataFrame:
+    """Windowed card sets per (user, day slice) with a one-day halo of the previous slice."""
     t = micros("timestamp")
     base = txns.select("user_id", "card", ID, t.alias("_t")).withColumn(
         "_s", time_slice(F.col("_t"), window_us)
