@@ -75,8 +75,12 @@ def top_exposure_alerts(spark: SparkSession, folder: str, top: int = 20) -> Data
     tiered = scoring.apply_policy(rows, _t(spark, folder, "risk_policies"), "v1")
     order = [F.desc("expected_exposure"), F.asc("transaction_id")]
     best = tiered.orderBy(*order).limit(top)
-    frames = feat.history_frames(txns, "card")
-    z = feat.zscore_columns(txns.select("transaction_id", "amount").join(frames, "transaction_id"))
+    # A row's card features depend only on its own card's rows, so the feature
+    # pass reads just the cards of the top rows (at most ``top`` cards, broadcast).
+    cards = best.select("user_id", "card").distinct()
+    history = txns.join(F.broadcast(cards), ["user_id", "card"], "left_semi")
+    frames = feat.history_frames(history, "card")
+    z = feat.zscore_columns(history.select("transaction_id", "amount").join(frames, "transaction_id"))
     # ``best`` holds at most ``top`` rows: broadcast and rank are bounded.
     enriched = z.join(F.broadcast(best.drop("amount")), "transaction_id")
     return enriched.select(
