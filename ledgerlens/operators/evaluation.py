@@ -19,6 +19,7 @@ from ledgerlens.functions.exprs import round_half_up, safe_ratio
 from ledgerlens.functions.ordering import global_running_sums
 from ledgerlens.functions.quantiles import exact_percentiles
 from ledgerlens.params import COSTS, PERIODS, Period
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import in_years
 
 METRICS = [
@@ -28,6 +29,18 @@ METRICS = [
 TOP_K = (1000, 5000, 10000)
 
 
+def materialized_scores(predictions: DataFrame, txns: DataFrame, period: Period | None = None,
+                        version: str = "v1") -> DataFrame:
+    """:func:`latest_scores` written once to the checkpoint folder.
+
+    Metric jobs read the scored rows several times (counts, curve cut points,
+    curve totals, top-k); the checkpoint keeps the join from being recomputed
+    for each and cuts the lineage.
+    """
+    checkpoint_root(predictions.sparkSession)
+    return latest_scores(predictions, txns, period, version).checkpoint(eager=True)
+
+
 def latest_scores(predictions: DataFrame, txns: DataFrame, period: Period | None = None,
                   version: str = "v1") -> DataFrame:
     """Stored scores of one model version joined to their transactions.
@@ -193,7 +206,7 @@ def evaluation_report(predictions: DataFrame, txns: DataFrame, version: str = "v
     p = PERIODS[version]
     parts = []
     for split, period in (("val", p.val), ("test", p.test)):
-        scored = latest_scores(predictions, txns, period, version)
+        scored = materialized_scores(predictions, txns, period, version)
         parts.append(evaluation_metrics(scored, threshold).select(F.lit(split).alias("split"), "*"))
     return parts[0].unionByName(parts[1])
 

@@ -44,6 +44,12 @@ def test_period_scan_pushes_filters_and_prunes_columns(spark, sf0001):
 
 
 def test_scored_rows_push_version_and_years(spark, sf0001):
-    plan = physical(evaluation.scored(spark, sf0001))
+    from ledgerlens.operators.evaluation import latest_scores
+    from ledgerlens.params import PERIODS
+    from ledgerlens.sources.tables import read_table
+
+    rows = latest_scores(read_table(spark, sf0001, "predictions"), read_table(spark, sf0001, "card_txns"),
+                         PERIODS["v1"].test, "v1")
+    plan = physical(rows)
     assert "EqualTo(model_version,v1)" in plan
     assert "GreaterThanOrEqual(timestamp,2013-01-01" in plan
