@@ -191,7 +191,9 @@ def distinct_cards_used(txns: DataFrame, window_us: int = FEATURES.cross_card_wi
     activity. With an unusually large card domain, day slices with a one-day
     halo and windowed card sets are used instead.
     """
-    cards = sorted(r[0] for r in txns.select("card").distinct().collect() if r[0] is not None)
+    # At most MAX_CARD_VALUES + 1 values reach the driver.
+    seen = txns.where(F.col("card").isNotNull()).select("card").distinct().limit(MAX_CARD_VALUES + 1).collect()
+    cards = sorted(r[0] for r in seen)
     if len(cards) > MAX_CARD_VALUES:
         return _distinct_cards_by_halo(txns, window_us)
     last_use = prior_maxima(
