@@ -99,3 +99,17 @@ def test_calibration_caps_at_critical(spark):
     chosen = spark.createDataFrame([(0.5,)], "threshold double")
     tiers = {r["risk_tier"]: r["lower_bound"] for r in ev.calibrate_risk_tiers(df, chosen).collect()}
     assert tiers == {"minimal": 0.0, "low": 0.5, "medium": 0.5, "high": 0.5, "critical": 0.5}
+
+
+def test_approximate_percentiles_rank_error(spark, sf001):
+    from ledgerlens.plans import evaluation as jobs
+
+    scored = jobs.scored(spark, sf001, jobs.V1.val)
+    scores = sorted(r["score"] for r in scored.select("score").collect())
+    n = len(scores)
+    for row in ev.approx_score_percentiles(scored).collect():
+        q, v = row["q"], row["value"]
+        assert v in scores
+        below = sum(1 for s in scores if s < v)
+        at_or_below = sum(1 for s in scores if s <= v)
+        assert below <= (q + 0.001) * n and at_or_below >= (q - 0.001) * n
