@@ -64,3 +64,23 @@ def test_isolation_forest_laws(spark):
     s = dict(zip(scores["id"], scores["score"]))
     assert 0 < s["inlier"] < s["outlier"] <= 1
     assert s["outlier"] == s["outlier_copy"]
+
+
+def test_batch_score_laws(spark, sf0001):
+    from ledgerlens.sources.tables import read_table
+
+    out = jobs.batch_score(spark, sf0001).toPandas()
+    txns = read_table(spark, sf0001, "card_txns").where(F.col("timestamp") < F.lit("2015-01-01").cast("timestamp"))
+    amounts = {r["transaction_id"]: r["amount"] for r in txns.select("transaction_id", "amount").collect()}
+    assert len(out) == len(amounts) == out["transaction_id"].nunique()
+    policy = read_table(spark, sf0001, "risk_policies").where("model_version = 'v1'").toPandas()
+    bounds = sorted(zip(policy["lower_bound"], policy["risk_tier"], policy["severity_weight"]))
+    for r in out.itertuples():
+        p = r.fraud_probability
+        near_edge = any(abs(p - b) <= 5e-7 for b, _, _ in bounds)
+        if near_edge:
+            continue
+        tier, weight = [(t, w) for b, t, w in bounds if b <= p][-1]
+        assert r.risk_tier == tier and r.is_alert == (p >= 0.6)
+        assert abs(r.expected_exposure - p * amounts[r.transaction_id] * weight) <= 0.01 + abs(amounts[r.transaction_id]) * 1e-6
+        assert r.model_version == "v1" and r.inference_latency == 0.0
