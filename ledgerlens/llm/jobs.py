@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exactdup, langid, licenses, mixing, quality, tokens, urlfilter, warc
+from ledgerlens.llm import exactdup, langid, licenses, mixing, neardup, passages, quality, tokens, urlfilter, warc
 from ledgerlens.llm.staging import read_texts
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -43,12 +43,11 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from every document."""
     sized = mixing.sized_documents(read_texts(spark, folder, "documents"), F.array("source"))
-    sizes = mixing.pattern_sizes(sized)
-    source_sizes, targets = mixing.weighted_targets(sizes, SOURCE_WEIGHTS, MIX_SHARE)
-    taken = mixing.route_words(sizes, {s: round(t) for s, t in targets.items()})
+    plan, source_sizes, targets = mixing.plan_mix(sized, SOURCE_WEIGHTS, MIX_SHARE)
     sources = spark.createDataFrame([([s], source_sizes[s], targets[s]) for s in targets], "pattern array<string>, source_size long, target double")
-    return (sized.join(F.broadcast(mixing.plan_copies(sized, taken, sizes)), "pattern").join(F.broadcast(sources), "pattern")
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * mixing.copies_of(F.col("place"))).alias("taken")))
+    copies = F.col("copies") + F.coalesce((F.col("place") <= F.col("last_place")).cast("long"), F.lit(0))
+    return (sized.join(F.broadcast(plan), "pattern").join(F.broadcast(sources), "pattern")
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken")))
 
 
 def label_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +72,14 @@ def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Which allow or block rule decides about every page's URL."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
     return urlfilter.filter_urls(pages, URL_RULES).select("page_id", "url_match.*")
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate texts that every document belongs to."""
+    return neardup.near_duplicates(read_texts(spark, folder, "documents"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the passages that occur more than once."""
+    cut = passages.remove_repeats(read_texts(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

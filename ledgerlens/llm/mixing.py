@@ -141,11 +141,6 @@ def plan_copies(sized: DataFrame, taken: Mapping[tuple, int], sizes: Mapping[tup
         ends.select("pattern", F.coalesce("inside", earlier).alias("last_place")), "pattern", "left")
 
 
-def copies_of(place: Column) -> Column:
-    """Copies of a document, after joining :func:`plan_copies`."""
-    return F.col("copies") + F.coalesce((place <= F.col("last_place")).cast("long"), F.lit(0))
-
-
 def weighted_targets(sizes: Mapping[tuple, int], weights: Sequence[float], share: float, max_copies: int = 2) -> tuple[dict, dict]:
     """Size and target of each source; weights repeat over the sources in code-point order, null last."""
     by_source: dict = {}
@@ -155,3 +150,24 @@ def weighted_targets(sizes: Mapping[tuple, int], weights: Sequence[float], share
     ordered = sorted(by_source, key=lambda s: (s is None, s or ""))
     targets = share_targets(by_source, {s: weights[i % len(weights)] for i, s in enumerate(ordered)}, share * sum(sizes.values()), max_copies)
     return by_source, targets
+
+
+def plan_mix(sized: DataFrame, weights: Sequence[float], share: float, max_copies: int = 2) -> tuple[DataFrame, dict, dict]:
+    """Copies per pattern (see :func:`plan_copies`), and the size and target of each source.
+
+    The mix holds ``share`` times the words of all documents, split by weight.
+    """
+    sizes = pattern_sizes(sized)
+    by_source, targets = weighted_targets(sizes, weights, share, max_copies)
+    taken = route_words(sizes, {source: round(target) for source, target in targets.items()}, max_copies)
+    return plan_copies(sized, taken, sizes), by_source, targets
+
+
+def mix_documents(docs: DataFrame, sources: Column, weights: Sequence[float], share: float, max_copies: int = 2,
+                  id_col: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
+    """The mixed rows themselves: a document appears as often as the mix takes it, with its columns unchanged."""
+    plan, _, _ = plan_mix(sized_documents(docs, sources, id_col, text, seed), weights, share, max_copies)
+    times = F.col("_plan.copies") + F.coalesce((seeded_order(id_col, seed) <= F.col("_plan.last_place")).cast("long"), F.lit(0))
+    planned = plan.select(F.col("pattern").alias("_pattern"), F.struct("copies", "last_place").alias("_plan"))
+    return (docs.withColumn("_pattern", F.array_sort(F.array_distinct(sources))).join(F.broadcast(planned), "_pattern")
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select(*docs.columns))
