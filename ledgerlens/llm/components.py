@@ -28,11 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``high`` and ``low`` with ``high > low``.
     """
-    mark = F.struct(F.count("*"), F.bit_xor(F.xxhash64("high", "low")))
-    before = None
     while True:
         links = stored(_contract(links), "components")
-        now = links.agg(mark.alias("mark")).first()["mark"]
-        if now == before:
+        roles = links.select(F.explode(F.array(F.struct(F.col("high").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                               F.struct(F.col("low").alias("id"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("role"))
+        unsettled = roles.groupBy("role.id").agg(F.sum("role.up").alias("up"), F.max("role.down").alias("down")).filter("up > 1 or up + down > 1")
+        if unsettled.isEmpty():  # every vertex has one link, straight to the smallest of its component
             return links.select(F.col("high").alias("id"), F.col("low").alias("component"))
-        before = now

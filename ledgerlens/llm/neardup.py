@@ -21,7 +21,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.staging import stored
@@ -31,19 +31,21 @@ SIMILARITY = 85
 """Percent of the union that two sets must share."""
 
 TREES = 12
-"""Independent trees. A pair at the limit shares a node of one tree in two cases of three, so 12 trees miss about one in 500,000."""
+"""Independent trees. A pair at the limit shares a node of one tree in 58 cases of 100, so 12 trees miss about one in 37,000."""
 
-START_LEVEL = 3
+START_LEVEL = 5
 """Levels that every tree branches at once, before nodes are measured."""
 
-TOKENS = 128
+TOKENS = 512
+"""Minwise tokens of a set, a byte each."""
+
 NODE_PAIRS = 20_000
 """Pairs up to which a node is compared exhaustively."""
 
 _SECOND = int((100 / SIMILARITY - 1) * 1000)  # of 1000 nodes, those that branch by a second token
 _RANDOM = np.random.default_rng(20240229)
 _LETTERS = _RANDOM.integers(0, 2**64, 256, np.uint64)
-_FACTORS = _RANDOM.integers(0, 2**31, TOKENS, np.uint32) * np.uint32(2) + np.uint32(1)
+_MASKS = _RANDOM.integers(0, 2**32, TOKENS, np.uint32)
 _ROOTS = _RANDOM.integers(0, 2**64, TREES, np.uint64)
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
 
@@ -54,6 +56,12 @@ def _mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
+def least_share() -> float:
+    """Share of equal tokens five standard deviations below the limit, which hardly a similar pair falls short of."""
+    limit = SIMILARITY / 100
+    return limit - 5 * (limit * (1 - limit) / TOKENS) ** 0.5
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, as many as the longest text has needed."""
 
@@ -91,13 +99,15 @@ def shingle_hashes(text: str | None) -> np.ndarray:
 
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
-    """For each of ``TOKENS`` hash functions the smallest value over the set."""
+    """For each of ``TOKENS`` hash functions one byte of the smallest value over the set."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     best = np.full(TOKENS, 2**32 - 1, np.uint32)
-    for start in range(0, len(values), 4096):
-        part = values[start:start + 4096, None] * _FACTORS
-        np.minimum(best, (part ^ (part >> np.uint32(15))).min(axis=0), out=best)
-    return best
+    for start in range(0, len(values), 512):
+        mixed = (values[start:start + 512, None] ^ _MASKS) * np.uint32(0x85EBCA6B)
+        mixed ^= mixed >> np.uint32(15)
+        mixed *= np.uint32(0xC2B2AE35)
+        np.minimum(best, mixed.min(axis=0), out=best)
+    return (best * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
 
 
 def descend(rows: np.ndarray, nodes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,24 +159,40 @@ def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
         yield pd.Series(found, dtype=bool)
 
 
-@F.pandas_udf(DoubleType())
-def _estimate(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """Share of equal minwise tokens."""
-    for left, right in batches:
-        a, b = (np.frombuffer(b"".join(x), np.uint32).reshape(-1, TOKENS) for x in (left, right))
-        yield pd.Series((a == b).mean(axis=1))
-
-
-def _branch_on(large: DataFrame, classes: DataFrame) -> DataFrame:
+def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of one node with different labels that share enough minwise tokens; rows arrive ordered by node."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        node, label, ids = (rows[c].to_numpy() for c in ("node", "label", "id"))
+        tokens = np.frombuffer(b"".join(rows["tokens"]), np.uint8).reshape(-1, TOKENS)
+        found = [np.zeros((0, 2), np.int64)]
+        for apart in range(1, len(rows)):  # every row with the one so many places on
+            together = node[apart:] == node[:-apart]
+            if not together.any():
+                break
+            first = np.flatnonzero(together & (label[apart:] != label[:-apart]))
+            first = first[(tokens[first] == tokens[first + apart]).mean(axis=1) >= least_share()]
+            found.append(np.stack([ids[first], ids[first + apart]], axis=1))
+        pairs = np.sort(np.concatenate(found), axis=1)
+        return pd.DataFrame({"high": pairs[:, 1], "low": pairs[:, 0]})
+
+    waiting = None
+    for batch in batches:
+        waiting = batch if waiting is None else pd.concat([waiting, batch])
+        done = (waiting["node"] != waiting["node"].iloc[-1]).to_numpy() if len(waiting) else np.zeros(0, bool)
+        if done.any():
+            yield compare(waiting[done])
+            waiting = waiting[~done]
+    if waiting is not None:
+        yield compare(waiting)
+
+
+def _branch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The next level below nodes that are still too large."""
-
-    def branch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint32).reshape(-1, TOKENS)
-            rows, nodes = descend(np.arange(len(batch)), batch["node"].to_numpy().astype(np.uint64), tokens)
-            yield pd.DataFrame({"node": nodes.astype(np.int64), "id": batch["id"].to_numpy()[rows], "label": batch["label"].to_numpy()[rows]})
-
-    return large.join(classes.select("id", "tokens"), "id").select("node", "id", "label", "tokens").mapInPandas(branch, "node long, id long, label long")
+    for batch in batches:
+        tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint8).reshape(-1, TOKENS)
+        rows, nodes = descend(np.arange(len(batch)), batch["node"].to_numpy().astype(np.uint64), tokens)
+        yield pd.DataFrame({"node": nodes.astype(np.int64), "id": batch["id"].to_numpy()[rows], "label": batch["label"].to_numpy()[rows]})
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -177,20 +203,20 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _open_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs of one node with different labels; nodes with too many of them branch on first."""
+    """Likely pairs of one node with different labels; nodes with too many of them to compare branch on first."""
     found = None
+    tokens = classes.select("id", "tokens")
     while True:
         kinds = members.groupBy("node", "label").count().groupBy("node").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same"))
-        open_pairs = (F.col("n") * F.col("n") - F.col("same")) / 2
-        members = stored(members.join(kinds.withColumn("pairs", open_pairs).filter("pairs > 0").select("node", "pairs"), "node"), "nodes")
-        small = members.filter(F.col("pairs") <= NODE_PAIRS)
-        pairs = (small.alias("x").join(small.alias("y"), (F.col("x.node") == F.col("y.node")) & (F.col("x.label") < F.col("y.label")))
-                 .select(F.greatest("x.id", "y.id").alias("high"), F.least("x.id", "y.id").alias("low")))
+        kinds = kinds.select("node", ((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")).filter("pairs > 0")
+        members = stored(members.join(kinds, "node").join(tokens, "id").select("node", "id", "label", "tokens", "pairs"), "nodes")
+        pairs = (members.filter(F.col("pairs") <= NODE_PAIRS).drop("pairs").repartition("node").sortWithinPartitions("node")
+                 .mapInPandas(_likely_pairs, "high long, low long"))
         found = pairs if found is None else found.unionByName(pairs)
         large = members.filter(F.col("pairs") > NODE_PAIRS)
         if large.isEmpty():
             return found.distinct()
-        members = _branch_on(large.drop("pairs"), classes)
+        members = large.mapInPandas(_branch, "node long, id long, label long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -212,24 +238,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     sets = stored(rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", _shingles("text").alias("shingles")), "shingles")
     links = _confirmed(members.filter("id > head").select(F.col("id").alias("high"), F.col("head").alias("low")).distinct(), sets)
 
-    labels = links.groupBy("high").agg(F.min("low").alias("label")).withColumnRenamed("high", "id")
-    labelled = members.join(labels, "id", "left").select("node", "id", F.coalesce("label", "id").alias("label"))
-    tokens = classes.select("id", "tokens")
-    likely = (_open_pairs(labelled, classes)
-              .join(tokens.select(F.col("id").alias("high"), F.col("tokens").alias("a")), "high")
-              .join(tokens.select(F.col("id").alias("low"), F.col("tokens").alias("b")), "low")
-              .filter(_estimate("a", "b") >= least_estimate()).select("high", "low"))
-    links = links.unionByName(_confirmed(likely, sets))
-
     components = connected_components(links)
+    labelled = members.join(components, "id", "left").select("node", "id", F.coalesce("component", "id").alias("label"))
+    links = _confirmed(_open_pairs(labelled, classes), sets)
+    if not links.isEmpty():
+        components = connected_components(links.unionByName(components.toDF("high", "low")))
     found = (classes.select("set_digest", "id").join(components, "id", "left")
              .select("set_digest", F.coalesce("component", "id").alias("component")))
     return (features.join(found, "set_digest", "left")
             .withColumn("component_id", F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id")))
             .select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
-
-
-def least_estimate() -> float:
-    """Four standard deviations below the limit: less than one similar pair in 10,000 has fewer equal tokens."""
-    limit = SIMILARITY / 100
-    return limit - 4 * (limit * (1 - limit) / TOKENS) ** 0.5
