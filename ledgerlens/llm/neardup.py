@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
@@ -160,11 +160,15 @@ def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Seri
 
 
 def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of one node with different labels that share enough minwise tokens; rows arrive ordered by node."""
+    """Pairs of one node with different labels that share enough minwise tokens; rows arrive ordered by node.
+
+    A pair that meets in several nodes is reported by the smallest of them.
+    """
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         node, label, ids = (rows[c].to_numpy() for c in ("node", "label", "id"))
         tokens = np.frombuffer(b"".join(rows["tokens"]), np.uint8).reshape(-1, TOKENS)
+        meets = [set(nodes.tolist()) for nodes in rows["compared"]]
         found = [np.zeros((0, 2), np.int64)]
         for apart in range(1, len(rows)):  # every row with the one so many places on
             together = node[apart:] == node[:-apart]
@@ -172,6 +176,7 @@ def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 break
             first = np.flatnonzero(together & (label[apart:] != label[:-apart]))
             first = first[(tokens[first] == tokens[first + apart]).mean(axis=1) >= least_share()]
+            first = np.array([i for i in first.tolist() if min(meets[i] & meets[i + apart]) == node[i]], np.int64)
             found.append(np.stack([ids[first], ids[first + apart]], axis=1))
         pairs = np.sort(np.concatenate(found), axis=1)
         return pd.DataFrame({"high": pairs[:, 1], "low": pairs[:, 0]})
@@ -209,7 +214,8 @@ def _open_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
     while True:
         kinds = members.groupBy("node", "label").count().groupBy("node").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same"))
         kinds = kinds.select("node", ((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")).filter("pairs > 0")
-        members = stored(members.join(kinds, "node").join(tokens, "id").select("node", "id", "label", "tokens", "pairs"), "nodes")
+        compared = F.collect_set(F.when(F.col("pairs") <= NODE_PAIRS, F.col("node"))).over(Window.partitionBy("id"))
+        members = stored(members.join(kinds, "node").join(tokens, "id").select("node", "id", "label", "tokens", "pairs", compared.alias("compared")), "nodes")
         pairs = (members.filter(F.col("pairs") <= NODE_PAIRS).drop("pairs").repartition("node").sortWithinPartitions("node")
                  .mapInPandas(_likely_pairs, "high long, low long"))
         found = pairs if found is None else found.unionByName(pairs)
