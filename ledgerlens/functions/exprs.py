@@ -48,7 +48,8 @@ def parse_event_time(year: Column, month: Column, day: Column, time_text: Column
     clocks (24:10, 23:59:60) and malformed text (12:3x, 9.05, padding) give null.
     """
     date = F.concat_ws("-", year.cast("int"), month.cast("int"), day.cast("int"))
-    return F.try_to_timestamp(F.concat(date, F.lit(" "), time_text), F.lit("y-M-d H:mm[:ss]"))
+    short_hour = time_text.rlike("^[0-9]{1,2}:")
+    return F.when(short_hour, F.try_to_timestamp(F.concat(date, F.lit(" "), time_text), F.lit("y-M-d H:mm[:ss]")))
 
 
 def parse_money(text: Column) -> Column:

@@ -10,10 +10,13 @@ fall into the same bucket, so ties stay together.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = None
+TREE_CUTS = 64
 
 
 def bucket_count(df: DataFrame, n_buckets: int | None) -> int:
@@ -21,14 +24,23 @@ def bucket_count(df: DataFrame, n_buckets: int | None) -> int:
     if n_buckets:
         return n_buckets
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(16, min(4096, 2 * parts))
+    return max(16, 2 * parts)
 
 
 def _count_below(key: Column, cuts: list[float]) -> Column:
-    """Number of cut points strictly below ``key``, as a balanced comparison tree.
+    """Number of cut points strictly below ``key``; a null key gives 0.
 
-    ``log2(len(cuts))`` code-generated comparisons per row; a null key gives 0.
+    Up to ``TREE_CUTS`` points are a balanced tree of comparisons. More would
+    outgrow generated code, so the tree then finds a group of points and only
+    that group is searched.
     """
+    if len(cuts) > TREE_CUTS:
+        width = -(-len(cuts) // TREE_CUTS)
+        groups = [cuts[i:i + width] for i in range(0, len(cuts), width)]
+        group = _count_below(key, [g[-1] for g in groups[:-1]])
+        points = F.get(F.from_json(F.lit(json.dumps(groups)), "array<array<double>>"), group)
+        return group * width + F.size(F.filter(points, lambda point: point < key))
+
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)

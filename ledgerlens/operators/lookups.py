@@ -50,16 +50,19 @@ def recent_alerts(predictions: DataFrame, txns: DataFrame, stored_inputs: DataFr
     order = [F.desc_nulls_last("predicted_at"), F.asc("transaction_id"), F.desc("fraud_probability")]
     top = predictions.where(F.col("is_alert")).orderBy(*order).limit(n)
     # ``top`` holds at most 500 rows, so broadcasting it is bounded.
-    top = F.broadcast(top.select(
+    top = top.select(
         "transaction_id", "predicted_at", "model_version", "fraud_probability", "risk_tier",
         "expected_exposure",
-    ))
+    )
     details = txns.select("transaction_id", *DETAIL_COLUMNS, F.col("timestamp").alias("txn_timestamp"))
     stored = stored_inputs.select(
         "transaction_id", *[F.col(c).alias(f"_s_{c}") for c in DETAIL_COLUMNS],
         F.col("timestamp").alias("_s_txn_timestamp"), F.lit(True).alias("_stored"),
     )
-    joined = top.join(details, "transaction_id", "left").join(stored, "transaction_id", "left")
+    # Pick the few matching rows first: a broadcast on the left of a left join would not spare the large tables a shuffle.
+    ids = F.broadcast(top.select("transaction_id").distinct())
+    joined = (top.join(F.broadcast(details.join(ids, "transaction_id")), "transaction_id", "left")
+              .join(F.broadcast(stored.join(ids, "transaction_id")), "transaction_id", "left"))
     use_stored = F.coalesce(F.col("_stored"), F.lit(False)) & stored_source(F.col("transaction_id")).isNotNull()
     cols = [F.when(use_stored, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
             for c in DETAIL_COLUMNS + ["txn_timestamp"]]

@@ -109,15 +109,16 @@ TEXT_COLUMNS = ["use_chip", "merchant_city", "merchant_state", "zip", "errors"]
 
 
 def describe_categorical(txns: DataFrame, columns: list[str] = TEXT_COLUMNS) -> DataFrame:
-    """Count, distinct count, most common value (ties: smallest) and its frequency."""
+    """Count, distinct count, most common value (ties: smallest) and its frequency; 0, 0 and nulls without values."""
     pairs = txns.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
-    ])).alias("p")).select("p.*").where(F.col("value").isNotNull())
+    ])).alias("p")).select("p.*")
+    present = F.col("value").isNotNull()
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     return per_value.groupBy("column_name").agg(
-        F.sum("n").alias("count"),
-        F.count(F.lit(1)).alias("distinct"),
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("value"))).alias("_top"),
+        F.sum(F.when(present, F.col("n")).otherwise(0)).alias("count"),
+        F.count("value").alias("distinct"),
+        F.min(F.when(present, F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("value")))).alias("_top"),
     ).select(
         "column_name", "count", "distinct",
         F.col("_top.value").alias("top"), (-F.col("_top.neg_n")).alias("freq"),

@@ -1,4 +1,4 @@
-"""Feature values on the eight-transaction fixture and the distinct-cards fixture."""
+"""Feature values on the purchases of two users, worked out by hand."""
 
 from __future__ import annotations
 
@@ -12,24 +12,23 @@ from ledgerlens.functions.frames import HOUR_US
 
 UTC = dt.timezone.utc
 
-EIGHT = [
+PURCHASES = [
     # user, card, time, amount, mcc, channel, merchant, state, city, fraud
-    (0, 0, dt.datetime(2005, 1, 1, 10, 0, tzinfo=UTC), 100.0, 5411, "swipe", 1001, "CA", "LA", False),
-    (0, 0, dt.datetime(2005, 1, 1, 10, 30, tzinfo=UTC), 200.0, 5411, "online", 1002, "ONLINE", "ONLINE", False),
-    (0, 1, dt.datetime(2005, 1, 2, 1, 0, tzinfo=UTC), 50.0, 5912, "swipe", 1001, "CA", "LA", False),
-    (0, 1, dt.datetime(2011, 3, 25, 10, 0, tzinfo=UTC), 300.0, 5411, "swipe", 1001, "NY", "NYC", False),
-    (1, 0, dt.datetime(2013, 1, 15, 9, 0, tzinfo=UTC), 80.0, 5411, "swipe", 2001, "TX", "Austin", False),
-    (1, 0, dt.datetime(2013, 2, 1, 9, 5, tzinfo=UTC), 90.0, 5912, "online", 2001, "ONLINE", "ONLINE", False),
-    (1, 0, dt.datetime(2013, 3, 14, 9, 10, tzinfo=UTC), 40.0, 7777, "swipe", 2002, "TX", "Austin", True),
-    (1, 0, dt.datetime(2013, 4, 5, 9, 30, tzinfo=UTC), 30.0, 5411, "swipe", 2001, "TX", "Austin", False),
+    (7, 2, dt.datetime(2003, 6, 2, 8, 0, tzinfo=UTC), 20.0, 5541, "chip", 31, "WA", "Yakima", False),
+    (7, 2, dt.datetime(2003, 6, 2, 8, 40, tzinfo=UTC), 40.0, 5541, "chip", 31, "WA", "Yakima", False),
+    (7, 2, dt.datetime(2003, 6, 2, 9, 20, tzinfo=UTC), 60.0, 4121, "online", 32, "ONLINE", "ONLINE", False),
+    (7, 2, dt.datetime(2003, 6, 2, 18, 0, tzinfo=UTC), 100.0, 5541, "chip", 33, "OR", "Salem", False),
+    (7, 5, dt.datetime(2003, 6, 3, 7, 0, tzinfo=UTC), 10.0, 5541, "chip", 32, "WA", "Spokane", False),
+    (9, 0, dt.datetime(2012, 2, 29, 12, 0, tzinfo=UTC), 75.0, 4121, "swipe", 40, "ID", "Boise", True),
+    (9, 0, dt.datetime(2012, 2, 29, 12, 30, tzinfo=UTC), 25.0, 9999, "swipe", 41, "ID", "Boise", False),
 ]
 SCHEMA = ("user_id long, card short, timestamp timestamp, amount double, mcc short, use_chip string, "
           "merchant_name long, merchant_state string, merchant_city string, is_fraud boolean")
 
 
 @pytest.fixture(scope="module")
-def eight(spark):
-    rows = [(f"T{i}",) + r for i, r in enumerate(EIGHT)]
+def purchases(spark):
+    rows = [(f"T{i}",) + r for i, r in enumerate(PURCHASES)]
     df = spark.createDataFrame(rows, "transaction_id string, " + SCHEMA)
     return df.withColumn("is_refund", F.col("amount") < 0).withColumn("is_high_value", F.col("amount") >= 400) \
         .withColumn("errors", F.lit("None"))
@@ -39,81 +38,81 @@ def by_id(df, column):
     return [r[column] for r in df.orderBy("transaction_id").collect()]
 
 
-def test_temporal(spark, eight):
-    t = feat.temporal_features(eight)
-    assert by_id(t, "day_of_week") == [5, 5, 6, 4, 1, 4, 3, 4]
+def test_temporal(spark, purchases):
+    t = feat.temporal_features(purchases)
+    assert by_id(t, "day_of_week") == [0, 0, 0, 0, 1, 2, 2]
 
 
-def test_gap_and_velocity(eight):
-    card = feat.history_frames(eight, "card")
-    user = feat.history_frames(eight, "user")
-    gaps = feat.minutes_since_last_txn(eight, card)
-    assert by_id(gaps, "minutes_since_last_txn") == [-1, 30, -1, 3273660, -1, 24485, 59045, 31700]
-    assert by_id(card, "card_txn_count_60min") == [0, 1, 0, 1, 0, 1, 1, 1]
-    assert by_id(user, "user_txn_count_30d") == [0, 1, 2, 1, 0, 1, 1, 2]
+def test_gap_and_velocity(purchases):
+    card = feat.history_frames(purchases, "card")
+    user = feat.history_frames(purchases, "user")
+    gaps = feat.minutes_since_last_txn(purchases, card)
+    assert by_id(gaps, "minutes_since_last_txn") == [-1, 40, 40, 520, -1, -1, 30]
+    assert by_id(card, "card_txn_count_60min") == [0, 1, 2, 1, 0, 0, 1]
+    assert by_id(user, "user_txn_count_30d") == [0, 1, 2, 3, 4, 0, 1]
 
 
-def test_spend_and_zscore(eight):
-    card = feat.history_frames(eight, "card")
-    z = feat.zscore_columns(eight.select("transaction_id", "amount").join(card, "transaction_id"))
+def test_spend_and_zscore(purchases):
+    card = feat.history_frames(purchases, "card")
+    z = feat.zscore_columns(purchases.select("transaction_id", "amount").join(card, "transaction_id"))
     means = by_id(z, "card_spend_mean_365d")
     stds = by_id(z, "card_spend_std_365d")
     zs = by_id(z, "card_amount_zscore_365d")
-    assert means[:7] == [None] * 7 and means[7] == pytest.approx(70.0)
-    assert stds[:7] == [None] * 7 and stds[7] == pytest.approx(26.4575, abs=1e-4)
-    assert zs[:7] == [None] * 7 and zs[7] == pytest.approx(-1.5119, abs=1e-4)
+    assert means == [None, None, None, 40.0, None, None, None]
+    assert stds == [None, None, None, 20.0, None, None, None]
+    assert zs == [None, None, None, 3.0, None, None, None]
 
 
 @pytest.mark.parametrize("slice_minutes", [15, 30])
-def test_frames_do_not_depend_on_slicing(eight, slice_minutes):
-    base = feat.history_frames(eight, "user").orderBy("transaction_id").collect()
-    other = feat.history_frames(eight, "user", slice_us=slice_minutes * HOUR_US // 60).orderBy("transaction_id").collect()
+def test_frames_do_not_depend_on_slicing(purchases, slice_minutes):
+    base = feat.history_frames(purchases, "user").orderBy("transaction_id").collect()
+    other = feat.history_frames(purchases, "user", slice_us=slice_minutes * HOUR_US // 60).orderBy("transaction_id").collect()
     assert base == other
 
 
-def test_slice_must_divide_windows(eight):
+def test_slice_must_divide_windows(purchases):
     with pytest.raises(ValueError):
-        feat.history_frames(eight, "user", slice_us=7 * HOUR_US)
+        feat.history_frames(purchases, "user", slice_us=7 * HOUR_US)
 
 
-def test_novelty(eight):
-    n = feat.novelty_flags(eight)
-    assert by_id(n, "card_is_new_merchant") == [1, 1, 1, 0, 1, 0, 1, 0]
-    assert by_id(n, "user_is_new_merchant") == [1, 1, 0, 0, 1, 0, 1, 0]
-    assert by_id(n, "card_is_new_state") == [1, 0, 1, 1, 1, 0, 0, 0]
-    assert by_id(n, "card_is_new_city") == [1, 0, 1, 1, 1, 0, 0, 0]
-    assert by_id(n, "user_is_new_state") == [1, 0, 0, 1, 1, 0, 0, 0]
+def test_novelty(purchases):
+    n = feat.novelty_flags(purchases)
+    assert by_id(n, "card_is_new_merchant") == [1, 0, 1, 1, 1, 1, 1]
+    assert by_id(n, "user_is_new_merchant") == [1, 0, 1, 1, 0, 1, 1]
+    assert by_id(n, "card_is_new_state") == [1, 0, 0, 1, 1, 1, 0]
+    assert by_id(n, "card_is_new_city") == [1, 0, 0, 1, 1, 1, 0]
+    assert by_id(n, "user_is_new_state") == [1, 0, 0, 1, 0, 1, 0]
 
 
-def test_distinct_cards(eight, spark):
-    assert by_id(feat.distinct_cards_used(eight), "distinct_cards_used_1440min") == [0, 1, 1, 0, 0, 0, 0, 0]
+def test_distinct_cards(purchases, spark):
+    assert by_id(feat.distinct_cards_used(purchases), "distinct_cards_used_1440min") == [0, 1, 1, 1, 1, 0, 1]
     rows = [
-        (0, 0, dt.datetime(2005, 1, 1, 10, 0, tzinfo=UTC)),
-        (0, 0, dt.datetime(2005, 1, 1, 10, 30, tzinfo=UTC)),
-        (0, 1, dt.datetime(2005, 1, 1, 11, 0, tzinfo=UTC)),
-        (0, 0, dt.datetime(2005, 1, 2, 3, 30, tzinfo=UTC)),
-        (0, 2, dt.datetime(2005, 3, 15, 9, 45, tzinfo=UTC)),
+        (3, 4, dt.datetime(2007, 7, 7, 6, 0, tzinfo=UTC)),
+        (3, 8, dt.datetime(2007, 7, 7, 6, 5, tzinfo=UTC)),
+        (3, 4, dt.datetime(2007, 7, 7, 6, 10, tzinfo=UTC)),
+        (3, 1, dt.datetime(2007, 7, 8, 6, 7, tzinfo=UTC)),
+        (3, 1, dt.datetime(2007, 7, 8, 7, 0, tzinfo=UTC)),
     ]
     rows = [(f"D{i}",) + r for i, r in enumerate(rows)]
     df = spark.createDataFrame(rows, "transaction_id string, user_id long, card short, timestamp timestamp")
-    assert by_id(feat.distinct_cards_used(df), "distinct_cards_used_1440min") == [0, 1, 1, 2, 0]
+    assert by_id(feat.distinct_cards_used(df), "distinct_cards_used_1440min") == [0, 1, 2, 1, 1]
 
 
-def test_encoding_and_fills(eight):
-    enc = feat.fit_mcc_frequency(eight)
-    got = by_id(feat.apply_mcc_frequency(eight, enc), "mcc_frequency")
-    assert got == pytest.approx([2 / 3, 2 / 3, 1 / 3, 2 / 3, 2 / 3, 1 / 3, 0, 2 / 3])
-    fills = {r["feature"]: r["fill_value"] for r in feat.fit_cold_start(eight).collect()}
+def test_encoding_and_fills(purchases):
+    enc = feat.fit_mcc_frequency(purchases)
+    got = by_id(feat.apply_mcc_frequency(purchases, enc), "mcc_frequency")
+    assert got == pytest.approx([0.8, 0.8, 0.2, 0.8, 0.8, 0.2, 0])
+    fills = {r["feature"]: r["fill_value"] for r in feat.fit_cold_start(purchases).collect()}
     assert len(fills) == 20
-    assert fills["card_spend_mean_30d"] == pytest.approx(116.6667, abs=1e-4)
-    assert fills["user_spend_std_365d"] == pytest.approx(76.3763, abs=1e-4)
+    assert fills["card_spend_mean_30d"] == pytest.approx(46.0)
+    assert fills["user_spend_std_365d"] == pytest.approx(35.7771, abs=1e-4)
     assert fills["card_txn_count_60min"] == 0.0
 
 
-def test_feature_table_has_no_nulls(eight):
+def test_feature_table_has_no_nulls(purchases):
     from ledgerlens.params import FEATURE_COLUMNS
-    t = feat.feature_table(eight, feat.fit_mcc_frequency(eight), feat.fit_cold_start(eight))
-    assert t.count() == 8
+    t = feat.feature_table(purchases, feat.fit_mcc_frequency(purchases), feat.fit_cold_start(purchases))
+    assert t.count() == 7
     nulls = t.select([F.count_if(F.col(c).isNull()).alias(c) for c in FEATURE_COLUMNS]).first().asDict()
     assert set(nulls.values()) == {0}
 

@@ -7,24 +7,28 @@ import datetime as dt
 from ledgerlens.operators import lookups
 from ledgerlens.operators import requests as req
 
-GOOD = ('{"transaction_id": "USER_1", "user_id": 7, "card": 1, "timestamp": "2013-04-01T16:40:00", '
-        '"amount": 143.0, "use_chip": "swipe", "merchant_name": 999999999, "merchant_city": "La Verne", '
-        '"merchant_state": "CA", "mcc": 5912}')
+GOOD = ('{"transaction_id": "USER_1", "user_id": 41, "card": 3, "timestamp": "2016-09-12T07:25:00", '
+        '"amount": 58.4, "use_chip": "chip", "merchant_name": 5550123, "merchant_city": "Tacoma", '
+        '"merchant_state": "WA", "mcc": 5541}')
 
 # Request bodies made up for the test, including deliberately malformed ones.
 BODIES = [
     (1, GOOD),
-    (2, GOOD.replace('"amount": 143.0', '"amount": "143.oo"')),
-    (3, GOOD.replace('"card": 1', '"card": "one"')),
-    (4, GOOD.replace("2013-04-01T16:40:00", "2013-04-01 16:40")),
+    (2, GOOD.replace('"amount": 58.4', '"amount": "58.4o"')),
+    (3, GOOD.replace('"card": 3', '"card": "one"')),
+    (4, GOOD.replace("2016-09-12T07:25:00", "2016-09-12 07:25")),
     (5, GOOD[:40]),
-    (6, GOOD.replace('"mcc": 5912}', '"mcc": 5912, "errors": null}')),
-    (7, GOOD.replace('"mcc": 5912}', '"mcc": 5912, "errors": "Bad PIN,Bad CVV"}')),
-    (8, GOOD.replace('"merchant_city": "La Verne", ', '')),
-    (9, GOOD.replace('"La Verne"', '"S\\u00e3o Paulo"').replace('"amount": 143.0', '"amount": "-12.5"')),
+    (6, GOOD.replace('"mcc": 5541}', '"mcc": 5541, "errors": null}')),
+    (7, GOOD.replace('"mcc": 5541}', '"mcc": 5541, "errors": "Bad PIN,Bad CVV"}')),
+    (8, GOOD.replace('"merchant_city": "Tacoma", ', '')),
+    (9, GOOD.replace('"Tacoma"', '"S\\u00e3o Paulo"').replace('"amount": 58.4', '"amount": "-12.5"')),
     (10, '[1, 2, 3]'),
     (11, GOOD.replace("USER_1", "DEMO_2")),
-    (12, GOOD.replace("2013-04-01T16:40:00", "2013-02-30T16:40:00")),
+    (12, GOOD.replace("2016-09-12T07:25:00", "2016-02-30T07:25:00")),
+    (13, GOOD.replace('"USER_1"', "123")),
+    (14, GOOD.replace('"chip"', "true")),
+    (15, GOOD.replace('"Tacoma"', '["Tacoma"]')),
+    (16, GOOD.replace('"WA"', '{"code": "WA"}')),
 ]
 
 
@@ -36,10 +40,10 @@ def checked(spark):
 def test_validation(spark):
     c = checked(spark)
     assert {k for k, r in c.items() if r["valid"]} == {1, 4, 6, 7, 9, 11}
-    for bad in (2, 3, 5, 8, 10, 12):
+    for bad in (2, 3, 5, 8, 10, 12, 13, 14, 15, 16):
         assert c[bad]["reasons"] and c[bad]["transaction_id"] is None
-    assert c[1]["timestamp"] == dt.datetime(2013, 4, 1, 16, 40) and c[1]["errors"] == "None"
-    assert c[4]["timestamp"] == dt.datetime(2013, 4, 1, 16, 40)
+    assert c[1]["timestamp"] == dt.datetime(2016, 9, 12, 7, 25) and c[1]["errors"] == "None"
+    assert c[4]["timestamp"] == dt.datetime(2016, 9, 12, 7, 25)
     assert c[6]["errors"] is None and c[7]["errors"] == "Bad PIN,Bad CVV"
     assert c[9]["merchant_city"] == "São Paulo" and c[9]["amount"] == -12.5
 

@@ -28,13 +28,13 @@ def test_tier_boundaries(spark, policies):
 
 
 def test_requests_of_the_fixture(spark, policies):
-    df = spark.createDataFrame([("TEST_TXN_001", 0.05, 143.0), ("INT_TEST_CRITICAL_001", 0.97, 500.0)],
+    df = spark.createDataFrame([("REQ-7", 0.04, 250.0), ("REQ-8", 0.8, 40.0)],
                                "transaction_id string, score double, amount double")
     out = {r["transaction_id"]: r for r in scoring.apply_policy(df, policies).collect()}
-    low = out["TEST_TXN_001"]
-    assert (low["risk_tier"], low["expected_exposure"], low["is_alert"]) == ("medium", 4.29, False)
-    high = out["INT_TEST_CRITICAL_001"]
-    assert (high["risk_tier"], high["expected_exposure"], high["is_alert"]) == ("critical", 727.5, True)
+    low = out["REQ-7"]
+    assert (low["risk_tier"], low["expected_exposure"], low["is_alert"]) == ("medium", 6.0, False)
+    high = out["REQ-8"]
+    assert (high["risk_tier"], high["expected_exposure"], high["is_alert"]) == ("critical", 48.0, True)
 
 
 def test_exposure_weights(spark, policies):
