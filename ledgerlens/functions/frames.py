@@ -33,6 +33,8 @@ entity sizes are. Values must be non-null numerics.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +44,6 @@ from ledgerlens.session import checkpoint_root
 UNBOUNDED = Window.unboundedPreceding
 HOUR_US = 3_600_000_000
 DEFAULT_SLICE_US = 24 * HOUR_US
-# Look-back frames: one hour divides every frame length (60 min, 1 day, 30 and 365 days).
-FRAME_SLICE_US = HOUR_US
 
 
 def time_slice(t_us: Column, slice_us: int) -> Column:
@@ -91,14 +91,15 @@ def lagged_frame_sums(
     row_id: str,
     values: dict[str, Column],
     windows: dict[str, int],
-    slice_us: int = FRAME_SLICE_US,
+    slice_us: int | None = None,
 ) -> DataFrame:
     """Per input row: ``<value>_<window>`` lagged-frame sums and ``prev_ts_us``.
 
-    ``row_id`` must be unique and ``slice_us`` must divide every window
-    length. ``prev_ts_us`` is the time of the entity's previous row (null for
+    ``row_id`` must be unique. ``slice_us`` must divide every window length; by
+    default it is the longest such slice up to a day. ``prev_ts_us`` is the time of the entity's previous row (null for
     the first). Output: ``row_id`` plus those columns.
     """
+    slice_us = slice_us or math.gcd(DEFAULT_SLICE_US, *windows.values())
     for name, w in windows.items():
         if w % slice_us:
             raise ValueError(f"slice length {slice_us} does not divide window {name} ({w})")
@@ -192,30 +193,45 @@ def previous_times(
     return rows.select(F.col("_rid").alias(row_id), F.col("_prev_t").alias("prev_ts_us"))
 
 
-def prior_maxima(
+def distinct_in_window(
     df: DataFrame,
     keys: list[str],
+    value: str,
     ts: str,
     order: str,
     row_id: str,
-    values: dict[str, Column],
+    window_us: int,
     slice_us: int = DEFAULT_SLICE_US,
 ) -> DataFrame:
-    """Per input row: the maximum of each value over the entity's earlier rows (null when none).
+    """Per input row: ``n_distinct``, the distinct ``value``s of the entity's earlier rows with time >= t - window.
 
-    A running maximum inside each ``(entity, slice)`` partition combined with
-    the maximum of all earlier slices (a window over the per-slice table).
+    A value counts from a first row until the window after its last one has
+    passed without another. So a row adds 1 unless the value's previous row is
+    within the window, and 1 is taken away where such a run of rows ends. The
+    running sum over the entity's time slices is the count: linear in the rows
+    for any number of values. Null values never count.
     """
-    names = list(values)
-    base = df.select(
-        *keys, micros(ts).alias("_t"), F.col(order).alias("_o"), F.col(row_id).alias("_rid"),
-        *[values[n].alias(f"_m_{n}") for n in names],
-    ).withColumn("_s", time_slice(F.col("_t"), slice_us))
-    in_slice = Window.partitionBy(*keys, "_s").orderBy("_t", "_o").rowsBetween(UNBOUNDED, -1)
-    local = base.select("_rid", *keys, "_s", *[F.max(f"_m_{n}").over(in_slice).alias(f"_l_{n}") for n in names])
-    per_slice = base.groupBy(*keys, "_s").agg(*[F.max(f"_m_{n}").alias(f"_T_{n}") for n in names])
-    earlier = Window.partitionBy(*keys).orderBy("_s").rowsBetween(UNBOUNDED, -1)
-    offsets = per_slice.select(*keys, "_s", *[F.max(f"_T_{n}").over(earlier).alias(f"_O_{n}") for n in names])
-    joined = local.join(offsets, [*keys, "_s"])
-    return joined.select(F.col("_rid").alias(row_id),
-                         *[F.greatest(f"_l_{n}", f"_O_{n}").alias(n) for n in names])
+    src = df.select(*keys, F.col(value).alias("_c"), micros(ts).alias("_t"), F.col(order).alias("_o"), F.col(row_id).alias("_rid"))
+    used = _with_prefix(src.where(F.col("_c").isNotNull()), [*keys, "_c"], [], slice_us)
+    order_type, id_type = src.schema["_o"].dataType, src.schema["_rid"].dataType
+
+    def end_after(t: Column) -> Column:
+        """A run's end comes after all rows of its time: the window's left edge is included."""
+        return F.struct((t + F.lit(window_us)).alias("t"), F.lit(1).alias("late"), F.lit(None).cast(order_type).alias("o"),
+                        F.lit(None).cast(id_type).alias("rid"), F.lit(-1).cast("long").alias("d"))
+
+    def row(change: Column) -> Column:
+        return F.struct(F.col("_t").alias("t"), F.lit(0).alias("late"), F.col("_o").alias("o"), F.col("_rid").alias("rid"),
+                        change.cast("long").alias("d"))
+
+    gap = F.coalesce(F.col("_t") - F.col("_prev_t") > window_us, F.lit(False))
+    starts = F.when(gap | F.col("_prev_t").isNull(), 1).otherwise(0)
+    changes = used.select(*keys, F.explode(F.array_compact(F.array(row(starts), F.when(gap, end_after(F.col("_prev_t")))))).alias("_e"))
+    last = src.where(F.col("_c").isNotNull()).groupBy(*keys, "_c").agg(F.max("_t").alias("_t"))
+    changes = (changes.unionByName(last.select(*keys, end_after(F.col("_t")).alias("_e")))
+               .unionByName(src.where(F.col("_c").isNull()).select(*keys, row(F.lit(0)).alias("_e"))))
+    summed = _with_prefix(
+        changes.select(*keys, F.col("_e.t").alias("_t"), F.struct("_e.late", "_e.o").alias("_o"),
+                       F.col("_e.rid").alias("_rid"), F.col("_e.d").alias("_v_n")),
+        keys, ["n"], slice_us)
+    return summed.where(F.col("_rid").isNotNull()).select(F.col("_rid").alias(row_id), F.col("_G_n").cast("int").alias("n_distinct"))

@@ -8,7 +8,7 @@ entity are ordered by ``(timestamp, transaction_id)``.
 None of these windows is partitioned by the entity alone: look-back frames
 use the time-sliced prefix sums of :mod:`ledgerlens.functions.frames`,
 first-seen flags use aggregation (partial, map-side) plus a join on the row
-id, and the cross-card count uses day slices with a one-day halo.
+id, and the cross-card count is a running sum over a user's time slices.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import flag, hour_angle, micros, weekday_monday0
-from ledgerlens.functions.frames import lagged_frame_sums, previous_times, prior_maxima, time_slice
+from ledgerlens.functions.frames import distinct_in_window, lagged_frame_sums, previous_times
 from ledgerlens.params import ERROR_FLAG_PATTERNS, FEATURES, FIT_PERIOD, FeatureParams, Period
 from ledgerlens.sources.tables import in_years
 
@@ -64,15 +64,16 @@ def history_frames(
 
     Output columns: transaction_id, ``{level}_txn_count_{W}`` for the
     velocity windows, ``{level}_spend_{mean,std}_{W}`` for the spend windows
-    (null below ``min_spend_values`` values) and ``prev_ts_us``.
+    (null below ``min_spend_values`` values) and ``prev_ts_us``. Only the
+    windows of ``params`` are computed, and spend sums only for spend windows.
     """
     keys = LEVEL_KEYS[level]
     windows = dict(params.velocity_windows)
     windows.update(params.spend_windows)
-    kwargs = {"slice_us": slice_us} if slice_us else {}
-    framed = lagged_frame_sums(
-        txns, keys, "timestamp", ID, ID, _frame_values(F.col("amount")), windows, **kwargs
-    )
+    values = _frame_values(F.col("amount"))
+    if not params.spend_windows:
+        values = {"n": values["n"]}
+    framed = lagged_frame_sums(txns, keys, "timestamp", ID, ID, values, windows, slice_us)
     cols = [F.col(ID)]
     for name in params.velocity_windows:
         cols.append(F.col(f"n_{name}").cast("int").alias(f"{level}_txn_count_{name}"))
@@ -177,59 +178,14 @@ def novelty_flags(txns: DataFrame) -> DataFrame:
 
 # --- cross-card count -------------------------------------------------------------
 
-MAX_CARD_VALUES = 64
-
-
 def distinct_cards_used(txns: DataFrame, window_us: int = FEATURES.cross_card_window_us) -> DataFrame:
     """Distinct cards among the user's earlier rows with time >= t - window.
 
     Rows are ordered by ``(timestamp, transaction_id)``; earlier rows of equal
-    time count. Card indexes form a small domain (0-8 per user), so the count
-    is the number of cards whose last earlier use lies in the window; those
-    last-use times are running maxima per card, computed per (user, day
-    slice) plus per-slice offsets. Linear in the rows, whatever a user's
-    activity. With an unusually large card domain, day slices with a one-day
-    halo and windowed card sets are used instead.
+    time count.
     """
-    # At most MAX_CARD_VALUES + 1 values reach the driver.
-    seen = txns.where(F.col("card").isNotNull()).select("card").distinct().limit(MAX_CARD_VALUES + 1).collect()
-    cards = sorted(r[0] for r in seen)
-    if len(cards) > MAX_CARD_VALUES:
-        return _distinct_cards_by_halo(txns, window_us)
-    last_use = prior_maxima(
-        txns, ["user_id"], "timestamp", ID, ID,
-        {f"c{i}": F.when(F.col("card") == F.lit(c), micros("timestamp")) for i, c in enumerate(cards)},
-    )
-    t = txns.select(ID, micros("timestamp").alias("_t"))
-    counted = t.join(last_use, ID).select(
-        ID,
-        sum((F.when(F.col(f"c{i}") >= F.col("_t") - F.lit(window_us), 1).otherwise(0) for i in range(len(cards))),
-            F.lit(0)).cast("int").alias("distinct_cards_used_1440min"),
-    )
-    return counted
-
-
-def _distinct_cards_by_halo(txns: DataFrame, window_us: int) -> DataFrame:
-    """Windowed card sets per (user, day slice) with a one-day halo of the previous slice."""
-    t = micros("timestamp")
-    base = txns.select("user_id", "card", ID, t.alias("_t")).withColumn(
-        "_s", time_slice(F.col("_t"), window_us)
-    )
-    home = base.withColumn("_home", F.lit(True))
-    halo = base.withColumn("_s", F.col("_s") + 1).withColumn("_home", F.lit(False))
-    both = home.unionByName(halo)
-    by_time = Window.partitionBy("user_id", "_s").orderBy("_t").rangeBetween(-window_us, -1)
-    same_time = Window.partitionBy("user_id", "_s", "_t").orderBy(ID).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    counted = both.select(
-        ID, "_home",
-        F.size(F.array_union(
-            F.coalesce(F.collect_set("card").over(by_time), F.array().cast("array<smallint>")),
-            F.coalesce(F.collect_set("card").over(same_time), F.array().cast("array<smallint>")),
-        )).cast("int").alias("distinct_cards_used_1440min"),
-    )
-    return counted.where("_home").drop("_home")
+    counted = distinct_in_window(txns, ["user_id"], "card", "timestamp", ID, ID, window_us)
+    return counted.withColumnRenamed("n_distinct", "distinct_cards_used_1440min")
 
 
 # --- encodings and fill values ------------------------------------------------------

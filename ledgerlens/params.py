@@ -6,7 +6,7 @@ logged, compared and passed to executors without surprises.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 SEED = 42
 
@@ -62,6 +62,8 @@ class FeatureParams:
 
 
 FEATURES = FeatureParams()
+COUNTS_ONLY = replace(FEATURES, spend_windows={})
+SPEND_ONLY = replace(FEATURES, velocity_windows={})
 
 # Error substrings that set the four error flags (case-sensitive).
 ERROR_FLAG_PATTERNS = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import profiling
-from ledgerlens.params import FIT_PERIOD
+from ledgerlens.params import COUNTS_ONLY, FIT_PERIOD, SPEND_ONLY
 from ledgerlens.sources import artifacts
 from ledgerlens.sources import raw as raw_sources
 from ledgerlens.session import new_work_dir
@@ -41,24 +41,20 @@ def mcc_frequency_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return feat.apply_mcc_frequency(t, enc).select("transaction_id", "mcc_frequency")
 
 
-def _frames(spark: SparkSession, folder: str, level: str) -> DataFrame:
-    return feat.history_frames(txns(spark, folder), level)
-
-
 def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return _frames(spark, folder, "card").select(
+    return feat.history_frames(txns(spark, folder), "card", COUNTS_ONLY).select(
         "transaction_id", *[f"card_txn_count_{w}" for w in ("60min", "1440min", "30d", "365d")]
     )
 
 
 def user_velocity(spark: SparkSession, folder: str) -> DataFrame:
-    return _frames(spark, folder, "user").select(
+    return feat.history_frames(txns(spark, folder), "user", COUNTS_ONLY).select(
         "transaction_id", *[f"user_txn_count_{w}" for w in ("60min", "1440min", "30d", "365d")]
     )
 
 
 def _spend(spark: SparkSession, folder: str, level: str) -> DataFrame:
-    return _frames(spark, folder, level).select(
+    return feat.history_frames(txns(spark, folder), level, SPEND_ONLY).select(
         "transaction_id",
         *[f"{level}_spend_{s}_{w}" for w in ("30d", "365d") for s in ("mean", "std")],
     )
@@ -74,8 +70,8 @@ def user_spend_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_zscores(spark: SparkSession, folder: str) -> DataFrame:
     t = txns(spark, folder)
-    card = feat.history_frames(t, "card").drop("prev_ts_us")
-    user = feat.history_frames(t, "user").drop("prev_ts_us")
+    card = feat.history_frames(t, "card", SPEND_ONLY).drop("prev_ts_us")
+    user = feat.history_frames(t, "user", SPEND_ONLY).drop("prev_ts_us")
     joined = t.select("transaction_id", "amount").join(card, "transaction_id").join(user, "transaction_id")
     return feat.zscore_columns(joined).select(
         "transaction_id", "card_amount_zscore_30d", "card_amount_zscore_365d",
@@ -116,7 +112,7 @@ def artifact_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def feature_invariants(spark: SparkSession, folder: str) -> DataFrame:
     """Check that each card's first row has gap -1 and no spend history."""
     t = txns(spark, folder)
-    frames = feat.history_frames(t, "card")
+    frames = feat.history_frames(t, "card", SPEND_ONLY)
     gaps = feat.minutes_since_last_txn(t, frames)
     firsts = t.groupBy("user_id", "card").agg(F.min(F.struct("timestamp", "transaction_id")).alias("_f")) \
         .select(F.col("_f.transaction_id").alias("transaction_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from ledgerlens.operators import cleaning, drift, evaluation, lookups, scoring
 from ledgerlens.operators import features as feat
 from ledgerlens.operators.audit import append_events, events_from
 from ledgerlens.plans.features import AMOUNT_ZSCORES_SQL, CARD_VELOCITY_SQL
-from ledgerlens.session import new_work_dir
+from ledgerlens.params import FEATURES
+from ledgerlens.session import checkpoint_root, new_work_dir
 from ledgerlens.sources.tables import read_table
 
 
@@ -70,19 +73,21 @@ def top_exposure_alerts(spark: SparkSession, folder: str, top: int = 20) -> Data
     """The largest expected losses under the v1 policy, with card velocity and z-score."""
     txns = _t(spark, folder, "card_txns")
     preds = _t(spark, folder, "predictions")
-    latest = evaluation.latest_scores(preds, txns, None, "v1").select("transaction_id", "score")
-    rows = txns.select("transaction_id", "user_id", "card", "amount").join(latest, "transaction_id")
-    tiered = scoring.apply_policy(rows, _t(spark, folder, "risk_policies"), "v1")
+    latest = evaluation.latest_scores(preds, txns, None, "v1").select("transaction_id", "amount", "score")
+    tiered = scoring.apply_policy(latest, _t(spark, folder, "risk_policies"), "v1")
     order = [F.desc("expected_exposure"), F.asc("transaction_id")]
-    best = tiered.orderBy(*order).limit(top)
+    checkpoint_root(spark)
+    best = tiered.drop("amount").orderBy(*order).limit(top).checkpoint()
     # A row's card features depend only on its own card's rows, so the feature
     # pass reads just the cards of the top rows (at most ``top`` cards, broadcast).
-    cards = best.select("user_id", "card").distinct()
+    cards = txns.join(F.broadcast(best), "transaction_id", "left_semi").select("user_id", "card").distinct()
     history = txns.join(F.broadcast(cards), ["user_id", "card"], "left_semi")
-    frames = feat.history_frames(history, "card")
-    z = feat.zscore_columns(history.select("transaction_id", "amount").join(frames, "transaction_id"))
+    windows = replace(FEATURES, velocity_windows={"1440min": FEATURES.velocity_windows["1440min"]},
+                      spend_windows={"365d": FEATURES.spend_windows["365d"]})
+    frames = feat.history_frames(history, "card", windows)
+    z = feat.zscore_columns(history.select("transaction_id", "user_id", "card", "amount").join(frames, "transaction_id"), windows)
     # ``best`` holds at most ``top`` rows: broadcast and rank are bounded.
-    enriched = z.join(F.broadcast(best.drop("amount")), "transaction_id")
+    enriched = z.join(F.broadcast(best), "transaction_id")
     return enriched.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "transaction_id", "user_id", "card", "amount", F.col("score").alias("fraud_probability"),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.functions.frames import HOUR_US
+from ledgerlens.params import FEATURES
 
 UTC = dt.timezone.utc
 
@@ -133,3 +135,21 @@ def test_equal_times_and_refunds(spark):
     assert [r["card_txn_count_60min"] for r in f] == [0, 1, 1, 1, 2]
     assert [r["card_txn_count_1440min"] for r in f] == [0, 1, 1, 2, 3]
     assert [r["card_spend_std_30d"] for r in f] == [None, None, None, None, 0.0]
+
+
+def test_any_window_length(purchases):
+    five = replace(FEATURES, velocity_windows={"5min": 300_000_000}, spend_windows={})
+    counts = feat.history_frames(purchases, "card", five)
+    assert counts.columns == ["transaction_id", "card_txn_count_5min", "prev_ts_us"] and counts.count() == purchases.count()
+
+
+def test_distinct_cards_of_a_user_with_many_cards(spark):
+    """Counts equal a direct count over 100 cards, with equal times, a row exactly a day back and a null card."""
+    start = dt.datetime(2010, 1, 1, tzinfo=UTC)
+    rows = [(f"M{i:04d}", 1, i * 37 % 100, start + dt.timedelta(minutes=i // 2 * 30)) for i in range(600)]
+    rows.append(("M9999", 1, None, rows[-1][3]))
+    df = spark.createDataFrame(rows, "transaction_id string, user_id long, card short, timestamp timestamp")
+    got = {r["transaction_id"]: r["distinct_cards_used_1440min"] for r in feat.distinct_cards_used(df).collect()}
+    day = dt.timedelta(days=1)
+    expected = {r[0]: len({e[2] for e in rows[:i] if e[3] >= r[3] - day} - {None}) for i, r in enumerate(rows)}
+    assert got == expected and max(got.values()) > 64
