@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.exprs import micros
 
 DAY_US = 86_400_000_000
+BROADCAST_ROWS = 100_000
+"""Alerts up to which their ids and details, some 100 bytes each, are broadcast."""
 DETAIL_COLUMNS = ["user_id", "card", "amount", "merchant_city", "merchant_state", "use_chip"]
 
 
@@ -42,6 +44,19 @@ def lookup_scored_inputs(ids: DataFrame, stored_inputs: DataFrame) -> DataFrame:
     )
 
 
+def with_details(alerts: DataFrame, txns: DataFrame, columns: list[str]) -> DataFrame:
+    """``alerts`` with ``columns`` of their transactions, null where there is none.
+
+    Up to ``BROADCAST_ROWS`` alerts are sent to the transaction table, which then
+    needs no shuffle; more alerts are joined by a shuffle of both sides.
+    """
+    details = txns.select("transaction_id", *columns)
+    if alerts.select("transaction_id").limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        ids = F.broadcast(alerts.select("transaction_id").distinct())
+        details = F.broadcast(details.join(ids, "transaction_id", "left_semi"))
+    return alerts.join(details, "transaction_id", "left")
+
+
 def recent_alerts(predictions: DataFrame, txns: DataFrame, stored_inputs: DataFrame,
                   n: int = 50) -> DataFrame:
     """The ``n`` latest alerts with transaction details; user/demo ids use stored inputs."""
@@ -93,10 +108,14 @@ def card_history(requests: DataFrame, txns: DataFrame, lookback_us: int = 365 *
     ).where(F.col("_rt").isNotNull())
     for k in keys:
         req = req.where(F.col(k).isNotNull())
+    # The requests' time range reaches the scan of the history, which can skip all other files.
+    first, last = req.agg(F.min("_rt") - F.lit(lookback_us), F.max("_rt")).first()
+    hist = txns.where((F.col("timestamp") >= F.timestamp_micros(F.lit(first).cast("long")))
+                      & (F.col("timestamp") < F.timestamp_micros(F.lit(last).cast("long"))))
     lo_day = F.floor((F.col("_rt") - F.lit(lookback_us)) / F.lit(bucket))
     hi_day = F.floor((F.col("_rt") - F.lit(1)) / F.lit(bucket))
     req = req.withColumn("_day", F.explode(F.sequence(lo_day.cast("long"), hi_day.cast("long"))))
-    hist = txns.withColumn("_ht", micros("timestamp")).withColumn(
+    hist = hist.withColumn("_ht", micros("timestamp")).withColumn(
         "_day", F.floor(F.col("_ht") / F.lit(bucket)).cast("long")
     )
     joined = req.join(hist, [*keys, "_day"]).where(

@@ -1,8 +1,8 @@
 """Alert feed: each alert of the prediction log as it arrives, with transaction details.
 
-A stream-static left join against the transaction table (one row per
-transaction id); the append-only Parquet sink and its checkpoint give
-exactly-once output across restarts.
+Each micro-batch looks up its own few alerts in the transaction table and
+writes them to a folder of its own; a batch that is repeated after a restart
+replaces that folder, so every alert is emitted once.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.lookups import with_details
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources.tables import read_table, read_table_stream
 
@@ -18,17 +19,19 @@ FEED_COLUMNS = ["transaction_id", "predicted_at", "model_version", "fraud_probab
 
 
 def alert_feed(predictions: DataFrame, txns: DataFrame) -> DataFrame:
-    details = txns.select("transaction_id", "user_id", "card", "amount", "merchant_city", "merchant_state")
     alerts = predictions.where(F.col("is_alert")).select(
         "transaction_id", "predicted_at", "model_version", "fraud_probability", "risk_tier", "expected_exposure"
     )
-    return alerts.join(details, "transaction_id", "left").select(*FEED_COLUMNS)
+    return with_details(alerts, txns, ["user_id", "card", "amount", "merchant_city", "merchant_state"]).select(*FEED_COLUMNS)
 
 
 def run_alert_stream(spark: SparkSession, folder: str, out_path: str, checkpoint: str) -> None:
-    feed = alert_feed(read_table_stream(spark, folder, "predictions"), read_table(spark, folder, "card_txns"))
-    query = (feed.writeStream.outputMode("append").format("parquet")
-             .option("path", out_path)
+    txns = read_table(spark, folder, "card_txns")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        alert_feed(batch, txns).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    query = (read_table_stream(spark, folder, "predictions").writeStream.foreachBatch(emit)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

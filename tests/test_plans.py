@@ -53,3 +53,21 @@ def test_scored_rows_push_version_and_years(spark, sf0001):
     plan = physical(rows)
     assert "EqualTo(model_version,v1)" in plan
     assert "GreaterThanOrEqual(timestamp,2013-01-01" in plan
+
+
+def test_request_range_reaches_the_history_scan(spark, sf0001):
+    plan = physical(requests.card_history(spark, sf0001))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(timestamp[^\]]*LessThan\(timestamp", plan)
+
+
+def test_few_alerts_do_not_shuffle_the_transactions(spark, sf0001):
+    from ledgerlens.sources.tables import read_table
+    from ledgerlens.streaming.alerts import alert_feed
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical(alert_feed(read_table(spark, sf0001, "predictions"), read_table(spark, sf0001, "card_txns")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
