@@ -52,9 +52,20 @@ def test_rejects_and_counts(spark):
     raw = spark.createDataFrame(RAW, RAW_SCHEMA)
     reasons = sorted(r["reason"] for r in cleaning.raw_rejects(raw).collect())
     assert reasons == ["amount", "amount", "amount", "timestamp", "timestamp", "timestamp", "timestamp"]
-    report = cleaning.cleaning_counts(raw, cleaning.clean_transactions(raw))
-    assert (report.raw_rows, report.rejected_timestamp, report.rejected_amount) == (13, 4, 3)
-    assert (report.duplicates_removed, report.clean_rows) == (2, 4)
+    report = cleaning.cleaning_report(raw, cleaning.clean_transactions(raw)).first().asDict()
+    assert report == {
+        "lines": 13, "bad_timestamp": 4, "bad_amount": 3, "repeats": 2, "rows": 4,
+        "first_ts": dt.datetime(2005, 1, 2, 10, 30, 15), "last_ts": dt.datetime(2005, 1, 3, 9, 8),
+        "fraud_rate": 0.25, "refund_rate": 0.25, "null_city": 1, "null_channel": 1,
+        "swipe": 1, "chip": 1, "online": 1, "other_channel": 0,
+        "bad_cvv": 1, "bad_expiration": 1, "bad_card": 1, "bad_pin": 1, "high_value": 2,
+    }
+
+
+def test_report_on_no_lines(spark):
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    report = cleaning.cleaning_report(raw, cleaning.clean_transactions(raw)).first()
+    assert (report["lines"], report["repeats"], report["rows"], report["fraud_rate"], report["first_ts"]) == (0, 0, 0, 0.0, None)
 
 
 def test_result_does_not_depend_on_order_or_partitions(spark):
@@ -79,5 +90,5 @@ def test_write_clean_table(spark, sf0001, tmp_path):
     out = str(tmp_path / "clean")
     report = run_cleaning(spark, sf0001, out)
     written = spark.read.parquet(out)
-    assert written.count() == report.clean_rows
+    assert written.count() == report.first()["rows"]
     assert "year" in written.columns
