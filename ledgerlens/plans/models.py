@@ -39,24 +39,38 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def feature_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The filled feature table; encodings and fill values are fitted on 1991-2010 and saved under v1."""
+def feature_rows(spark: SparkSession, folder: str, version: str | None = None) -> DataFrame:
+    """The filled feature table for a fit; its encodings and fill values are fitted on 1991-2010.
+
+    With ``version`` they are saved beside the model of that version, which is fitted with them.
+    """
     txns = read_table(spark, folder, "card_txns")
     enc = feat.fit_mcc_frequency(txns)
     fills = feat.fit_cold_start(txns)
-    if root:
-        artifacts.save(enc, root, "v1", "mcc_frequency")
-        artifacts.save(fills, root, "v1", "cold_start")
-        enc = artifacts.load(spark, root, "v1", "mcc_frequency")
-        fills = artifacts.load(spark, root, "v1", "cold_start")
-    table = feat.feature_table(txns, enc, fills)
+    if version:
+        root = model_root(spark, folder)
+        artifacts.save(enc, root, version, "mcc_frequency")
+        artifacts.save(fills, root, version, "cold_start")
+        return saved_feature_rows(spark, folder, version)
+    return _filled_rows(spark, txns, enc, fills)
+
+
+def saved_feature_rows(spark: SparkSession, folder: str, version: str = "v1") -> DataFrame:
+    """The feature table filled with the encodings and values that were saved with the model."""
+    root = model_root(spark, folder)
+    return _filled_rows(spark, read_table(spark, folder, "card_txns"), artifacts.load(spark, root, version, "mcc_frequency"),
+                        artifacts.load(spark, root, version, "cold_start"))
+
+
+def _filled_rows(spark: SparkSession, txns: DataFrame, encoding: DataFrame, fills: DataFrame) -> DataFrame:
+    table = feat.feature_table(txns, encoding, fills)
     return materialize(spark, table.select(*CONTEXT, *[c for c in FEATURE_COLUMNS if c not in CONTEXT]), "features")
 
 
 def fit_v1(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     """Fit v1 on the training years, save it with its feature order; returns (path, features)."""
     root = model_root(spark, folder)
-    rows = feature_rows(spark, folder, root)
+    rows = feature_rows(spark, folder, "v1")
     model = models.fit_classifier(rows.where(in_years("timestamp", V1.train)))
     path = f"{root}/v1/model"
     model.write().overwrite().save(path)
@@ -65,11 +79,10 @@ def fit_v1(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
 
 def load_or_fit_v1(spark: SparkSession, folder: str) -> tuple[PipelineModel, str, DataFrame | None]:
     path = f"{model_root(spark, folder)}/v1/model"
-    try:
-        return PipelineModel.load(path), path, None
-    except Exception:
+    rows = None
+    if artifacts.read_if_written(spark, f"{path}/stages/*/data") is None:
         path, rows = fit_v1(spark, folder)
-        return PipelineModel.load(path), path, rows
+    return PipelineModel.load(path), path, rows
 
 
 def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +97,7 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
 def retrain_early_stopping(spark: SparkSession, folder: str, cap: int = 60, patience: int = 50) -> DataFrame:
     """Fit v2 on 1991-2017, keep the trees before validation (2018) stops improving, save it."""
     root = model_root(spark, folder)
-    rows = feature_rows(spark, folder, root)
+    rows = feature_rows(spark, folder, "v2")
     train = rows.where(in_years("timestamp", V2.train))
     val = rows.where(in_years("timestamp", V2.val))
     full = models.fit_classifier(train, max_iter=cap)
@@ -111,7 +124,7 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score every transaction before 2015 with the saved v1 model; replace the batch output."""
     model, _, rows = load_or_fit_v1(spark, folder)
     if rows is None:
-        rows = feature_rows(spark, folder, model_root(spark, folder))
+        rows = saved_feature_rows(spark, folder)
     period = Period(1900, V1.test.end)
     scored = models.fraud_scores(model, rows.where(in_years("timestamp", period)), ["transaction_id", "amount"])
     policies = read_table(spark, folder, "risk_policies")
@@ -171,7 +184,7 @@ def explain_transactions(spark: SparkSession, folder: str, top: int = 10) -> Dat
     """
     model, path, rows = load_or_fit_v1(spark, folder)
     if rows is None:
-        rows = feature_rows(spark, folder, model_root(spark, folder))
+        rows = saved_feature_rows(spark, folder)
     period = Period(1900, V1.test.end)
     scored = models.fraud_scores(model, rows.where(in_years("timestamp", period)),
                                  ["transaction_id", "amount", *FEATURE_COLUMNS])
@@ -188,7 +201,7 @@ def global_attribution(spark: SparkSession, folder: str, n: int = 5000, top: int
     """Mean absolute attribution per feature over a fraud-enriched sample of training rows."""
     _, path, rows = load_or_fit_v1(spark, folder)
     if rows is None:
-        rows = feature_rows(spark, folder, model_root(spark, folder))
+        rows = saved_feature_rows(spark, folder)
     train = rows.where(in_years("timestamp", V1.train)).withColumn("is_fraud", F.col("is_fraud").cast("boolean"))
     sample_ids = sampling.fraud_enriched_sample(train, n).select("transaction_id")
     sample = train.join(sample_ids, "transaction_id", "left_semi")
@@ -203,7 +216,7 @@ def tune_classifier(spark: SparkSession, folder: str, trials: int = 8, sample_ro
     Training rows are years 1991-2010 (a stratified sample of ``sample_rows``),
     validation rows 2011-2012; the time split is fixed, never shuffled folds.
     """
-    rows = feature_rows(spark, folder, model_root(spark, folder))
+    rows = feature_rows(spark, folder)
     train = rows.where(in_years("timestamp", V1.train)).withColumn("is_fraud", F.col("is_fraud").cast("boolean"))
     sample_ids = sampling.stratified_sample(train, sample_rows, seed).select("transaction_id")
     sample = materialize(spark, rows.join(sample_ids, "transaction_id", "left_semi"), "tuning_sample")
@@ -244,7 +257,7 @@ def blend_weight_search(spark: SparkSession, folder: str) -> DataFrame:
     """
     model, _, rows = load_or_fit_v1(spark, folder)
     if rows is None:
-        rows = feature_rows(spark, folder, model_root(spark, folder))
+        rows = saved_feature_rows(spark, folder)
     test = rows.where(in_years("timestamp", V1.test))
     clf = models.fraud_scores(model, test, ["transaction_id", "is_fraud"])
     params = isolation.ForestParams()

@@ -26,7 +26,17 @@ def save(df: DataFrame, root: str, version: str, name: str) -> str:
 
 def load(spark: SparkSession, root: str, version: str, name: str) -> DataFrame:
     path = artifact_path(root, version, name)
+    found = read_if_written(spark, path)
+    if found is None:
+        raise MissingArtifact(f"artifact {name!r} of version {version!r} not found at {path}")
+    return found
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written; other failures are raised."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
-        raise MissingArtifact(f"artifact {name!r} of version {version!r} not found at {path}") from exc
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -32,6 +32,18 @@ def test_quality_law_and_reload(spark, sf001, trained):
     assert summary["pr_auc"] >= 2 * base and summary["roc_auc"] >= 0.7
 
 
+def test_saved_model_and_encodings_are_reused(spark, sf001, trained, monkeypatch):
+    def no_fit(*args):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(jobs, "fit_v1", no_fit)
+    monkeypatch.setattr(jobs.artifacts, "save", no_fit)
+    _, path, rows = jobs.load_or_fit_v1(spark, sf001)
+    assert path == trained[0] and rows is None
+    saved = jobs.saved_feature_rows(spark, sf001)
+    assert saved.exceptAll(trained[1].select(*saved.columns)).isEmpty()
+
+
 def test_split_counts_match_the_trees(spark, trained):
     path, _ = trained
     counts = models.split_counts(spark, path).toPandas()
