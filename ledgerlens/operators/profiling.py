@@ -231,29 +231,38 @@ def signal_ranking(signal: DataFrame, top: int = 10) -> DataFrame:
     return ranked.where((F.col("side") == "below") | (F.col("rank") <= top))
 
 
-def class_histogram(txns: DataFrame, column: str = "amount", bins: int = 50) -> DataFrame:
+def class_histogram(txns: DataFrame, column: str = "amount", bins: int = 50, clip: float | None = None) -> DataFrame:
     """Density histogram per class over each class's own range (``bins`` equal bins)."""
-    vals = txns.select(F.col("is_fraud").cast("boolean").alias("is_fraud"),
-                       F.col(column).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & (F.col("v") != -1) & F.col("is_fraud").isNotNull()
-    )
-    ranges = vals.groupBy("is_fraud").agg(
+    return class_histograms(txns, [column], bins, clip).drop("feature")
+
+
+def class_histograms(txns: DataFrame, columns: list[str], bins: int = 50, clip: float | None = None) -> DataFrame:
+    """Density histogram per column (``feature``) and class over its own range, values beyond ±``clip`` moved to it.
+
+    Nulls and -1, the mark of a missing value, are left out before clipping.
+    """
+    value = F.col("f.value")
+    vals = txns.select(F.col("is_fraud").cast("boolean").alias("is_fraud"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("f")).where(value.isNotNull() & (value != -1) & F.col("is_fraud").isNotNull()).select(
+        "is_fraud", "f.feature", (value if clip is None else F.greatest(F.lit(-clip), F.least(F.lit(clip), value))).alias("v"))
+    ranges = vals.groupBy("feature", "is_fraud").agg(
         F.min("v").alias("lo0"), F.max("v").alias("hi0"), F.count(F.lit(1)).alias("n")
     ).select(
-        "is_fraud", "n",
+        "feature", "is_fraud", "n",
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi"),
     ).withColumn("width", (F.col("hi") - F.col("lo")) / bins)
-    # Two rows (one per class): broadcast is bounded.
-    binned = vals.join(F.broadcast(ranges), "is_fraud").select(
-        "is_fraud",
+    # One row per column and class: broadcast is bounded.
+    binned = vals.join(F.broadcast(ranges), ["feature", "is_fraud"]).select(
+        "feature", "is_fraud",
         F.least(F.floor((F.col("v") - F.col("lo")) / F.col("width")), F.lit(bins - 1)).cast("int").alias("bin"),
     )
-    counts = binned.groupBy("is_fraud", "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = ranges.select("is_fraud", "n", "lo", "width",
+    counts = binned.groupBy("feature", "is_fraud", "bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = ranges.select("feature", "is_fraud", "n", "lo", "width",
                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    return grid.join(counts, ["is_fraud", "bin"], "left").select(
-        "is_fraud", "bin",
+    return grid.join(counts, ["feature", "is_fraud", "bin"], "left").select(
+        "feature", "is_fraud", "bin",
         (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_start"),
         (F.col("lo") + (F.col("bin") + 1) * F.col("width")).alias("bin_end"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),

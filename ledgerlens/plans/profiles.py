@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import lookups, profiling
 from ledgerlens.params import Period
+from ledgerlens.plans import features as feature_jobs
 from ledgerlens.sources.tables import read_table, scan_period as scan
 
 
@@ -67,6 +68,15 @@ def class_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.class_histogram(txns(spark, folder))
 
 
+def zscore_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """How the four amount z-scores are spread among frauds and among other transactions, clipped at 5."""
+    scores = feature_jobs.amount_zscores(spark, folder)
+    columns = [c for c in scores.columns if c != "transaction_id"]
+    # Read twice, for the ranges and for the bins.
+    rows = scores.join(txns(spark, folder).select("transaction_id", "is_fraud"), "transaction_id").drop("transaction_id").checkpoint()
+    return profiling.class_histograms(rows, columns, clip=5.0)
+
+
 def mcc_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.mcc_coverage(txns(spark, folder))
 
@@ -213,6 +223,21 @@ SELECT g.is_fraud, g.bin::INT AS bin, g.lo + g.bin * g.width AS bin_start, g.lo
 FROM g LEFT JOIN c USING (is_fraud, bin)
 """
 
+ZSCORE_HISTOGRAMS_SQL = "WITH z AS (" + feature_jobs.AMOUNT_ZSCORES_SQL + """),
+u AS (SELECT * FROM z UNPIVOT (x FOR feature IN (card_amount_zscore_30d, card_amount_zscore_365d,
+      user_amount_zscore_30d, user_amount_zscore_365d))),
+v AS (SELECT feature, is_fraud, greatest(-5, least(5, x)) AS v FROM u JOIN card_txns USING (transaction_id) WHERE x <> -1),
+r AS (SELECT feature, is_fraud, count(*) AS n,
+        CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+        CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM v GROUP BY ALL),
+c AS (SELECT feature, is_fraud, least(floor((v - lo) / ((hi - lo) / 50)), 49)::INT AS bin, count(*) AS count
+      FROM v JOIN r USING (feature, is_fraud) GROUP BY ALL),
+g AS (SELECT *, (hi - lo) / 50 AS width, unnest(range(50))::INT AS bin FROM r)
+SELECT feature, is_fraud, bin, lo + bin * width AS bin_start, lo + (bin + 1) * width AS bin_end,
+  coalesce(count, 0) AS count, coalesce(count, 0) / (n * width) AS density
+FROM g LEFT JOIN c USING (feature, is_fraud, bin)
+"""
+
 MCC_COVERAGE_SQL = """
 WITH tr AS (SELECT mcc, count(*) AS n FROM card_txns WHERE year("timestamp") BETWEEN 1991 AND 2010
             AND mcc IS NOT NULL GROUP BY mcc)

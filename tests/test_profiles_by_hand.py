@@ -33,3 +33,11 @@ def test_recent_alerts_do_not_shuffle_the_transactions(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_histograms_clip_and_leave_out_missing_values(spark):
+    rows = spark.createDataFrame([(True, -9.0, 2.0), (True, 0.0, None), (True, 9.0, -1.0), (False, -1.0, None)],
+                                 "is_fraud boolean, a double, b double")
+    found = {(r["feature"], r["bin"]): r for r in profiling.class_histograms(rows, ["a", "b"], bins=2, clip=5.0).collect()}
+    assert {k: (r["bin_start"], r["bin_end"], r["count"]) for k, r in found.items()} == {
+        ("a", 0): (-5.0, 0.0, 1), ("a", 1): (0.0, 5.0, 2), ("b", 0): (1.5, 2.0, 0), ("b", 1): (2.0, 2.5, 1)}
