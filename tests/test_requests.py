@@ -66,3 +66,17 @@ def test_insert_if_absent_is_idempotent(spark):
     expected = {("USER_1", 1.0), ("DEMO_2", 4.0)}
     assert {tuple(r) for r in once.collect()} == expected
     assert {tuple(r) for r in twice.collect()} == expected and twice.count() == 2
+
+
+def test_storing_a_batch_again_changes_nothing(spark, sf0001):
+    from ledgerlens.plans import requests as jobs
+    from ledgerlens.session import new_work_dir
+    from ledgerlens.sources.tables import read_table
+
+    base = read_table(spark, sf0001, "scored_inputs").select(*jobs.STORED_COLUMNS)
+    batch = jobs.stored_batch(req.validate_requests(read_table(spark, sf0001, "score_requests")))
+    added = f"{new_work_dir(spark, 'insert-test')}/added"
+    first = sorted(r[0] for r in jobs.insert_stored_batch(spark, base, batch, added, "requests").select("transaction_id").collect())
+    again = sorted(r[0] for r in jobs.insert_stored_batch(spark, base, batch, added, "requests").select("transaction_id").collect())
+    other = sorted(r[0] for r in jobs.insert_stored_batch(spark, base, batch, added, "later").select("transaction_id").collect())
+    assert first == again == other and len(first) == len(set(first)) > base.count()
