@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import exactdup, mixing, neardup, quality, tokens
 from ledgerlens.llm.staging import read_texts, small_batches, stored
 
+NEAR_COPY = 80
+"""Percent of shingles that near copies share."""
+
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 
@@ -34,7 +37,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of every group of near duplicates."""
     small_batches(spark)
-    dropped = neardup.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
+    dropped = neardup.near_duplicates(docs, similarity=NEAR_COPY).filter("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -76,7 +76,7 @@ def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicate texts that every document belongs to."""
-    return neardup.near_duplicates(read_texts(spark, folder, "documents"))
+    return neardup.near_duplicates(read_texts(spark, folder, "documents"), similarity=85)
 
 
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

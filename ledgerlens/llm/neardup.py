@@ -14,12 +14,14 @@ of similar documents costs a comparison for each document, not for each pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
@@ -28,10 +30,10 @@ from ledgerlens.llm.staging import stored
 
 SHINGLE = 5
 SIMILARITY = 85
-"""Percent of the union that two sets must share."""
+"""Percent of the union that two sets must share, unless a caller sets another limit."""
 
-TREES = 12
-"""Independent trees. A pair at the limit shares a node of one tree in 58 cases of 100, so 12 trees miss about one in 37,000."""
+MISSED = 1 / 37_000
+"""Share of the pairs at the limit that no tree may bring together."""
 
 START_LEVEL = 5
 """Levels that every tree branches at once, before nodes are measured."""
@@ -42,11 +44,9 @@ TOKENS = 512
 NODE_PAIRS = 20_000
 """Pairs up to which a node is compared exhaustively."""
 
-_SECOND = int((100 / SIMILARITY - 1) * 1000)  # of 1000 nodes, those that branch by a second token
 _RANDOM = np.random.default_rng(20240229)
 _LETTERS = _RANDOM.integers(0, 2**64, 256, np.uint64)
 _MASKS = _RANDOM.integers(0, 2**32, TOKENS, np.uint32)
-_ROOTS = _RANDOM.integers(0, 2**64, TREES, np.uint64)
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
 
 
@@ -56,12 +56,37 @@ def _mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
-def least_share() -> float:
+def least_share(similarity: int) -> float:
     """Share of equal tokens five standard deviations below the limit, which hardly a similar pair falls short of."""
-    limit = SIMILARITY / 100
+    limit = similarity / 100
     return limit - 5 * (limit * (1 - limit) / TOKENS) ** 0.5
 
 
+def second_share(similarity: int) -> int:
+    """Of 1000 nodes, those that branch by a second token, so that a pair at the limit keeps one common path on average."""
+    return int((100 / similarity - 1) * 1000)
+
+
+@lru_cache
+def trees_needed(similarity: int, level: int) -> int:
+    """Independent trees in which all but ``MISSED`` of the pairs at the limit share a node of this level.
+
+    The share of equal tokens varies from pair to pair, and with it the odds of staying together.
+    """
+    limit, second = similarity / 100, second_share(similarity) / 1000
+    equal = np.arange(TOKENS + 1)
+    ways = np.array([math.lgamma(TOKENS + 1) - math.lgamma(k + 1) - math.lgamma(TOKENS - k + 1) for k in equal.tolist()])
+    weight = np.exp(ways + equal * math.log(limit) + (TOKENS - equal) * math.log(1 - limit))
+    apart = np.zeros(TOKENS + 1)
+    for _ in range(level):
+        lost = 1 - equal / TOKENS * (1 - apart)
+        apart = lost * (1 - second + second * lost)
+    trees = 1
+    while weight @ apart**trees > MISSED:
+        trees += 1
+    return trees
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, as many as the longest text has needed."""
 
@@ -110,19 +135,21 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     return (best * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
 
 
-def descend(rows: np.ndarray, nodes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def descend(rows: np.ndarray, nodes: np.ndarray, tokens: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
     """The children that each (row, node) goes to: by the node's token position, and by a second one in some nodes."""
     pick = _mix(nodes)
-    second = (pick >> np.uint64(20)) % np.uint64(1000) < _SECOND
+    second = (pick >> np.uint64(20)) % np.uint64(1000) < second_share(similarity)
     rows, nodes = np.r_[rows, rows[second]], np.r_[nodes, ~nodes[second]]
     position = (_mix(nodes) >> np.uint64(40)) % np.uint64(TOKENS)
     return rows, _mix(nodes * np.uint64(3) + tokens[rows, position.astype(int)])
 
 
-def _start_nodes(tokens: np.ndarray) -> list[np.ndarray]:
-    rows, nodes = np.repeat(np.arange(len(tokens)), TREES), np.tile(_ROOTS, len(tokens))
+def _start_nodes(tokens: np.ndarray, similarity: int, trees: range) -> list[np.ndarray]:
+    """The nodes of ``START_LEVEL`` that each row reaches in the trees of these numbers."""
+    roots = _mix(np.arange(trees.start + 1, trees.stop + 1, dtype=np.uint64) * np.uint64(_BASE))
+    rows, nodes = np.repeat(np.arange(len(tokens)), len(roots)), np.tile(roots, len(tokens))
     for _ in range(START_LEVEL):
-        rows, nodes = descend(rows, nodes, tokens)
+        rows, nodes = descend(rows, nodes, tokens, similarity)
     order = np.argsort(rows, kind="stable")
     return np.split(nodes[order].astype(np.int64), np.flatnonzero(np.diff(rows[order])) + 1)
 
@@ -131,13 +158,16 @@ _FEATURES = (StructType().add("n_shingles", LongType()).add("set_digest", Binary
              .add("tokens", BinaryType()).add("nodes", ArrayType(LongType())))
 
 
-@F.pandas_udf(_FEATURES)
-def _features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    for texts in batches:
-        sets = [shingle_hashes(text) for text in texts]
-        tokens = np.stack([minwise_tokens(s) for s in sets])
-        yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "set_digest": [xxhash.xxh3_128_digest(s) for s in sets],
-                            "tokens": [t.tobytes() for t in tokens], "nodes": _start_nodes(tokens)})
+def _features(text: str, similarity: int, trees: range) -> Column:
+    @F.pandas_udf(_FEATURES)
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            sets = [shingle_hashes(text) for text in texts]
+            tokens = np.stack([minwise_tokens(s) for s in sets])
+            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "set_digest": [xxhash.xxh3_128_digest(s) for s in sets],
+                                "tokens": [t.tobytes() for t in tokens], "nodes": _start_nodes(tokens, similarity, trees)})
+
+    return features(text)
 
 
 @F.pandas_udf(BinaryType())
@@ -146,24 +176,28 @@ def _shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([shingle_hashes(text).tobytes() for text in texts], dtype=object)
 
 
-@F.pandas_udf(BooleanType())
-def _similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for left, right in batches:
-        found = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = np.concatenate([a, b])
-            both.sort()
-            shared = np.count_nonzero(both[1:] == both[:-1])
-            found.append(100 * shared >= SIMILARITY * (len(both) - shared))
-        yield pd.Series(found, dtype=bool)
+def _similar(left: str, right: str, similarity: int) -> Column:
+    @F.pandas_udf(BooleanType())
+    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for left, right in batches:
+            found = []
+            for a, b in zip(left, right):
+                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+                both = np.concatenate([a, b])
+                both.sort()
+                shared = np.count_nonzero(both[1:] == both[:-1])
+                found.append(100 * shared >= similarity * (len(both) - shared))
+            yield pd.Series(found, dtype=bool)
+
+    return similar(left, right)
 
 
-def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _likely_pairs(batches: Iterator[pd.DataFrame], similarity: int) -> Iterator[pd.DataFrame]:
     """Pairs of one node with different labels that share enough minwise tokens; rows arrive ordered by node.
 
     A pair that meets in several nodes is reported by the smallest of them.
     """
+    least = least_share(similarity)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         node, label, ids = (rows[c].to_numpy() for c in ("node", "label", "id"))
@@ -175,7 +209,7 @@ def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if not together.any():
                 break
             first = np.flatnonzero(together & (label[apart:] != label[:-apart]))
-            first = first[(tokens[first] == tokens[first + apart]).mean(axis=1) >= least_share()]
+            first = first[(tokens[first] == tokens[first + apart]).mean(axis=1) >= least]
             first = np.array([i for i in first.tolist() if min(meets[i] & meets[i + apart]) == node[i]], np.int64)
             found.append(np.stack([ids[first], ids[first + apart]], axis=1))
         pairs = np.sort(np.concatenate(found), axis=1)
@@ -192,22 +226,22 @@ def _likely_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield compare(waiting)
 
 
-def _branch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _branch(batches: Iterator[pd.DataFrame], similarity: int) -> Iterator[pd.DataFrame]:
     """The next level below nodes that are still too large."""
     for batch in batches:
         tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint8).reshape(-1, TOKENS)
-        rows, nodes = descend(np.arange(len(batch)), batch["node"].to_numpy().astype(np.uint64), tokens)
+        rows, nodes = descend(np.arange(len(batch)), batch["node"].to_numpy().astype(np.uint64), tokens, similarity)
         yield pd.DataFrame({"node": nodes.astype(np.int64), "id": batch["id"].to_numpy()[rows], "label": batch["label"].to_numpy()[rows]})
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs whose full sets are similar enough, as ``(high, low)`` links."""
     return stored(pairs.join(sets.select(F.col("id").alias("high"), F.col("shingles").alias("a")), "high")
                   .join(sets.select(F.col("id").alias("low"), F.col("shingles").alias("b")), "low")
-                  .filter(_similar("a", "b")).select("high", "low"), "links")
+                  .filter(_similar("a", "b", similarity)).select("high", "low"), "links")
 
 
-def _open_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _open_pairs(members: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
     """Likely pairs of one node with different labels; nodes with too many of them to compare branch on first."""
     found = None
     tokens = classes.select("id", "tokens")
@@ -217,24 +251,26 @@ def _open_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
         compared = F.collect_set(F.when(F.col("pairs") <= NODE_PAIRS, F.col("node"))).over(Window.partitionBy("id"))
         members = stored(members.join(kinds, "node").join(tokens, "id").select("node", "id", "label", "tokens", "pairs", compared.alias("compared")), "nodes")
         pairs = (members.filter(F.col("pairs") <= NODE_PAIRS).drop("pairs").repartition("node").sortWithinPartitions("node")
-                 .mapInPandas(_likely_pairs, "high long, low long"))
+                 .mapInPandas(partial(_likely_pairs, similarity=similarity), "high long, low long"))
         found = pairs if found is None else found.unionByName(pairs)
         large = members.filter(F.col("pairs") > NODE_PAIRS)
         if large.isEmpty():
             return found.distinct()
-        members = large.mapInPandas(_branch, "node long, id long, label long")
+        members = large.mapInPandas(partial(_branch, similarity=similarity), "node long, id long, label long")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """One row per document: ``id_col``, n_shingles, component_id and kept.
 
+    Two documents are linked when they share at least ``similarity`` percent of the union of their shingles.
     ``component_id`` is the smallest id that a chain of links reaches; the
     document with that id is kept. Null texts and texts without words have no
     shingles and stand alone, as do rows without an id. Rows that repeat an id
     and its text share one verdict.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    features = stored(rows.withColumn("f", _features("text")).select("id", "f.*"), "minwise")
+    trees = range(trees_needed(similarity, START_LEVEL))
+    features = stored(rows.withColumn("f", _features("text", similarity, trees)).select("id", "f.*"), "minwise")
     usable = features.filter("n_shingles > 0 and id is not null")
     classes = stored(usable.groupBy("set_digest").agg(F.min(F.struct("id", "tokens", "nodes")).alias("first")).select("set_digest", "first.*"), "classes")
 
@@ -242,11 +278,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     heads = paths.groupBy("node").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last").drop("last")
     members = stored(paths.join(heads, "node"), "nodes")
     sets = stored(rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]).select("id", _shingles("text").alias("shingles")), "shingles")
-    links = _confirmed(members.filter("id > head").select(F.col("id").alias("high"), F.col("head").alias("low")).distinct(), sets)
+    links = _confirmed(members.filter("id > head").select(F.col("id").alias("high"), F.col("head").alias("low")).distinct(), sets, similarity)
 
     components = connected_components(links)
     labelled = members.join(components, "id", "left").select("node", "id", F.coalesce("component", "id").alias("label"))
-    links = _confirmed(_open_pairs(labelled, classes), sets)
+    links = _confirmed(_open_pairs(labelled, classes, similarity), sets, similarity)
     if not links.isEmpty():
         components = connected_components(links.unionByName(components.toDF("high", "low")))
     found = (classes.select("set_digest", "id").join(components, "id", "left")

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.exactdup import exact_duplicates
 from ledgerlens.llm.neardup import near_duplicates, shingle_hashes
@@ -66,6 +67,21 @@ def test_near_copies_match_brute_force(spark):
     assert got[100]["n_shingles"] == 0 and got[104]["component_id"] == 102
 
 
+def test_near_copies_from_the_asked_similarity_on(spark):
+    words = [f"w{i}" for i in range(240)]
+    other = [f"x{i}" for i in range(20)]
+    # 216 of 256 shingles are shared: 84 percent.
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:220] + other))], "doc_id long, text string")
+    groups = {s: sorted(r["component_id"] for r in near_duplicates(docs, similarity=s).collect()) for s in (80, 85)}
+    assert groups == {80: [1, 1], 85: [1, 2]}
+
+
+def test_the_pipeline_drops_near_copies_from_80_percent_on(spark):
+    words = [f"w{i}" for i in range(240)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:220] + [f"x{i}" for i in range(20)]))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
