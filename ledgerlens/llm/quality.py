@@ -8,6 +8,7 @@ per second run first, and the first failure ends a document's evaluation.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
@@ -24,6 +25,11 @@ WINDOW = 5
 SAMPLE_ROWS = 500
 """Documents on which costs and rejection shares are measured; they only set the order."""
 
+UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u0f00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\ua9e0-\ua9ff\uaa60-\uaadf"  # Thai, Lao, Tibetan, Burmese, Khmer, Tai
+    "\u2e80-\u312f\u31a0-\u9fff\uf900-\ufaff\uff00-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff]")  # Chinese and Japanese with their punctuation
+"""Characters of scripts that put no spaces between words."""
+
 
 class TextStats:
     """Counts of one text, each computed when first asked for. A null text has no words.
@@ -46,6 +52,10 @@ class TextStats:
     def word_chars(self) -> int:
         return len(self.text) - sum(self.text.count(c) for c in " \t\n\x0b\x0c\r")
 
+    @cached_property
+    def n_unspaced(self) -> int:
+        return len(UNSPACED.findall(self.text))
+
     @cached_property
     def n_symbols(self) -> int:
         return sum(self.text.count(c) for c in "#*$%&|<>")
@@ -88,8 +98,16 @@ BASE_RULES = (
     Rule("repeated passages", lambda t: 100 * t.n_repeat_words > 20 * t.n_words),
 )
 
+
+def odd_word_length(stats: TextStats) -> bool:
+    """Fewer than 2 or more than 20 characters a word; where a script has no spaces, every character may be a word."""
+    if stats.word_chars <= 20 * stats.n_words:
+        return stats.word_chars < 2 * stats.n_words
+    return stats.word_chars > 20 * (stats.n_words + stats.n_unspaced)
+
+
 EXTRA_RULES = (
-    Rule("odd word length", lambda t: not 2 * t.n_words <= t.word_chars <= 20 * t.n_words),
+    Rule("odd word length", odd_word_length),
     Rule("symbols", lambda t: 10 * t.n_symbols > 3 * t.n_words),
     Rule("repeated lines", lambda t: 10 * t.n_dup_lines > 4 * t.n_lines),
 )
