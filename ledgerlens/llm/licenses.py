@@ -41,6 +41,37 @@ NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("cc-by", "licensed under a creative commons attribution"),
+    # source headers
+    ("gpl", "of the gnu general public license as published by"),
+    ("lgpl", "of the gnu lesser general public license as published by"),
+    ("lgpl", "of the gnu library general public license as published by"),
+    ("agpl", "of the gnu affero general public license as published by"),
+    ("agpl", "licensed under the gnu affero general public license version"),
+    ("epl", "of the eclipse public license"),
+    ("mit", "governed by an mit style license"),
+    ("bsd", "governed by a bsd style license"),
+    # titles and first sentences of the license texts
+    ("gpl", "gnu general public license version 3 29 june 2007"),
+    ("gpl", "gnu general public license version 2 june 1991"),
+    ("lgpl", "gnu lesser general public license version 3 29 june 2007"),
+    ("lgpl", "gnu lesser general public license version 2 1 february 1999"),
+    ("agpl", "gnu affero general public license version 3 19 november 2007"),
+    ("apache-2", "apache license version 2 0 january 2004"),
+    ("mpl-2", "mozilla public license version 2 0"),
+    ("epl", "eclipse public license v"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+            "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+             "the software is provided as is and the author disclaims all warranties"),
+    ("bsl-1", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
+              "and accompanying documentation covered by this license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    *((label, f"licensed under {article} creative commons attribution{terms}") for article in ("a", "the") for label, terms in (
+        ("cc-by", ""), ("cc-by-sa", " sharealike"), ("cc-by-sa", " share alike"), ("cc-by-nd", " noderivatives"), ("cc-by-nd", " noderivs"),
+        ("cc-by-nd", " no derivative"), ("cc-by-nc", " noncommercial"), ("cc-by-nc", " non commercial"),
+        ("cc-by-nc-sa", " noncommercial sharealike"), ("cc-by-nc-sa", " noncommercial share alike"), ("cc-by-nc-sa", " non commercial share alike"),
+        ("cc-by-nc-nd", " noncommercial noderivatives"), ("cc-by-nc-nd", " noncommercial noderivs"), ("cc-by-nc-nd", " noncommercial no derivative"))
+      if (article, terms) != ("a", "")),
 )
 """Notices that may be worded slightly differently."""
 
@@ -69,13 +100,27 @@ def _template_places(docs: DataFrame, phrases: Sequence[tuple[str, str]], notice
             .withColumn("gram", F.xxhash64("template_run")))
 
 
+def _best_of_overlapping(spans: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The spans that no better one of another label overlaps."""
+    notice = F.struct("voted", "share", "label", "exact", "first_word", "last_word")
+
+    def beaten(one: Column, other: Column) -> Column:
+        better = (other["voted"] > one["voted"]) | ((other["voted"] == one["voted"]) & (other["share"] > one["share"]))
+        return better & (other["label"] != one["label"]) & (other["first_word"] <= one["last_word"]) & (one["first_word"] <= other["last_word"])
+
+    found = spans.groupBy(*key).agg(F.collect_list(notice).alias("found"))
+    best = F.filter("found", lambda one: ~F.exists("found", lambda other: beaten(one, other)))
+    return found.select(*key, F.inline(best)).drop("voted")
+
+
 def license_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                   phrases: Sequence[tuple[str, str]] = PHRASES, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
     """One row per notice found: id, text_hash, label, exact, first_word, last_word, share.
 
     Words count from 0. ``exact`` marks phrases that match word for word, each
     place its own row. ``share`` is the part of the template's runs present in
-    the span. Null and empty texts have no spans; rows that repeat an id and its
+    the span. Where notices of different licenses overlap, the one with the most
+    runs stays, then the one with the largest share. Null and empty texts have no spans; rows that repeat an id and its
     text give their spans once.
     """
     key = [id_col, "text_hash"]
@@ -96,8 +141,8 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
              .groupBy(*key, "template", "label", "exact", "runs", "notice")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("voted"), F.min("first_at").alias("first_word"), F.max("last_at").alias("last_at"))
              .withColumn("share", F.col("voted") / F.col("runs")).filter(F.col("share") >= MIN_SHARE)
-             .select(*key, "label", "exact", "first_word", (F.col("last_at") + GRAM - 1).alias("last_word"), "share"))
-    return exact.unionByName(close)
+             .select(*key, "label", "exact", "first_word", (F.col("last_at") + GRAM - 1).alias("last_word"), "share", "voted"))
+    return exact.unionByName(_best_of_overlapping(close, key))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
