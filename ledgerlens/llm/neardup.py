@@ -4,7 +4,8 @@ A tree branches the documents by minwise tokens: every node picks the token
 position that its documents are split by, and sometimes a second one, so that a
 similar pair is expected to stay together along one path. Small nodes are
 compared exhaustively, large ones branch on, and independent trees repeat this
-until hardly a pair is missed. Every link is confirmed on the full shingle sets.
+until hardly a pair is missed. A similar pair is the likelier to part the deeper
+its nodes lie, so documents of nodes that branch on get more trees. Every link is confirmed on the full shingle sets.
 
 Documents with equal shingle sets are one class and enter the trees once. Within
 a node, all documents are compared with its smallest one first; after that only
@@ -234,6 +235,13 @@ def _branch(batches: Iterator[pd.DataFrame], similarity: int) -> Iterator[pd.Dat
         yield pd.DataFrame({"node": nodes.astype(np.int64), "id": batch["id"].to_numpy()[rows], "label": batch["label"].to_numpy()[rows]})
 
 
+def _plant(batches: Iterator[pd.DataFrame], similarity: int, trees: range) -> Iterator[pd.DataFrame]:
+    """The nodes that classes start from in further trees."""
+    for batch in batches:
+        nodes = _start_nodes(np.frombuffer(b"".join(batch["tokens"]), np.uint8).reshape(-1, TOKENS), similarity, trees) if len(batch) else []
+        yield pd.DataFrame({"node": nodes, "id": batch["id"]}).explode("node").dropna()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs whose full sets are similar enough, as ``(high, low)`` links."""
     return stored(pairs.join(sets.select(F.col("id").alias("high"), F.col("shingles").alias("a")), "high")
@@ -241,9 +249,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
                   .filter(_similar("a", "b", similarity)).select("high", "low"), "links")
 
 
-def _open_pairs(members: DataFrame, classes: DataFrame, similarity: int) -> DataFrame:
-    """Likely pairs of one node with different labels; nodes with too many of them to compare branch on first."""
-    found = None
+def _open_pairs(members: DataFrame, classes: DataFrame, similarity: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """Likely pairs of one node with different labels; nodes with too many of them to compare branch on first.
+
+    Also returns the ids in nodes that branched on, if any, and the deepest level reached.
+    """
+    found = deep = None
+    level = START_LEVEL
     tokens = classes.select("id", "tokens")
     while True:
         kinds = members.groupBy("node", "label").count().groupBy("node").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same"))
@@ -255,7 +267,9 @@ def _open_pairs(members: DataFrame, classes: DataFrame, similarity: int) -> Data
         found = pairs if found is None else found.unionByName(pairs)
         large = members.filter(F.col("pairs") > NODE_PAIRS)
         if large.isEmpty():
-            return found.distinct()
+            return found.distinct(), deep, level
+        deep = large.select("id").distinct() if deep is None else deep  # deeper nodes hold no others
+        level += 1
         members = large.mapInPandas(partial(_branch, similarity=similarity), "node long, id long, label long")
 
 
@@ -281,10 +295,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     links = _confirmed(members.filter("id > head").select(F.col("id").alias("high"), F.col("head").alias("low")).distinct(), sets, similarity)
 
     components = connected_components(links)
-    labelled = members.join(components, "id", "left").select("node", "id", F.coalesce("component", "id").alias("label"))
-    links = _confirmed(_open_pairs(labelled, classes, similarity), sets, similarity)
-    if not links.isEmpty():
-        components = connected_components(links.unionByName(components.toDF("high", "low")))
+    deep, deepest = None, START_LEVEL
+    while trees:
+        labelled = members.join(components, "id", "left").select("node", "id", F.coalesce("component", "id").alias("label"))
+        pairs, large, level = _open_pairs(labelled, classes, similarity)
+        links = _confirmed(pairs, sets, similarity)
+        if not links.isEmpty():
+            components = connected_components(links.unionByName(components.toDF("high", "low")))
+        deep, deepest = large if deep is None else deep, max(deepest, level)
+        trees = range(trees.stop, trees_needed(similarity, deepest))
+        if trees:
+            members = classes.select("id", "tokens").join(deep, "id").mapInPandas(partial(_plant, similarity=similarity, trees=trees), "node long, id long")
+            members = stored(members, "nodes")
     found = (classes.select("set_digest", "id").join(components, "id", "left")
              .select("set_digest", F.coalesce("component", "id").alias("component")))
     return (features.join(found, "set_digest", "left")

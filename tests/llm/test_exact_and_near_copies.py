@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerlens.llm import neardup
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.exactdup import exact_duplicates
 from ledgerlens.llm.neardup import near_duplicates, shingle_hashes
@@ -82,6 +83,22 @@ def test_the_pipeline_drops_near_copies_from_80_percent_on(spark):
     assert [r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()] == [1]
 
 
+def test_pairs_inside_a_large_family_get_more_trees(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "NODE_PAIRS", 10)
+    monkeypatch.setattr(neardup, "trees_needed", lambda similarity, level: 4 if level == neardup.START_LEVEL else 20)
+    family, texts = [f"f{i}" for i in range(354)], {}
+    for pair in range(50):  # 60 percent alike, the two of a pair 86 percent
+        own = [f"p{pair}x{i}" for i in range(117)]
+        for one in range(2):
+            texts[2 * pair + one] = " ".join(family + own[:83] + [f"{w}y{one}" for w in own[83:]])
+    sets = [set(shingle_hashes(t).tolist()) for t in texts.values()]
+    want = {(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert want == {(i, i + 1) for i in range(0, len(texts), 2)}
+    rows = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    found = {(r["component_id"], r["doc_id"]) for r in rows if not r["kept"]}
+    assert found <= want and len(found) >= 49
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
