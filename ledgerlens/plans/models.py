@@ -9,7 +9,9 @@ loads exactly what training saved.
 from __future__ import annotations
 
 import hashlib
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,7 +96,7 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("transaction_id", F.col("is_fraud").cast("int").alias("label"), "score")
 
 
-def retrain_early_stopping(spark: SparkSession, folder: str, cap: int = 60, patience: int = 50) -> DataFrame:
+def retrain_early_stopping(spark: SparkSession, folder: str, cap: int = 300, patience: int = 50) -> DataFrame:
     """Fit v2 on 1991-2017, keep the trees before validation (2018) stops improving, save it."""
     root = model_root(spark, folder)
     rows = feature_rows(spark, folder, "v2")
@@ -209,42 +211,35 @@ def global_attribution(spark: SparkSession, folder: str, n: int = 5000, top: int
     return explain.mean_abs_attribution(explained, FEATURE_COLUMNS, top)
 
 
-def tune_classifier(spark: SparkSession, folder: str, trials: int = 8, sample_rows: int = 1_000_000,
-                    seed: int = 42) -> DataFrame:
+def tune_classifier(spark: SparkSession, folder: str, trials: int = 50, sample_rows: int = 1_000_000,
+                    seed: int = 42, at_once: int = 4) -> DataFrame:
     """Seeded parameter search: each trial fits on a stratified training sample, ranked by validation AP.
 
     Training rows are years 1991-2010 (a stratified sample of ``sample_rows``),
     validation rows 2011-2012; the time split is fixed, never shuffled folds.
+    ``at_once`` trials run side by side, as one fit leaves most of a cluster idle.
     """
     rows = feature_rows(spark, folder)
     train = rows.where(in_years("timestamp", V1.train)).withColumn("is_fraud", F.col("is_fraud").cast("boolean"))
     sample_ids = sampling.stratified_sample(train, sample_rows, seed).select("transaction_id")
     sample = materialize(spark, rows.join(sample_ids, "transaction_id", "left_semi"), "tuning_sample")
     val = rows.where(in_years("timestamp", V1.val))
-    results = []
-    for trial, params in enumerate(models.trial_params(trials, seed)):
-        model = models.fit_classifier(sample, params)
-        scored = models.fraud_scores(model, val, ["is_fraud"]).withColumnRenamed("is_fraud", "label")
-        ap = evaluation.curve_summary(scored).select(F.col("pr_auc").alias("val_average_precision"))
-        results.append(ap.select(
-            F.lit(trial).alias("trial"), F.lit(params.max_depth).alias("max_depth"),
-            F.lit(params.step_size).alias("step_size"), F.lit(params.max_iter).alias("max_iter"),
-            F.lit(params.min_instances_per_node).alias("min_instances_per_node"),
-            F.lit(params.feature_subset).alias("feature_subset"), "val_average_precision",
-        ))
-    table = materialize(spark, _union_all(results), "tuning_trials")
+
+    def run(numbered: tuple[int, models.TreeParams]) -> tuple:
+        trial, params = numbered
+        scored = models.fraud_scores(models.fit_classifier(sample, params), val, ["is_fraud"]).withColumnRenamed("is_fraud", "label")
+        return (trial, params.max_depth, params.step_size, params.max_iter, params.min_instances_per_node, params.feature_subset,
+                evaluation.curve_summary(scored).first()["pr_auc"])
+
+    with ThreadPool(at_once) as pool:
+        results = pool.map(inheritable_thread_target(spark)(run), enumerate(models.trial_params(trials, seed)), chunksize=1)
+    table = spark.createDataFrame(results, "trial int, max_depth int, step_size double, max_iter int, min_instances_per_node int, "
+                                           "feature_subset string, val_average_precision double")
     # One row per trial: a bounded window.
     return table.select("*", F.row_number().over(
         Window.orderBy(F.desc("val_average_precision"), F.asc("trial"))).cast("int").alias("rank"))
 
 
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 BLEND_WEIGHTS = [0.5, 0.6, 0.7, 0.8, 0.9, 1.0]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -96,3 +98,18 @@ def test_batch_score_laws(spark, sf0001):
         assert r.risk_tier == tier and r.is_alert == (p >= 0.6)
         assert abs(r.expected_exposure - p * amounts[r.transaction_id] * weight) <= 0.01 + abs(amounts[r.transaction_id]) * 1e-6
         assert r.model_version == "v1" and r.inference_latency == 0.0
+
+
+def test_search_ranks_fifty_trials(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs.models, "fit_classifier", lambda rows, params: params)
+    monkeypatch.setattr(jobs.models, "fraud_scores", lambda params, rows, keep: rows.select(*keep))
+    monkeypatch.setattr(jobs.evaluation, "curve_summary", lambda scored: spark.range(1).select(F.lit(0.5).alias("pr_auc")))
+    rows = jobs.tune_classifier(spark, sf0001).collect()
+    assert sorted(r["rank"] for r in rows) == sorted(r["trial"] + 1 for r in rows) == list(range(1, 51))
+
+
+def test_boosting_may_stop_early_after_a_late_best_round():
+    defaults = inspect.signature(jobs.retrain_early_stopping).parameters
+    cap, patience = defaults["cap"].default, defaults["patience"].default
+    losses = [1 / k if k <= 3 * patience else 1.0 for k in range(1, cap + 1)]
+    assert models.early_stopping_rounds(losses, patience) == 3 * patience and cap > 4 * patience
