@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exactdup, langid, licenses, mixing, neardup, passages, quality, tokens, urlfilter, warc
+from ledgerlens.llm import exactdup, langid, licenses, mixing, neardup, passages, quality, ranking, tokens, toxicity, urlfilter, warc
 from ledgerlens.llm.staging import read_texts
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -14,6 +14,9 @@ MIX_SHARE = 1.5
 HELD_OUT_FOLD = 2
 """Of four folds by the id's checksum, the one that no language model sees."""
 
+TOXICITY_FOLDS = 5
+"""The first of these folds by the id's checksum is not used to learn toxicity."""
+
 
 def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled documents of the other folds."""
@@ -83,3 +86,19 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without the passages that occur more than once."""
     cut = passages.remove_repeats(read_texts(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match every benchmark item best."""
+    queries = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return ranking.rank_documents(read_texts(spark, folder, "documents"), queries)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled documents of four folds in five."""
+    docs = read_texts(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % TOXICITY_FOLDS == 0, F.lit(False))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    weights = toxicity.train_toxicity(docs.filter(~held_out).join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
