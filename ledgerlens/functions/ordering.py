@@ -130,3 +130,24 @@ def global_row_number(df: DataFrame, key: Column, order: list[Column], name: str
                       n_buckets: int | None = DEFAULT_BUCKETS) -> DataFrame:
     """1-based position of each row in ``order`` over the whole table."""
     return global_running_sums(df, key, order, {name: F.lit(1).cast("long")}, n_buckets)
+
+
+PLACE_BITS = 33
+"""``monotonically_increasing_id`` holds the partition above and the place in it below these bits."""
+
+
+def write_numbered(df: DataFrame, order: list[str], path: str, name: str, after: int = 0) -> DataFrame:
+    """``df`` with its 1-based position in ``order``, counted on from ``after``; the rows are written to ``path``.
+
+    Rows are cut into ranges over all columns of ``order``, so rows that share the
+    leading value are spread over several tasks too. Each range is written
+    with the place of every row in it, and the sizes of the ranges before it, one row a range, are added.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged.withColumn("_place", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_place", PLACE_BITS))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return rows.join(F.broadcast(before), "_range").select(*df.columns, (F.col("_before") + place + F.lit(after + 1)).alias(name))

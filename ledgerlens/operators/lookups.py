@@ -57,6 +57,18 @@ def with_details(alerts: DataFrame, txns: DataFrame, columns: list[str]) -> Data
     return alerts.join(details, "transaction_id", "left")
 
 
+def with_alert_details(alerts: DataFrame, txns: DataFrame, stored_inputs: DataFrame, columns: list[str]) -> DataFrame:
+    """``alerts`` with ``columns`` of their transactions; user and demo ids take those of their stored inputs, if any.
+
+    Alerts grow with the prediction log, so all three tables are joined by id.
+    """
+    found = alerts.join(txns.select("transaction_id", *columns), "transaction_id", "left")
+    inputs = stored_inputs.where(stored_source(F.col("transaction_id")).isNotNull()).select(
+        "transaction_id", F.struct(*columns).alias("_stored"))
+    return found.join(inputs, "transaction_id", "left").select(
+        *alerts.columns, *[F.when(F.col("_stored").isNotNull(), F.col(f"_stored.{c}")).otherwise(F.col(c)).alias(c) for c in columns])
+
+
 def recent_alerts(predictions: DataFrame, txns: DataFrame, stored_inputs: DataFrame,
                   n: int = 50) -> DataFrame:
     """The ``n`` latest alerts with transaction details; user/demo ids use stored inputs."""

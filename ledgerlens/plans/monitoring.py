@@ -7,12 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, drift, evaluation, lookups, scoring
+from ledgerlens.operators import cleaning, drift, evaluation, investigation, lookups, scoring
 from ledgerlens.operators import features as feat
-from ledgerlens.operators.audit import append_events, events_from
+from ledgerlens.operators.audit import append_events, events_from, read_events
 from ledgerlens.plans.features import AMOUNT_ZSCORES_SQL, CARD_VELOCITY_SQL
 from ledgerlens.params import FEATURES
-from ledgerlens.session import checkpoint_root, new_work_dir
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import read_table
 
 
@@ -34,12 +34,12 @@ def alerts_over_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def performance_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per version and month; each summary row is also appended as an audit event."""
-    summary = scoring.performance_summary(_t(spark, folder, "predictions"))
-    work = new_work_dir(spark, "audit")
+    checkpoint_root(spark)
+    summary = scoring.performance_summary(_t(spark, folder, "predictions")).checkpoint()
     events = events_from(summary, "performance_summary",
                          ["model_version", F.col("period").cast("string").alias("period"), "predictions",
                           "alerts", "alert_rate", "avg_latency_ms"])
-    append_events(events, f"{work}/audit_logs")
+    append_events(events)
     return summary
 
 
@@ -57,6 +57,16 @@ def recent_alerts(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
                                  _t(spark, folder, "scored_inputs"), n)
 
 
+def alert_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's alerts grouped into cases that lie more than a day apart, with their total exposure."""
+    return investigation.alert_cases(_t(spark, folder, "predictions"), _t(spark, folder, "card_txns"), _t(spark, folder, "scored_inputs"))
+
+
+def compromise_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants by how many of the cards used there saw fraud within the next 30 days."""
+    return investigation.compromise_points(_t(spark, folder, "card_txns"))
+
+
 def lookup_transactions(spark: SparkSession, folder: str) -> DataFrame:
     ids = lookups.alert_ids(_t(spark, folder, "predictions"))
     rows = lookups.lookup_transactions(ids, _t(spark, folder, "card_txns"))
@@ -101,9 +111,9 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def drift_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset drift verdict; the report and any detected drift are appended as audit events."""
-    summary = drift.drift_summary(feature_drift(spark, folder))
-    work = new_work_dir(spark, "audit")
-    append_events(drift_events(summary), f"{work}/audit_logs")
+    checkpoint_root(spark)
+    summary = drift.drift_summary(feature_drift(spark, folder)).checkpoint()
+    append_events(drift_events(summary))
     return summary
 
 
@@ -115,14 +125,13 @@ def drift_events(summary: DataFrame) -> DataFrame:
 
 
 def audit_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit rows of a data load and a drift check, appended to a fresh audit table and read back."""
+    """The audit rows that a data load and a drift check append to the audit table, read back from it."""
     clean = cleaning.clean_transactions(read_table(spark, folder, "card_txn_raw"))
-    loaded = cleaning.serving_rows(clean).agg(F.count(F.lit(1)).alias("rows_loaded"))
-    work = new_work_dir(spark, "audit")
-    path = f"{work}/audit_logs"
-    append_events(events_from(loaded, "data_load", ["rows_loaded"]), path)
-    append_events(drift_events(drift.drift_summary(feature_drift(spark, folder))), path)
-    return spark.read.parquet(path).select("event_type", "transaction_id", "details")
+    loaded = events_from(clean.agg(F.count(F.lit(1)).alias("rows_loaded")), "data_load", ["rows_loaded"])
+    checkpoint_root(spark)
+    summary = drift.drift_summary(feature_drift(spark, folder)).checkpoint()
+    run_id = append_events(loaded.unionByName(drift_events(summary)))
+    return read_events(spark, run_id).select("event_type", "transaction_id", "details")
 
 
 # Equivalent SQL (DuckDB) over views named after the tables.
@@ -202,6 +211,35 @@ FROM top LEFT JOIN card_txns t USING (transaction_id) LEFT JOIN scored_inputs s
 WHERE top.rank <= 50
 """
 
+ALERT_CASES_SQL = """
+WITH a AS (
+  SELECT transaction_id, coalesce(max(expected_exposure), 0) AS exposure FROM predictions WHERE is_alert GROUP BY transaction_id
+), d AS (
+  SELECT a.exposure, CASE WHEN s.transaction_id IS NULL THEN t.user_id ELSE s.user_id END AS user_id,
+    CASE WHEN s.transaction_id IS NULL THEN t.card ELSE s.card END AS card,
+    coalesce(CASE WHEN s.transaction_id IS NULL THEN t.amount ELSE s.amount END, 0) AS amount,
+    CASE WHEN s.transaction_id IS NULL THEN t."timestamp" ELSE s."timestamp" END AS ts
+  FROM a LEFT JOIN card_txns t USING (transaction_id)
+  LEFT JOIN scored_inputs s ON s.transaction_id = a.transaction_id AND regexp_matches(a.transaction_id, '^(USER|DEMO)_')
+), g AS (
+  SELECT *, coalesce(ts - lag(ts) OVER w > INTERVAL 1440 MINUTE, true)::INT AS starts FROM d
+  WHERE user_id IS NOT NULL AND card IS NOT NULL AND ts IS NOT NULL WINDOW w AS (PARTITION BY user_id, card ORDER BY ts)
+), c AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id, card ORDER BY ts ROWS UNBOUNDED PRECEDING) AS place FROM g
+)
+SELECT user_id, card, min(ts) AS first_txn, max(ts) AS last_txn, count(*) AS alerts,
+  round(sum(amount), 2) AS total_amount, round(sum(exposure), 2) AS total_exposure
+FROM c GROUP BY user_id, card, place
+"""
+
+COMPROMISE_POINTS_SQL = """
+WITH p AS (SELECT DISTINCT merchant_name, user_id, card, "timestamp" AS t FROM card_txns WHERE NOT is_fraud AND NOT is_refund),
+f AS (SELECT DISTINCT user_id, card, "timestamp" AS t FROM card_txns WHERE is_fraud),
+h AS (SELECT merchant_name, p.user_id, p.card, bool_or(coalesce(f.t <= p.t + INTERVAL 30 DAY, false)) AS hit
+  FROM p ASOF LEFT JOIN f ON p.user_id = f.user_id AND p.card = f.card AND p.t < f.t GROUP BY ALL)
+SELECT merchant_name, count(*) AS cards, count_if(hit) AS hit_cards, count_if(hit) / count(*) AS hit_share FROM h GROUP BY merchant_name
+"""
+
 LOOKUP_TRANSACTIONS_SQL = """
 SELECT transaction_id, user_id, card, "timestamp", amount, merchant_name, merchant_city, merchant_state, mcc,
   use_chip, errors, is_fraud

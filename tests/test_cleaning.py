@@ -92,3 +92,46 @@ def test_write_clean_table(spark, sf0001, tmp_path):
     written = spark.read.parquet(out)
     assert written.count() == report.first()["rows"]
     assert "year" in written.columns
+
+
+def test_rows_of_one_time_are_numbered_in_several_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.functions.ordering import write_numbered
+
+    same_time = spark.range(20_000).select(F.lit(7).alias("t"), F.xxhash64("id").alias("x"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # or so few rows would share a task
+    try:
+        numbered = write_numbered(same_time, ["t", "x"], str(tmp_path / "rows"), "n", after=5)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    rows = numbered.orderBy("x").collect()
+    assert [r["n"] for r in rows] == list(range(6, 20_006))
+    ranges = spark.read.parquet(str(tmp_path / "rows")).select(F.shiftright("_place", 33).alias("r")).groupBy("r").count().collect()
+    assert max(r["count"] for r in ranges) < 10_000
+    assert write_numbered(same_time.limit(0), ["t", "x"], str(tmp_path / "none"), "n").count() == 0
+
+
+def test_merging_an_export_twice_adds_nothing(spark, tmp_path):
+    from ledgerlens.operators.audit import read_events
+    from ledgerlens.plans.cleaning import merge_into_serving
+
+    clean = cleaning.clean_transactions(spark.createDataFrame(RAW, RAW_SCHEMA))
+    stored = cleaning.serving_rows(clean.where("amount = 400"), after=41)
+    table = str(tmp_path / "serving")
+    stored.write.parquet(table)
+    events = read_events(spark).count() if _written(spark) else 0
+    assert merge_into_serving(spark, clean, table) == 3
+    rows = spark.read.parquet(table).orderBy("transaction_id").collect()
+    assert [r["transaction_id"] for r in rows] == [f"TXN_{i:012d}" for i in range(42, 46)]
+    assert rows[0]["amount"] == 400 and [r["timestamp"] for r in rows[1:]] == sorted(r["timestamp"] for r in rows[1:])
+    assert merge_into_serving(spark, clean.repartition(5), table) == 0
+    assert spark.read.parquet(table).count() == 4
+    assert read_events(spark).count() == events + 2
+
+
+def _written(spark) -> bool:
+    from ledgerlens.operators.audit import audit_path
+    from ledgerlens.sources.artifacts import read_if_written
+
+    return read_if_written(spark, audit_path(spark)) is not None
