@@ -53,26 +53,28 @@ def time_slice(t_us: Column, slice_us: int) -> Column:
 def _with_prefix(df: DataFrame, keys: list[str], vnames: list[str], slice_us: int) -> DataFrame:
     """Rows with exclusive prefix sums ``_G_<v>`` and previous time ``_prev_t``.
 
-    Input columns: keys, ``_t`` (micros), ``_o`` (tie-break), ``_rid``, ``_v_<v>``.
+    Input columns: keys, ``_t`` (micros), ``_o`` (tie-break), ``_rid``, ``_v_<v>``. A row without a
+    tie-break only looks back: it comes before the rows of its time and is no row's previous one.
     """
     base = df.withColumn("_s", time_slice(F.col("_t"), slice_us))
     in_slice = Window.partitionBy(*keys, "_s").orderBy("_t", "_o")
+    counted_t = F.when(F.col("_o").isNotNull(), F.col("_t"))
     local = base.select(
         "*",
         *[F.coalesce(F.sum(f"_v_{v}").over(in_slice.rowsBetween(UNBOUNDED, -1)), F.lit(0))
           .alias(f"_L_{v}") for v in vnames],
-        F.lag("_t").over(in_slice).alias("_lag_t"),
+        F.last(counted_t, ignorenulls=True).over(in_slice.rowsBetween(UNBOUNDED, -1)).alias("_lag_t"),
     )
     per_slice = base.groupBy(*keys, "_s").agg(
         *[F.sum(f"_v_{v}").alias(f"_T_{v}") for v in vnames],
-        F.max("_t").alias("_last_t"),
+        F.max(counted_t).alias("_last_t"),
     )
     by_slice = Window.partitionBy(*keys).orderBy("_s")
     offsets = per_slice.select(
         *keys, "_s",
         *[F.coalesce(F.sum(f"_T_{v}").over(by_slice.rowsBetween(UNBOUNDED, -1)), F.lit(0))
           .alias(f"_O_{v}") for v in vnames],
-        F.lag("_last_t").over(by_slice).alias("_prev_slice_t"),
+        F.last("_last_t", ignorenulls=True).over(by_slice.rowsBetween(UNBOUNDED, -1)).alias("_prev_slice_t"),
     )
     rows = local.join(offsets, [*keys, "_s"])
     return rows.select(
@@ -92,9 +94,13 @@ def lagged_frame_sums(
     values: dict[str, Column],
     windows: dict[str, int],
     slice_us: int | None = None,
+    at: DataFrame | None = None,
 ) -> DataFrame:
     """Per input row: ``<value>_<window>`` lagged-frame sums and ``prev_ts_us``.
 
+    With ``at``, rows that are not part of ``df``, the sums are those that each of them would get as the
+    only row added to ``df``, ahead of the rows of its time. It needs the keys, ``ts`` and ``row_id``.
+
     ``row_id`` must be unique. ``slice_us`` must divide every window length; by
     default it is the longest such slice up to a day. ``prev_ts_us`` is the time of the entity's previous row (null for
     the first). Output: ``row_id`` plus those columns.
@@ -112,10 +118,16 @@ def lagged_frame_sums(
         F.col(row_id).alias("_rid"),
         *[values[v].alias(f"_v_{v}") for v in vnames],
     )
+    if at is not None:
+        src = src.unionByName(at.select(
+            *keys, micros(ts).alias("_t"), F.lit(None).cast(src.schema["_o"].dataType).alias("_o"), F.col(row_id).alias("_rid"),
+            *[F.lit(0).cast(src.schema[f"_v_{v}"].dataType).alias(f"_v_{v}") for v in vnames]))
     # The prefix table feeds the pushes, the per-slice fallback and the rows
     # themselves: computed once and written to the checkpoint folder (lineage cut).
     checkpoint_root(df.sparkSession)
     rows = _with_prefix(src, keys, vnames, slice_us).checkpoint(eager=True)
+    asking = rows if at is None else rows.where(F.col("_o").isNull())
+    rows = rows if at is None else rows.where(F.col("_o").isNotNull())
     g = F.struct(*[F.col(f"_G_{v}").alias(f"g{i}") for i, v in enumerate(vnames)])
 
     # Each row k pushes G(k) to time t_k + W. Row i then takes the last push at
@@ -134,7 +146,7 @@ def lagged_frame_sums(
         *[F.lit(None).cast(rows.schema[f"_G_{v}"].dataType).alias(f"_Gi_{v}") for v in vnames],
     )
     g_type = pushes.schema["_g"].dataType
-    data = rows.select(
+    data = asking.select(
         *keys, "_s", "_t", F.lit(1).alias("_kind"), "_o", F.lit(None).cast("int").alias("_w"),
         F.lit(None).cast(g_type).alias("_g"), "_rid", "_prev_t",
         *[F.col(f"_G_{v}").alias(f"_Gi_{v}") for v in vnames],
@@ -148,7 +160,8 @@ def lagged_frame_sums(
     # No push inside the row's slice: the last row j with t_j + W before the slice
     # start, i.e. the last row of the latest non-empty slice <= s - W / slice - 1.
     slice_last = rows.groupBy(*keys, "_s").agg(F.max_by(g, F.struct("_t", "_o")).alias("_g_last"))
-    targets = slice_last.select(
+    homes = slice_last if at is None else asking.select(*keys, "_s").distinct()
+    targets = homes.select(
         *keys, F.col("_s").alias("_home"),
         F.explode(F.array(*[
             F.struct(F.lit(i).alias("w"), (F.col("_s") - F.lit(w // slice_us + 1)).alias("q"))

@@ -59,6 +59,7 @@ def history_frames(
     level: str,
     params: FeatureParams = FEATURES,
     slice_us: int | None = None,
+    at: DataFrame | None = None,
 ) -> DataFrame:
     """Velocity counts, spend mean and deviation and the previous time per row.
 
@@ -66,6 +67,7 @@ def history_frames(
     velocity windows, ``{level}_spend_{mean,std}_{W}`` for the spend windows
     (null below ``min_spend_values`` values) and ``prev_ts_us``. Only the
     windows of ``params`` are computed, and spend sums only for spend windows.
+    With ``at``, the rows are those of ``at``, each seen as one more transaction after all earlier ones.
     """
     keys = LEVEL_KEYS[level]
     windows = dict(params.velocity_windows)
@@ -73,7 +75,7 @@ def history_frames(
     values = _frame_values(F.col("amount"))
     if not params.spend_windows:
         values = {"n": values["n"]}
-    framed = lagged_frame_sums(txns, keys, "timestamp", ID, ID, values, windows, slice_us)
+    framed = lagged_frame_sums(txns, keys, "timestamp", ID, ID, values, windows, slice_us, at)
     cols = [F.col(ID)]
     for name in params.velocity_windows:
         cols.append(F.col(f"n_{name}").cast("int").alias(f"{level}_txn_count_{name}"))
@@ -141,14 +143,8 @@ NOVELTY = [
 ]
 
 
-def novelty_flags(txns: DataFrame) -> DataFrame:
-    """1 on an entity's first row with a merchant / state / city, else 0.
-
-    One aggregation over all six (entity, value) kinds finds the first row
-    of each pair (the min of ``(timestamp, transaction_id)``); partial
-    aggregation absorbs hot entities. The first-row ids are then joined back
-    on the unique transaction id. Null values and the ONLINE sentinel give 0.
-    """
+def _places_used(txns: DataFrame) -> DataFrame:
+    """One row per transaction and kind of place that can be new: ``_k`` tells kind, entity and place."""
     kinds = []
     for idx, (_, keys, value, sentinel) in enumerate(NOVELTY):
         ok = F.col(value).isNotNull()
@@ -162,11 +158,11 @@ def novelty_flags(txns: DataFrame) -> DataFrame:
             (F.lit(None).cast("bigint") if is_text else F.col(value).cast("bigint")).alias("merchant"),
             (F.col(value).cast("string") if is_text else F.lit(None).cast("string")).alias("text"),
         )))
-    exploded = txns.select(
-        "timestamp", ID, F.explode(F.array(*kinds)).alias("_k")
-    ).where(F.col("_k").isNotNull())
-    firsts = exploded.groupBy("_k").agg(F.min(F.struct("timestamp", ID)).alias("_first"))
-    marks = firsts.select(F.col("_first").getField(ID).alias(ID), F.col("_k.kind").alias("kind"))
+    return txns.select("timestamp", ID, F.explode(F.array(*kinds)).alias("_k")).where(F.col("_k").isNotNull())
+
+
+def _mark_kinds(txns: DataFrame, marks: DataFrame) -> DataFrame:
+    """The six flags of every transaction; ``marks`` lists the (id, kind) pairs that are set."""
     per_row = marks.groupBy(ID).agg(F.collect_set("kind").alias("_kinds"))
     joined = txns.select(ID).join(per_row, ID, "left")
     return joined.select(
@@ -176,6 +172,26 @@ def novelty_flags(txns: DataFrame) -> DataFrame:
     )
 
 
+def novelty_flags(txns: DataFrame) -> DataFrame:
+    """1 on an entity's first row with a merchant / state / city, else 0.
+
+    One aggregation over all six (entity, value) kinds finds the first row
+    of each pair (the min of ``(timestamp, transaction_id)``); partial
+    aggregation absorbs hot entities. The first-row ids are then joined back
+    on the unique transaction id. Null values and the ONLINE sentinel give 0.
+    """
+    firsts = _places_used(txns).groupBy("_k").agg(F.min(F.struct("timestamp", ID)).alias("_first"))
+    return _mark_kinds(txns, firsts.select(F.col("_first").getField(ID).alias(ID), F.col("_k.kind").alias("kind")))
+
+
+def novelty_flags_at(requests: DataFrame, txns: DataFrame) -> DataFrame:
+    """The same flags for rows outside the table: 1 when no earlier transaction had the place."""
+    asked = _places_used(requests).withColumnRenamed("timestamp", "_at")
+    firsts = _places_used(txns).groupBy("_k").agg(F.min("timestamp").alias("_first"))
+    new = asked.join(firsts, "_k", "left").where(F.col("_first").isNull() | (F.col("_first") >= F.col("_at")))
+    return _mark_kinds(requests, new.select(ID, F.col("_k.kind").alias("kind")))
+
+
 # --- cross-card count -------------------------------------------------------------
 
 def distinct_cards_used(txns: DataFrame, window_us: int = FEATURES.cross_card_window_us) -> DataFrame:

@@ -106,7 +106,7 @@ def top_exposure_alerts(spark: SparkSession, folder: str, top: int = 20) -> Data
 
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return drift.transaction_drift(_t(spark, folder, "card_txns"))
+    return drift.transaction_drift(_t(spark, folder, "card_txns")).drop("period")
 
 
 def drift_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +117,17 @@ def drift_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary
 
 
+def drift_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The drift verdict of every year since training; each run adds its verdicts to the audit table."""
+    checkpoint_root(spark)
+    history = drift.drift_history(_t(spark, folder, "card_txns")).checkpoint()
+    append_events(drift_events(history))
+    return history
+
+
 def drift_events(summary: DataFrame) -> DataFrame:
-    details = ["n_features", "n_drifted", "share", "drifted_features"]
+    """An event for every verdict, and another for every one with drift."""
+    details = [c for c in ("year", "n_features", "n_drifted", "share", "drifted_features") if c in summary.columns]
     report = events_from(summary, "drift_report_generated", details)
     detected = events_from(summary.where(F.col("drift_detected")), "drift_detected", details)
     return report.unionByName(detected)
@@ -302,6 +311,17 @@ SELECT count(*) AS n_features, count_if(drifted) AS n_drifted,
 FROM f
 """
 
+_BY_YEAR = (FEATURE_DRIFT_SQL.replace("= 2015 THEN 'current'", "= {year} THEN 'current'"))
+
+DRIFT_HISTORY_SQL = "WITH d AS (" + " UNION ALL ".join(
+    f"SELECT {year} AS year, * FROM (" + _BY_YEAR.replace("{year}", str(year)) + ")" for year in range(2011, 2021)) + """)
+SELECT year, (SELECT count(*) FROM card_txns WHERE year("timestamp") = d.year) AS n_rows, count(*) AS n_features,
+  count_if(drifted) AS n_drifted, count_if(drifted) / count(*) AS share,
+  coalesce(list(feature ORDER BY feature) FILTER (WHERE drifted), []) AS drifted_features,
+  count_if(drifted) / count(*) >= 0.2 AS dataset_drift, count_if(drifted) >= 1 AS drift_detected
+FROM d WHERE year <= (SELECT max(year("timestamp")) FROM card_txns) GROUP BY year
+"""
+
 TOP_EXPOSURE_ALERTS_SQL = f"""
 WITH latest AS (
   SELECT transaction_id,
