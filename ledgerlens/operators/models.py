@@ -12,8 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,9 +45,9 @@ def class_weight_value(train: DataFrame) -> DataFrame:
     return agg.select(round_half_up(F.col("_n") / F.greatest(F.col("_f"), F.lit(1)), 4).alias("_class_weight"))
 
 
-def with_weights(train: DataFrame) -> DataFrame:
-    """Add ``label`` (0/1) and ``weight`` (the class weight for frauds, 1 otherwise)."""
-    cw = class_weight_value(train)
+def with_weights(train: DataFrame, class_weight: DataFrame | None = None) -> DataFrame:
+    """Add ``label`` (0/1) and ``weight`` (the class weight for frauds, by default that of the rows; 1 otherwise)."""
+    cw = class_weight_value(train) if class_weight is None else class_weight
     return train.crossJoin(F.broadcast(cw)).select(
         "*",
         F.col("is_fraud").cast("double").alias("label"),
@@ -72,8 +73,12 @@ def classifier(params: TreeParams = DEFAULT_TREES, max_iter: int | None = None,
 
 
 def fit_classifier(train: DataFrame, params: TreeParams = DEFAULT_TREES, max_iter: int | None = None) -> PipelineModel:
-    """Fit assembler + boosted trees on labelled rows with class weights."""
-    rows = with_weights(train.where(F.col("is_fraud").isNotNull()))
+    """Fit assembler + boosted trees on labelled rows with class weights.
+
+    Rows are dealt by ``transaction_id`` and sorted, so two fits on equal rows see them in the same order.
+    """
+    dealt = train.where(F.col("is_fraud").isNotNull()).repartition("transaction_id").sortWithinPartitions("transaction_id")
+    rows = with_weights(dealt)
     return Pipeline(stages=[assembler(), classifier(params, max_iter)]).fit(rows)
 
 
@@ -110,12 +115,22 @@ def early_stopping_rounds(losses: list[float], patience: int = 50) -> int:
     return best_k
 
 
-def validation_losses(model: PipelineModel, rows: DataFrame) -> list[float]:
-    """Validation log-loss after each boosting round (one small list per model)."""
-    gbt = model.stages[-1]
-    data = with_weights(rows)
-    data = model.stages[0].transform(data)
-    return list(gbt.evaluateEachIteration(data))
+def validation_losses(model: PipelineModel, rows: DataFrame, class_weight: DataFrame) -> list[float]:
+    """Validation log-loss after each boosting round (one small list per model), under the ``class_weight`` of the training rows."""
+    data = model.stages[0].transform(with_weights(rows, class_weight))
+    return list(model.stages[-1].evaluateEachIteration(data))
+
+
+def first_trees(model: PipelineModel, kept: int) -> PipelineModel:
+    """The model as it was after ``kept`` boosting rounds; boosting adds trees without changing earlier ones."""
+    fitted = model.stages[-1]._java_obj
+    gateway = SparkContext._active_spark_context._gateway
+    ml = gateway.jvm.org.apache.spark.ml
+    trees, weights = gateway.new_array(ml.regression.DecisionTreeRegressionModel, kept), gateway.new_array(gateway.jvm.double, kept)
+    for i, (tree, weight) in enumerate(zip(fitted.trees()[:kept], fitted.treeWeights()[:kept])):
+        trees[i], weights[i] = tree, weight
+    shorter = ml.classification.GBTClassificationModel(fitted.uid(), trees, weights, fitted.numFeatures(), fitted.numClasses())
+    return PipelineModel(stages=[*model.stages[:-1], GBTClassificationModel(fitted.copyValues(shorter, ml.param.ParamMap()))])
 
 
 def split_counts(spark: SparkSession, model_path: str, columns: list[str] = FEATURE_COLUMNS) -> DataFrame:

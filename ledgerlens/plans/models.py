@@ -22,15 +22,18 @@ from ledgerlens.params import FEATURE_COLUMNS, PERIODS, Period
 from ledgerlens.session import checkpoint_root, new_work_dir
 from ledgerlens.sources import artifacts
 from ledgerlens.sources.raw import write_predictions
-from ledgerlens.sources.tables import in_years, read_table
+from ledgerlens.sources.tables import in_years, read_table, table_path
 
 V1, V2 = PERIODS["v1"], PERIODS["v2"]
 CONTEXT = ["transaction_id", "user_id", "card", "timestamp", "amount", "is_fraud", "is_refund"]
 
 
 def model_root(spark: SparkSession, folder: str) -> str:
-    """Folder of the models trained on the tables of ``folder``."""
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    """Folder of the models trained on the present transactions of ``folder``; new files there mean new models."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(folder, "card_txns"))
+    # Only the listing is read, one row per file.
+    present = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    digest = hashlib.sha1(f"{folder.rstrip('/')} {present}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/models/{digest}"
 
 
@@ -79,14 +82,30 @@ def fit_v1(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     return path, rows
 
 
-def load_or_fit_v1(spark: SparkSession, folder: str) -> tuple[PipelineModel, str, DataFrame | None]:
-    path = f"{model_root(spark, folder)}/v1/model"
+def fit_v2(spark: SparkSession, folder: str, cap: int = 300, patience: int = 50) -> tuple[str, DataFrame]:
+    """Fit v2 on 1991-2017, keep the trees before validation (2018) stops improving, save it; returns (path, features)."""
+    rows = feature_rows(spark, folder, "v2")
+    train = rows.where(in_years("timestamp", V2.train))
+    full = models.fit_classifier(train, max_iter=cap)
+    losses = models.validation_losses(full, rows.where(in_years("timestamp", V2.val)), models.class_weight_value(train))
+    path = f"{model_root(spark, folder)}/v2/model"
+    models.first_trees(full, models.early_stopping_rounds(losses, patience)).write().overwrite().save(path)
+    return path, rows
+
+
+def load_or_fit(spark: SparkSession, folder: str, version: str) -> tuple[PipelineModel, str, DataFrame | None]:
+    """The saved model of a version, fitted first if there is none; also its path and, after a fit, the features."""
+    path = f"{model_root(spark, folder)}/{version}/model"
     rows = None
     if artifacts.read_if_written(spark, f"{path}/stages/*/data") is None:
-        path, rows = fit_v1(spark, folder)
+        path, rows = {"v1": fit_v1, "v2": fit_v2}[version](spark, folder)
     return PipelineModel.load(path), path, rows
 
 
+def load_or_fit_v1(spark: SparkSession, folder: str) -> tuple[PipelineModel, str, DataFrame | None]:
+    return load_or_fit(spark, folder, "v1")
+
+
 def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit v1, reload the saved model and score the test years: transaction_id, label, score."""
     path, rows = fit_v1(spark, folder)
@@ -97,31 +116,33 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retrain_early_stopping(spark: SparkSession, folder: str, cap: int = 300, patience: int = 50) -> DataFrame:
-    """Fit v2 on 1991-2017, keep the trees before validation (2018) stops improving, save it."""
-    root = model_root(spark, folder)
-    rows = feature_rows(spark, folder, "v2")
-    train = rows.where(in_years("timestamp", V2.train))
-    val = rows.where(in_years("timestamp", V2.val))
-    full = models.fit_classifier(train, max_iter=cap)
-    losses = models.validation_losses(full, val)
-    kept = models.early_stopping_rounds(losses, patience)
-    final = full if kept == len(losses) else models.fit_classifier(train, max_iter=kept)
-    path = f"{root}/v2/model"
-    final.write().overwrite().save(path)
+    """Retrain v2 with early stopping, reload it and report its trees and average precision on later years."""
+    path, rows = fit_v2(spark, folder, cap, patience)
     reloaded = PipelineModel.load(path)
-    val_ap = evaluation.curve_summary(
-        models.fraud_scores(reloaded, val, ["is_fraud"]).withColumnRenamed("is_fraud", "label"))
-    test_ap = evaluation.curve_summary(models.fraud_scores(
-        reloaded, rows.where(in_years("timestamp", V2.test)), ["is_fraud"]).withColumnRenamed("is_fraud", "label"))
-    weight = models.class_weight_value(train)
-    return weight.crossJoin(val_ap.select(F.col("pr_auc").alias("val_average_precision"))).crossJoin(
-        test_ap.select(F.col("pr_auc").alias("test_average_precision"))
-    ).select(
+
+    def precision(period: Period, name: str) -> DataFrame:
+        scored = models.fraud_scores(reloaded, rows.where(in_years("timestamp", period)), ["is_fraud"])
+        return evaluation.curve_summary(scored.withColumnRenamed("is_fraud", "label")).select(F.col("pr_auc").alias(name))
+
+    weight = models.class_weight_value(rows.where(in_years("timestamp", V2.train)))
+    return weight.crossJoin(precision(V2.val, "val_average_precision")).crossJoin(precision(V2.test, "test_average_precision")).select(
         F.lit("v2").alias("model_version"), F.col("_class_weight").alias("class_weight"),
-        F.lit(kept).cast("int").alias("trees_used"), "val_average_precision", "test_average_precision",
+        F.lit(reloaded.stages[-1].getNumTrees).cast("int").alias("trees_used"), "val_average_precision", "test_average_precision",
     )
 
 
+def _log_scores(spark: SparkSession, folder: str, scored: DataFrame, version: str) -> DataFrame:
+    """Replace the version's batch output by ``transaction_id``, ``amount`` and ``score`` under its own policy; read it back."""
+    out = scoring.apply_policy(scored, read_table(spark, folder, "risk_policies"), version).select(
+        "transaction_id", F.lit(version).alias("model_version"),
+        F.round("score", 6).alias("fraud_probability"), "risk_tier", "expected_exposure",
+        F.lit(0.0).alias("inference_latency"), "is_alert",
+    )
+    path = f"{model_root(spark, folder)}/{version}/batch_predictions"
+    write_predictions(out, path, "overwrite")
+    return spark.read.parquet(path).drop("predicted_at")
+
+
 def batch_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score every transaction before 2015 with the saved v1 model; replace the batch output."""
     model, _, rows = load_or_fit_v1(spark, folder)
@@ -129,15 +150,33 @@ def batch_score(spark: SparkSession, folder: str) -> DataFrame:
         rows = saved_feature_rows(spark, folder)
     period = Period(1900, V1.test.end)
     scored = models.fraud_scores(model, rows.where(in_years("timestamp", period)), ["transaction_id", "amount"])
-    policies = read_table(spark, folder, "risk_policies")
-    out = scoring.apply_policy(scored, policies, "v1").select(
-        "transaction_id", F.lit("v1").alias("model_version"),
-        F.round("score", 6).alias("fraud_probability"), "risk_tier", "expected_exposure",
-        F.lit(0.0).alias("inference_latency"), "is_alert",
-    )
-    path = f"{model_root(spark, folder)}/v1/batch_predictions"
-    write_predictions(out, path, "overwrite")
-    return spark.read.parquet(path).drop("predicted_at")
+    return _log_scores(spark, folder, scored, "v1")
+
+
+def switch_to_v2(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction under both model versions, and whether its alert is gained, lost or kept with v2.
+
+    Each version has its own model, encodings, fill values and policy. The v2 scores go to v2's part of the
+    prediction log; v1's part stays as it is.
+    """
+    fitted = {version: load_or_fit(spark, folder, version)[0] for version in PERIODS}
+    root, txns = model_root(spark, folder), read_table(spark, folder, "card_txns")
+    encodings = {v: artifacts.load(spark, root, v, "mcc_frequency") for v in fitted}
+    # The history features cost the most and are the same for both until they are filled.
+    unfilled = feat.feature_table(txns, encodings["v1"]).select(*CONTEXT, "mcc", *[c for c in FEATURE_COLUMNS if c not in CONTEXT])
+    unfilled = materialize(spark, unfilled, "features").drop("mcc_frequency")
+    scored = {}
+    for version, model in fitted.items():
+        rows = feat.apply_cold_start(feat.apply_mcc_frequency(unfilled, encodings[version]), artifacts.load(spark, root, version, "cold_start"))
+        scored[version] = models.fraud_scores(model, rows, ["transaction_id", "amount"])
+    logged = {"v1": materialize(spark, scoring.apply_policy(scored["v1"], read_table(spark, folder, "risk_policies"), "v1")
+                                .withColumn("fraud_probability", F.round("score", 6)), "v1_scores"),
+              "v2": _log_scores(spark, folder, scored["v2"], "v2")}
+    columns = {"fraud_probability": "probability", "risk_tier": "tier", "expected_exposure": "exposure", "is_alert": "alert"}
+    v1, v2 = (rows.select("transaction_id", *[F.col(c).alias(f"{v}_{short}") for c, short in columns.items()]) for v, rows in logged.items())
+    change = (F.when(F.col("v1_alert") & F.col("v2_alert"), "kept").when(F.col("v2_alert"), "gained")
+              .when(F.col("v1_alert"), "lost").otherwise("none"))
+    return v1.join(v2, "transaction_id").withColumn("alert_change", change)
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
