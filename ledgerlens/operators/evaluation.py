@@ -12,12 +12,12 @@ so no step moves all scores into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import round_half_up, safe_ratio
 from ledgerlens.functions.ordering import global_running_sums
-from ledgerlens.functions.quantiles import exact_percentiles
+from ledgerlens.functions.quantiles import exact_percentiles, value_counts
 from ledgerlens.params import COSTS, PERIODS, Period
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import in_years
@@ -164,21 +164,28 @@ def recall_at_fpr(scored: DataFrame) -> DataFrame:
 
 
 def precision_at_k(scored: DataFrame, ks=TOP_K) -> DataFrame:
-    """Fraud share of the k highest scores (ties by id); 0 when k exceeds the rows."""
-    max_k = max(ks)
-    top = scored.orderBy(F.desc("score"), F.asc("transaction_id")).limit(max_k)
-    # At most max(ks) rows after the top-k: a bounded window.
-    ranked = top.select("label", F.row_number().over(
-        Window.orderBy(F.desc("score"), F.asc("transaction_id"))).alias("_r"))
-    hits = ranked.agg(*[F.count_if((F.col("_r") <= k) & (F.col("label") == 1)).alias(f"h{k}") for k in ks])
-    n = scored.agg(F.count(F.lit(1)).alias("_n"))
-    both = hits.crossJoin(n)
-    return both.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("k"),
-                 F.when(F.col("_n") >= k, round_half_up(F.col(f"h{k}") / F.lit(float(k)), 5))
-                 .otherwise(F.lit(0.0)).alias("precision"))
-        for k in ks
-    ])).alias("p")).select("p.*")
+    """Fraud share of the k highest scores (ties by id); 0 when k exceeds the rows.
+
+    The counts per score tell at which score rank k lies and how many frauds score higher. Single rows are read
+    only where frauds and other rows tie at that score and not all of them rank within k.
+    """
+    points = curve_points(scored).select("score", "pos", "neg", "tp", (F.col("tp") + F.col("fp") - F.col("pos") - F.col("neg")).alias("above"))
+    k = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
+    # One row for each k at most.
+    cuts = points.select("*", k).where((F.col("above") < F.col("k")) & (F.col("above") + F.col("pos") + F.col("neg") >= F.col("k"))).collect()
+    hits = dict.fromkeys(ks, 0)
+    for cut in cuts:
+        room = cut["k"] - cut["above"]
+        if room == cut["pos"] + cut["neg"] or not cut["pos"]:
+            tied = cut["pos"]
+        elif not cut["neg"]:
+            tied = room
+        else:
+            first = scored.where(F.col("score") == cut["score"]).orderBy("transaction_id").limit(room)
+            tied = first.where(F.col("label") == 1).count()
+        hits[cut["k"]] = cut["tp"] - cut["pos"] + tied
+    found = scored.sparkSession.createDataFrame(list(hits.items()), "k int, hits long")
+    return found.select("k", round_half_up(F.col("hits") / F.col("k"), 5).alias("precision"))
 
 
 def evaluation_metrics(scored: DataFrame, threshold: float = COSTS.default_threshold) -> DataFrame:
@@ -301,7 +308,7 @@ def select_threshold(sweep: DataFrame, recall_floor: float = COSTS.recall_floor)
 def calibrate_risk_tiers(val_scored: DataFrame, chosen: DataFrame,
                          percentiles=(0.90, 0.95, 0.99)) -> DataFrame:
     """Tier lower bounds: 0, score percentiles (3 places, capped at critical), critical threshold."""
-    exact = exact_percentiles(val_scored, "score", list(percentiles))
+    exact = exact_percentiles(value_counts(val_scored, "score"), list(percentiles))
     pct = exact.agg(F.array(*[F.max(F.when(F.col("p") == p, F.col("value"))) for p in percentiles]).alias("_p"))
     both = pct.crossJoin(chosen.select(F.col("threshold").alias("_crit")))
     names = ["low", "medium", "high"]

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import quantiles
 from ledgerlens.functions.exprs import round_half_up, safe_ratio
-from ledgerlens.functions.quantiles import exact_percentiles
 from ledgerlens.params import FIT_PERIOD, PERIODS, Period
 from ledgerlens.sources.tables import in_years
 
@@ -88,11 +88,16 @@ def describe_numeric(txns: DataFrame, gaps: DataFrame) -> DataFrame:
         gaps.where(F.col("minutes_since_last_txn") != -1).select(
             F.lit("minutes_since_last_txn").alias("subject"), F.col("minutes_since_last_txn").alias("v"))
     )
-    stats = values.groupBy("subject").agg(
-        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"),
+    counts = quantiles.value_counts(values, "v", ["subject"])
+    means = counts.groupBy("subject").agg(
+        F.sum("_c").alias("count"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min("_v").alias("min"), F.max("_v").alias("max"),
     )
-    q = exact_percentiles(values, "v", [0.25, 0.5, 0.75], ["subject"])
+    # One row per subject: bounded.
+    squares = F.sum(F.col("_c") * F.pow(F.col("_v") - F.col("mean"), 2))
+    stats = counts.join(F.broadcast(means), "subject").groupBy("subject", *means.columns[1:]).agg(
+        F.sqrt(F.try_divide(squares, F.col("count") - 1)).alias("std"))
+    q = quantiles.exact_percentiles(counts, [0.25, 0.5, 0.75], ["subject"])
     quart = q.groupBy("subject").agg(*[
         F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
         for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))
@@ -115,12 +120,14 @@ def describe_categorical(txns: DataFrame, columns: list[str] = TEXT_COLUMNS) ->
     ])).alias("p")).select("p.*")
     present = F.col("value").isNotNull()
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum(F.when(present, F.col("n")).otherwise(0)).alias("count"),
         F.count("value").alias("distinct"),
         F.min(F.when(present, F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("value")))).alias("_top"),
-    ).select(
-        "column_name", "count", "distinct",
+    )
+    names = txns.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), F.coalesce("distinct", F.lit(0)).alias("distinct"),
         F.col("_top.value").alias("top"), (-F.col("_top.neg_n")).alias("freq"),
     )
 

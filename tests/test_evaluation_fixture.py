@@ -113,3 +113,15 @@ def test_approximate_percentiles_rank_error(spark, sf001):
         below = sum(1 for s in scores if s < v)
         at_or_below = sum(1 for s in scores if s <= v)
         assert below <= (q + 0.001) * n and at_or_below >= (q - 0.001) * n
+
+
+def test_precision_at_k_with_and_without_ties(spark):
+    rng = random.Random(2)
+    rows = [(f"T{i:04d}", rng.randint(0, 1), rng.choice((0.1, 0.5, 0.5, 0.9, i / 5000))) for i in range(3000)]
+    rows += [(f"U{i}", 1, 0.95) for i in range(5)]
+    ks = (3, 5, 700, 1500, 3005, 3006)
+    ranked = sorted(rows, key=lambda r: (-r[2], r[0]))
+    expected = {k: round(sum(r[1] for r in ranked[:k]) / k, 5) if k <= len(rows) else 0 for k in ks}
+    scored = spark.createDataFrame(rows, "transaction_id string, label int, score double").repartition(5)
+    assert {r["k"]: r["precision"] for r in ev.precision_at_k(scored, ks).collect()} == pytest.approx(expected, abs=1.1e-5)
+    assert {r["precision"] for r in ev.precision_at_k(scored.limit(0), ks).collect()} == {0}

@@ -14,6 +14,8 @@ def test_text_columns_without_values_are_described(spark):
     rows = {r["column_name"]: r for r in profiling.describe_categorical(df, ["city", "errors"]).collect()}
     assert (rows["city"]["count"], rows["city"]["distinct"], rows["city"]["top"], rows["city"]["freq"]) == (3, 2, "b", 2)
     assert (rows["errors"]["count"], rows["errors"]["distinct"], rows["errors"]["top"], rows["errors"]["freq"]) == (0, 0, None, None)
+    empty = profiling.describe_categorical(df.limit(0), ["city", "errors"]).collect()
+    assert sorted(map(tuple, empty)) == [("city", 0, 0, None, None), ("errors", 0, 0, None, None)]
 
 
 def test_every_tree_has_its_own_full_sample(spark):
