@@ -16,7 +16,7 @@ from ledgerlens.functions.exprs import micros
 
 DAY_US = 86_400_000_000
 BROADCAST_ROWS = 100_000
-"""Alerts up to which their ids and details, some 100 bytes each, are broadcast."""
+"""Alerts or entities up to which their ids and details, some 100 bytes each, are broadcast."""
 DETAIL_COLUMNS = ["user_id", "card", "amount", "merchant_city", "merchant_state", "use_chip"]
 
 
@@ -121,9 +121,12 @@ def card_history(requests: DataFrame, txns: DataFrame, lookback_us: int = 365 *
     for k in keys:
         req = req.where(F.col(k).isNotNull())
     # The requests' time range reaches the scan of the history, which can skip all other files.
-    first, last = req.agg(F.min("_rt") - F.lit(lookback_us), F.max("_rt")).first()
+    first, last, entities = req.agg(F.min("_rt") - F.lit(lookback_us), F.max("_rt"), F.approx_count_distinct(F.struct(*keys))).first()
     hist = txns.where((F.col("timestamp") >= F.timestamp_micros(F.lit(first).cast("long")))
                       & (F.col("timestamp") < F.timestamp_micros(F.lit(last).cast("long"))))
+    if entities <= BROADCAST_ROWS:
+        # One old request widens the range for all, but only the requests' own cards or users go on to the shuffle.
+        hist = hist.join(F.broadcast(req.select(*keys).distinct()), keys, "left_semi")
     lo_day = F.floor((F.col("_rt") - F.lit(lookback_us)) / F.lit(bucket))
     hi_day = F.floor((F.col("_rt") - F.lit(1)) / F.lit(bucket))
     req = req.withColumn("_day", F.explode(F.sequence(lo_day.cast("long"), hi_day.cast("long"))))

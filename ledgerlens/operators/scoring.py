@@ -7,6 +7,8 @@ broadcast row (a sorted array of tiers) and applied with array functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -151,3 +153,49 @@ def kpi_counts(predictions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("predictions"),
         F.count_if(F.col("is_alert")).alias("alerts"),
     )
+
+
+ROUNDING = 5e-7
+"""How far a logged score can be from the one that its tier and alert came from."""
+
+CHECKS = ("transaction", "probability", "tier", "alert", "exposure")
+
+
+def checked_predictions(predictions: DataFrame, txns: DataFrame, stored_inputs: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each logged prediction with the checks that apply to it (``checked``) and those that it fails (``failed``).
+
+    transaction: the id is known, for ids of transactions and of stored requests. probability: it lies in [0, 1]. For rows that pass
+    this and whose version has a policy also tier, alert and, with a known amount, exposure. A null in the checked column fails.
+    """
+    versions = [r["model_version"] for r in policies.select("model_version").distinct().collect()]
+    # One row per policy version.
+    rules = reduce(DataFrame.unionAll, [policy_row(policies, v).withColumn("model_version", F.lit(v)) for v in versions])
+    known = txns.select("transaction_id", F.col("amount").alias("_txn_amount"), F.lit(True).alias("_txn"))
+    inputs = stored_inputs.select("transaction_id", F.col("amount").alias("_input_amount"), F.lit(True).alias("_input"))
+    rows = (predictions.join(known, "transaction_id", "left").join(inputs, "transaction_id", "left")
+            .join(F.broadcast(rules), "model_version", "left").join(F.broadcast(severity_weights(policies)), "risk_tier", "left"))
+    tid, p = F.col("transaction_id"), F.col("fraud_probability")
+    amount = F.coalesce("_txn_amount", "_input_amount")
+    exposure = round_half_up(p * amount * F.coalesce("weight", F.lit(1.0)), 2)
+    valid = F.coalesce(p.between(0, 1), F.lit(False))
+    governed = valid & F.col("_tiers").isNotNull()
+    of_request = tid.startswith("USER_") | tid.startswith("DEMO_")
+    low, high = p - ROUNDING, p + ROUNDING
+    checks = {
+        "transaction": (tid.startswith("TXN_") | of_request, F.when(of_request, F.col("_input")).otherwise(F.col("_txn"))),
+        "probability": (F.lit(True), valid),
+        "tier": (governed, F.col("risk_tier").isin(tier_of(low)["tier"], tier_of(high)["tier"])),
+        "alert": (governed, F.col("is_alert").isin(low >= F.col("_alert_at"), high >= F.col("_alert_at"))),
+        "exposure": (governed & amount.isNotNull(), F.abs(F.col("expected_exposure") - exposure) <= 0.015 + 1e-6 * F.abs(amount)),
+    }
+    checked = F.array_compact(F.array(*[F.when(applies, F.lit(name)) for name, (applies, _) in checks.items()]))
+    failed = F.array_compact(F.array(*[F.when(applies & ~F.coalesce(passes, F.lit(False)), F.lit(name)) for name, (applies, passes) in checks.items()]))
+    return rows.select(*[F.col(c) for c in predictions.columns], checked.alias("checked"), failed.alias("failed"))
+
+
+def check_totals(checked: DataFrame) -> DataFrame:
+    """Per model version and check: how many predictions it applied to, and how many failed it."""
+    totals = checked.groupBy("model_version").agg(F.array(*[F.struct(
+        F.lit(name).alias("check_name"), F.count_if(F.array_contains("checked", F.lit(name))).alias("checked"),
+        F.count_if(F.array_contains("failed", F.lit(name))).alias("failed")) for name in CHECKS]).alias("_c"))
+    return totals.select("model_version", F.inline("_c"))

@@ -12,7 +12,7 @@ from ledgerlens.operators import features as feat
 from ledgerlens.operators.audit import append_events, events_from, read_events
 from ledgerlens.plans.features import AMOUNT_ZSCORES_SQL, CARD_VELOCITY_SQL
 from ledgerlens.params import FEATURES
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, new_work_dir
 from ledgerlens.sources.tables import read_table
 
 
@@ -105,6 +105,16 @@ def top_exposure_alerts(spark: SparkSession, folder: str, top: int = 20) -> Data
     )
 
 
+def prediction_log_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions checked against transactions and policies; wrong rows are set aside with the checks that they fail."""
+    path = new_work_dir(spark, "checked_log")
+    scoring.checked_predictions(*(_t(spark, folder, t) for t in ("predictions", "card_txns", "scored_inputs", "risk_policies"))) \
+        .write.parquet(f"{path}/predictions")
+    checked = spark.read.parquet(f"{path}/predictions")
+    checked.where(F.size("failed") > 0).drop("checked").write.parquet(f"{path}/wrong")
+    return scoring.check_totals(checked)
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return drift.transaction_drift(_t(spark, folder, "card_txns")).drop("period")
 
@@ -311,6 +321,33 @@ SELECT count(*) AS n_features, count_if(drifted) AS n_drifted,
 FROM f
 """
 
+PREDICTION_LOG_CHECK_SQL = """
+WITH w AS (SELECT risk_tier, max(severity_weight) AS weight FROM risk_policies GROUP BY risk_tier),
+r AS (
+  SELECT p.*, coalesce(p.fraud_probability BETWEEN 0 AND 1, false) AS ok, coalesce(t.amount, s.amount) AS amount,
+    (SELECT max(alert_threshold) FROM risk_policies q WHERE q.model_version = p.model_version) AS alert_at,
+    starts_with(p.transaction_id, 'USER_') OR starts_with(p.transaction_id, 'DEMO_') AS of_request,
+    t.transaction_id IS NOT NULL AS in_txns, s.transaction_id IS NOT NULL AS in_inputs, coalesce(w.weight, 1.0) AS weight
+  FROM predictions p LEFT JOIN card_txns t USING (transaction_id) LEFT JOIN scored_inputs s ON s.transaction_id = p.transaction_id
+  LEFT JOIN w ON w.risk_tier = p.risk_tier
+), b AS (
+  SELECT *, lead(lower_bound) OVER (PARTITION BY model_version ORDER BY tier_rank) AS next_bound
+  FROM (SELECT DISTINCT model_version, risk_tier, tier_rank, lower_bound FROM risk_policies)
+), c AS (
+  SELECT r.*, b.lower_bound, b.next_bound FROM r LEFT JOIN b ON b.model_version = r.model_version AND b.risk_tier = r.risk_tier
+)
+SELECT model_version, 'transaction' AS check_name, count_if(of_request OR starts_with(transaction_id, 'TXN_')) AS checked,
+  count_if((of_request AND NOT in_inputs) OR (starts_with(transaction_id, 'TXN_') AND NOT in_txns)) AS failed FROM c GROUP BY 1
+UNION ALL SELECT model_version, 'probability', count(*), count_if(NOT ok) FROM c GROUP BY 1
+UNION ALL SELECT model_version, 'tier', count_if(ok AND alert_at IS NOT NULL), count_if(ok AND alert_at IS NOT NULL AND NOT coalesce(
+  fraud_probability + 5e-7 >= lower_bound AND (next_bound IS NULL OR fraud_probability - 5e-7 < next_bound), false)) FROM c GROUP BY 1
+UNION ALL SELECT model_version, 'alert', count_if(ok AND alert_at IS NOT NULL), count_if(ok AND alert_at IS NOT NULL AND NOT coalesce(
+  is_alert = (fraud_probability - 5e-7 >= alert_at) OR is_alert = (fraud_probability + 5e-7 >= alert_at), false)) FROM c GROUP BY 1
+UNION ALL SELECT model_version, 'exposure', count_if(ok AND alert_at IS NOT NULL AND amount IS NOT NULL),
+  count_if(ok AND alert_at IS NOT NULL AND amount IS NOT NULL AND NOT coalesce(
+    abs(expected_exposure - round(fraud_probability * amount * weight, 2)) <= 0.015 + 1e-6 * abs(amount), false)) FROM c GROUP BY 1
+"""
+
 _BY_YEAR = (FEATURE_DRIFT_SQL.replace("= 2015 THEN 'current'", "= {year} THEN 'current'"))
 
 DRIFT_HISTORY_SQL = "WITH d AS (" + " UNION ALL ".join(

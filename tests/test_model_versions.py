@@ -81,3 +81,22 @@ def test_a_release_is_published_whole_or_not_at_all(spark, sf0001, monkeypatch):
     with pytest.raises(RuntimeError):
         release.rebuild_from_raw(spark, sf0001)
     assert release.current_release(spark) == first
+
+
+def test_a_daily_update_scores_only_what_it_adds(spark, sf0001, monkeypatch):
+    jobs.load_or_fit_v1(spark, sf0001)
+    log = f"{jobs.model_root(spark, sf0001)}/v1/batch_predictions"
+    jobs.batch_score(spark, sf0001)
+    before = spark.read.parquet(log)
+    logged = before.collect()
+
+    def no_fit(*args):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(jobs.models, "fit_classifier", no_fit)
+    added = release.daily_update(spark, sf0001)
+    grown = release.merge_export(spark, sf0001).where("is_new")
+    key = ["user_id", "card", "timestamp", "amount"]
+    assert added.count() == grown.count() > 0 and added.select(key).exceptAll(grown.select(key)).isEmpty()
+    after = spark.read.parquet(log)
+    assert after.count() == len(logged) + added.count() and set(logged) <= set(after.collect())
