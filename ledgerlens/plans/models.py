@@ -9,6 +9,7 @@ loads exactly what training saved.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,7 @@ from ledgerlens.params import FEATURE_COLUMNS, PERIODS, Period
 from ledgerlens.session import checkpoint_root, new_work_dir
 from ledgerlens.sources import artifacts
 from ledgerlens.sources.raw import write_predictions
-from ledgerlens.sources.tables import in_years, read_table, table_path
+from ledgerlens.sources.tables import in_years, read_table, table_path, year_start
 
 V1, V2 = PERIODS["v1"], PERIODS["v2"]
 CONTEXT = ["transaction_id", "user_id", "card", "timestamp", "amount", "is_fraud", "is_refund"]
@@ -131,6 +132,51 @@ def retrain_early_stopping(spark: SparkSession, folder: str, cap: int = 300, pat
     )
 
 
+def unfilled_rows(spark: SparkSession, txns: DataFrame) -> DataFrame:
+    """The feature table before encodings and fill values, which differ between models while the costly history features do not."""
+    table = feat.feature_table(txns, feat.fit_mcc_frequency(txns))
+    return materialize(spark, table.select(*CONTEXT, "mcc", *[c for c in FEATURE_COLUMNS if c not in (*CONTEXT, "mcc_frequency")]), "features")
+
+
+def fill_rows(unfilled: DataFrame, encoding: DataFrame, fills: DataFrame) -> DataFrame:
+    return feat.apply_cold_start(feat.apply_mcc_frequency(unfilled, encoding), fills)
+
+
+def yearly_backtest(spark: SparkSession, folder: str, at_once: int = 4) -> DataFrame:
+    """Average precision per year since 2011 of a model fitted once on 1991-2010 and of one refitted on all earlier years.
+
+    Each model has the encodings, fill values and class weight of its own training years. Some years run side by
+    side, as one fit leaves most of a cluster idle.
+    """
+    txns = read_table(spark, folder, "card_txns")
+    unfilled = unfilled_rows(spark, txns)
+    years = txns.where(F.col("timestamp") >= year_start(V1.train.end + 1)).groupBy(F.year("timestamp").alias("year")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("is_fraud").alias("frauds")).collect()
+
+    def fit(last: int) -> Callable[[int], float]:
+        """Fit on the years up to ``last``; the result gives the average precision of a later year."""
+        period = Period(V1.train.start, last)
+        encoding, fills = feat.fit_mcc_frequency(txns, period), feat.fit_cold_start(txns, period)
+        model = models.fit_classifier(fill_rows(unfilled.where(in_years("timestamp", period)), encoding, fills))
+
+        def precision(year: int) -> float:
+            scored = models.fraud_scores(model, fill_rows(unfilled.where(in_years("timestamp", Period(year, year))), encoding, fills), ["is_fraud"])
+            return evaluation.pr_curve_ap(scored.withColumnRenamed("is_fraud", "label")).first()["average_precision"]
+
+        return precision
+
+    frozen = fit(V1.train.end)
+
+    def compare(row) -> tuple:
+        once = frozen(row["year"]) if row["frauds"] else 0.0
+        retrained = fit(row["year"] - 1)(row["year"]) if row["frauds"] and row["year"] > V1.train.end + 1 else once
+        return (*row, once, retrained, retrained - once)
+
+    with ThreadPool(at_once) as pool:
+        results = pool.map(inheritable_thread_target(spark)(compare), years, chunksize=1)
+    return spark.createDataFrame(results, "year int, rows long, frauds long, frozen_ap double, retrained_ap double, gain double")
+
+
 def _log_scores(spark: SparkSession, folder: str, scored: DataFrame, version: str) -> DataFrame:
     """Replace the version's batch output by ``transaction_id``, ``amount`` and ``score`` under its own policy; read it back."""
     out = scoring.apply_policy(scored, read_table(spark, folder, "risk_policies"), version).select(
@@ -160,14 +206,11 @@ def switch_to_v2(spark: SparkSession, folder: str) -> DataFrame:
     prediction log; v1's part stays as it is.
     """
     fitted = {version: load_or_fit(spark, folder, version)[0] for version in PERIODS}
-    root, txns = model_root(spark, folder), read_table(spark, folder, "card_txns")
-    encodings = {v: artifacts.load(spark, root, v, "mcc_frequency") for v in fitted}
-    # The history features cost the most and are the same for both until they are filled.
-    unfilled = feat.feature_table(txns, encodings["v1"]).select(*CONTEXT, "mcc", *[c for c in FEATURE_COLUMNS if c not in CONTEXT])
-    unfilled = materialize(spark, unfilled, "features").drop("mcc_frequency")
+    root = model_root(spark, folder)
+    unfilled = unfilled_rows(spark, read_table(spark, folder, "card_txns"))
     scored = {}
     for version, model in fitted.items():
-        rows = feat.apply_cold_start(feat.apply_mcc_frequency(unfilled, encodings[version]), artifacts.load(spark, root, version, "cold_start"))
+        rows = fill_rows(unfilled, artifacts.load(spark, root, version, "mcc_frequency"), artifacts.load(spark, root, version, "cold_start"))
         scored[version] = models.fraud_scores(model, rows, ["transaction_id", "amount"])
     logged = {"v1": materialize(spark, scoring.apply_policy(scored["v1"], read_table(spark, folder, "risk_policies"), "v1")
                                 .withColumn("fraud_probability", F.round("score", 6)), "v1_scores"),

@@ -100,3 +100,24 @@ def test_a_daily_update_scores_only_what_it_adds(spark, sf0001, monkeypatch):
     assert added.count() == grown.count() > 0 and added.select(key).exceptAll(grown.select(key)).isEmpty()
     after = spark.read.parquet(log)
     assert after.count() == len(logged) + added.count() and set(logged) <= set(after.collect())
+
+
+def test_a_v2_release_counts_every_transaction_of_its_years(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(jobs, "fit_v2", partial(jobs.fit_v2, cap=3))
+    tiers = release.release_v2(spark, sf0001).orderBy("tier_rank").toPandas()
+    assert tiers["risk_tier"].tolist() == ["minimal", "low", "medium", "high", "critical"] and tiers["lower_bound"].is_monotonic_increasing
+    txns = read_table(spark, sf0001, "card_txns").toPandas()
+    for name, years in (("val", (2018,)), ("test", (2019, 2020))):
+        part = txns[txns["timestamp"].dt.year.isin(years)]
+        assert (tiers[f"{name}_rows"].sum(), tiers[f"{name}_frauds"].sum()) == (len(part), part["is_fraud"].sum())
+    assert tiers["test_fraud_amount"].sum() == pytest.approx(part.loc[part["is_fraud"], "amount"].sum())
+
+
+def test_a_model_of_the_same_years_gains_nothing(spark, sf0001, monkeypatch):
+    fit = models.fit_classifier
+    monkeypatch.setattr(jobs.models, "fit_classifier", lambda rows: fit(rows, max_iter=2))
+    years = {r["year"]: r for r in jobs.yearly_backtest(spark, sf0001).collect()}
+    counts = read_table(spark, sf0001, "card_txns").groupBy(F.year("timestamp")).count().collect()
+    assert {y: r["rows"] for y, r in years.items()} == {y: n for y, n in counts if y > 2010}
+    assert years[2011]["gain"] == 0 and any(r["gain"] for r in years.values())
+    assert all(r["gain"] == r["retrained_ap"] - r["frozen_ap"] and 0 <= r["retrained_ap"] <= 1 for r in years.values())
