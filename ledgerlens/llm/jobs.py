@@ -98,7 +98,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, learned from the labelled documents of four folds in five."""
     docs = read_texts(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % TOXICITY_FOLDS == 0, F.lit(False))
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    weights = toxicity.train_toxicity(docs.filter(~held_out).join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out)
+    weights = toxicity.train_toxicity(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(F.col("text"), weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -22,7 +22,7 @@ FEATURE_BITS = 20
 """Features are hashed into this many bits, which bounds the weights to a million."""
 
 TRAIN_ROWS = 20_000
-"""Labelled texts that a fit uses at most: those with the lowest hashes."""
+"""Labelled texts that a fit uses, about; of more, those with the lowest hashes."""
 
 SEED = 11
 EPOCHS = 3
@@ -68,22 +68,26 @@ def fit_ftrl(texts: list[str | None], labels: np.ndarray) -> np.ndarray:
     return weights(slice(None))
 
 
-def train_toxicity(labelled: DataFrame, rows: int = TRAIN_ROWS) -> DataFrame:
-    """(feature, weight) of the features that tell toxic texts, fitted on ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> DataFrame:
+    """(feature, weight) of the features that tell toxic texts.
 
-    Rows without a label are left out. Of more than ``rows`` labelled texts a seeded sample is used, the same
-    one on every run. Without any, no feature has a weight, and every text scores 0.5.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are left
+    out; of several labels for one id the largest counts. Of more than ``rows`` labels a seeded sample of about that
+    size is used, the same one on every run. Without any, no feature has a weight, and every text scores 0.5.
     """
 
     def fit(sample: pd.DataFrame) -> pd.DataFrame:
-        sample = sample.sort_values("place")
+        sample = sample.sort_values(["doc_id", "text"])
         weights = fit_ftrl(sample["text"].to_list(), sample["toxic"].to_numpy(float))
         used = np.flatnonzero(weights)
         return pd.DataFrame({"feature": used, "weight": weights[used]})
 
-    place = F.xxhash64(F.lit(SEED), "doc_id", "text")
-    known = labelled.filter("toxic is not null").select("text", "toxic", place.alias("place"))
-    sample = known.orderBy("place").limit(rows)
+    known = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    one_in = max(1.0, known.count() / rows)
+    place = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(1_000_000)) / 1_000_000
+    chosen = known.filter(place * one_in < 1)
+    # About ``rows`` ids go to the texts, so that only the sample's texts are moved.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(2 * rows)
     return sample.groupBy().applyInPandas(fit, "feature long, weight double")
 
 

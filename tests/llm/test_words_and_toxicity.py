@@ -127,18 +127,32 @@ def toxic_texts(n: int, seed: int) -> list[tuple]:
 
 def test_toxicity_of_held_out_texts(spark):
     schema = "doc_id long, text string, toxic int, weight string"
-    weights = toxicity.train_toxicity(spark.createDataFrame([*toxic_texts(2000, 1), (None, None, None, None)], schema))
+    known = spark.createDataFrame([*toxic_texts(2000, 1), (None, None, None, None)], schema)
+    weights = toxicity.train_toxicity(known, known.select("doc_id", "toxic", "text"))
     assert 0 < weights.count() < 2000
     held_out = spark.createDataFrame(toxic_texts(400, 2), schema)
     rows = held_out.select("toxic", toxicity.toxicity_score(held_out["text"], weights).alias("score")).collect()
     assert np.mean([(r.score >= 0.5) == r.toxic for r in rows]) > 0.97
 
 
+def test_a_fit_uses_a_bounded_sample(spark, monkeypatch):
+    docs = spark.createDataFrame(toxic_texts(3000, 4), "doc_id long, text string, toxic int, weight string")
+    sizes = spark.sparkContext.accumulator(0)
+
+    def fit(texts, labels):
+        sizes.add(len(texts))
+        return np.ones(3)
+
+    monkeypatch.setattr(toxicity, "fit_ftrl", fit)
+    toxicity.train_toxicity(docs.select("doc_id", "text"), docs, rows=500).collect()
+    assert 400 < sizes.value < 600
+
+
 def test_toxicity_of_odd_and_no_texts(spark, odd_docs, no_docs):
     labelled = odd_docs.selectExpr("*", "cast(doc_id % 2 as int) toxic")
-    weights = toxicity.train_toxicity(labelled)
+    weights = toxicity.train_toxicity(odd_docs, labelled)
     scores = [r.s for r in odd_docs.select(toxicity.toxicity_score(odd_docs["text"], weights).alias("s")).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
-    nothing = toxicity.train_toxicity(no_docs.selectExpr("*", "1 toxic"))
+    nothing = toxicity.train_toxicity(odd_docs, no_docs.selectExpr("*", "1 toxic"))
     assert {r.s for r in odd_docs.select(toxicity.toxicity_score(odd_docs["text"], nothing).alias("s")).collect()} == {0.5}
     assert no_docs.select(toxicity.toxicity_score(no_docs["text"], weights)).count() == 0
