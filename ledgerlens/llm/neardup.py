@@ -177,34 +177,46 @@ def _shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([shingle_hashes(text).tobytes() for text in texts], dtype=object)
 
 
+def _share_enough(a: np.ndarray, b: np.ndarray, similarity: int) -> bool:
+    both = np.concatenate([a, b])
+    both.sort()
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * shared >= similarity * (len(both) - shared)
+
+
 def _similar(left: str, right: str, similarity: int) -> Column:
     @F.pandas_udf(BooleanType())
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in batches:
-            found = []
-            for a, b in zip(left, right):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                both = np.concatenate([a, b])
-                both.sort()
-                shared = np.count_nonzero(both[1:] == both[:-1])
-                found.append(100 * shared >= similarity * (len(both) - shared))
-            yield pd.Series(found, dtype=bool)
+            yield pd.Series([_share_enough(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), similarity) for a, b in zip(left, right)], dtype=bool)
 
     return similar(left, right)
 
 
-def _likely_pairs(batches: Iterator[pd.DataFrame], similarity: int) -> Iterator[pd.DataFrame]:
-    """Pairs of one node with different labels that share enough minwise tokens; rows arrive ordered by node.
+def _whole_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut rows that arrive ordered by node where a node ends."""
+    waiting = None
+    for batch in batches:
+        waiting = batch if waiting is None else pd.concat([waiting, batch])
+        done = (waiting["node"] != waiting["node"].iloc[-1]).to_numpy() if len(waiting) else np.zeros(0, bool)
+        if done.any():
+            yield waiting[done]
+            waiting = waiting[~done]
+    if waiting is not None:
+        yield waiting
+
+
+def _likely_partners(batches: Iterator[pd.DataFrame], similarity: int) -> Iterator[pd.DataFrame]:
+    """Per node, the documents in a likely pair: one of different labels that shares enough minwise tokens.
 
-    A pair that meets in several nodes is reported by the smallest of them.
+    ``others`` holds the partners, each pair once. A pair that meets in several nodes belongs to the smallest of them.
     """
     least = least_share(similarity)
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+    for rows in _whole_nodes(batches):
         node, label, ids = (rows[c].to_numpy() for c in ("node", "label", "id"))
         tokens = np.frombuffer(b"".join(rows["tokens"]), np.uint8).reshape(-1, TOKENS)
         meets = [set(nodes.tolist()) for nodes in rows["compared"]]
-        found = [np.zeros((0, 2), np.int64)]
+        pairs = [np.zeros((0, 2), np.int64)]
         for apart in range(1, len(rows)):  # every row with the one so many places on
             together = node[apart:] == node[:-apart]
             if not together.any():
@@ -212,19 +224,28 @@ def _likely_pairs(batches: Iterator[pd.DataFrame], similarity: int) -> Iterator[
             first = np.flatnonzero(together & (label[apart:] != label[:-apart]))
             first = first[(tokens[first] == tokens[first + apart]).mean(axis=1) >= least]
             first = np.array([i for i in first.tolist() if min(meets[i] & meets[i + apart]) == node[i]], np.int64)
-            found.append(np.stack([ids[first], ids[first + apart]], axis=1))
-        pairs = np.sort(np.concatenate(found), axis=1)
-        return pd.DataFrame({"high": pairs[:, 1], "low": pairs[:, 0]})
-
-    waiting = None
-    for batch in batches:
-        waiting = batch if waiting is None else pd.concat([waiting, batch])
-        done = (waiting["node"] != waiting["node"].iloc[-1]).to_numpy() if len(waiting) else np.zeros(0, bool)
-        if done.any():
-            yield compare(waiting[done])
-            waiting = waiting[~done]
-    if waiting is not None:
-        yield compare(waiting)
+            pairs.append(np.stack([first, first + apart], axis=1))
+        pairs = np.concatenate(pairs)
+        one, other = pairs[np.argsort(pairs[:, 0], kind="stable")].T
+        paired = np.unique(pairs)
+        partners = np.split(ids[other], np.searchsorted(one, paired[1:]))
+        yield pd.DataFrame({"node": node[paired], "id": ids[paired], "label": label[paired], "others": pd.Series(partners[:len(paired)], dtype=object)})
+
+
+def _confirm_partners(batches: Iterator[pd.DataFrame], similarity: int) -> Iterator[pd.DataFrame]:
+    """Links between partners whose full sets are similar enough; pairs that earlier links of their node have joined are not compared."""
+    for nodes in _whole_nodes(batches):
+        links = []
+        for _, rows in nodes.groupby("node", sort=False):
+            sets = {i: np.frombuffer(s, np.uint64) for i, s in zip(rows["id"], rows["shingles"])}
+            group = dict(zip(rows["id"], rows["label"]))
+            for one, others in zip(rows["id"], rows["others"]):
+                for other in others.tolist():
+                    if group[one] != group[other] and _share_enough(sets[one], sets[other], similarity):
+                        links.append((max(one, other), min(one, other)))
+                        old, new = group[other], group[one]
+                        group.update({i: new for i, g in group.items() if g == old})
+        yield pd.DataFrame(links, columns=["high", "low"], dtype=np.int64)
 
 
 def _branch(batches: Iterator[pd.DataFrame], similarity: int) -> Iterator[pd.DataFrame]:
@@ -249,9 +270,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
                   .filter(_similar("a", "b", similarity)).select("high", "low"), "links")
 
 
-def _open_pairs(members: DataFrame, classes: DataFrame, similarity: int) -> tuple[DataFrame, DataFrame | None, int]:
-    """Likely pairs of one node with different labels; nodes with too many of them to compare branch on first.
+def _open_links(members: DataFrame, classes: DataFrame, sets: DataFrame, similarity: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """Links between documents of one node with different labels; nodes with too many pairs to compare branch on first.
 
+    Full sets are compared inside the node's task, so rows grow with the documents of a node, not with its pairs.
     Also returns the ids in nodes that branched on, if any, and the deepest level reached.
     """
     found = deep = None
@@ -261,16 +283,18 @@ def _open_pairs(members: DataFrame, classes: DataFrame, similarity: int) -> tupl
         kinds = members.groupBy("node", "label").count().groupBy("node").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same"))
         kinds = kinds.select("node", ((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")).filter("pairs > 0")
         compared = F.collect_set(F.when(F.col("pairs") <= NODE_PAIRS, F.col("node"))).over(Window.partitionBy("id"))
-        members = stored(members.join(kinds, "node").join(tokens, "id").select("node", "id", "label", "tokens", "pairs", compared.alias("compared")), "nodes")
-        pairs = (members.filter(F.col("pairs") <= NODE_PAIRS).drop("pairs").repartition("node").sortWithinPartitions("node")
-                 .mapInPandas(partial(_likely_pairs, similarity=similarity), "high long, low long"))
-        found = pairs if found is None else found.unionByName(pairs)
+        members = stored(members.join(kinds, "node").select("node", "id", "label", "pairs", compared.alias("compared")), "nodes")
+        partners = (members.filter(F.col("pairs") <= NODE_PAIRS).drop("pairs").join(tokens, "id").repartition("node").sortWithinPartitions("node")
+                    .mapInPandas(partial(_likely_partners, similarity=similarity), "node long, id long, label long, others array<long>"))
+        links = (partners.join(sets, "id").repartition("node").sortWithinPartitions("node")
+                 .mapInPandas(partial(_confirm_partners, similarity=similarity), "high long, low long"))
+        found = links if found is None else found.unionByName(links)
         large = members.filter(F.col("pairs") > NODE_PAIRS)
         if large.isEmpty():
-            return found.distinct(), deep, level
+            return stored(found.distinct(), "links"), deep, level
         deep = large.select("id").distinct() if deep is None else deep  # deeper nodes hold no others
         level += 1
-        members = large.mapInPandas(partial(_branch, similarity=similarity), "node long, id long, label long")
+        members = stored(large.join(tokens, "id").mapInPandas(partial(_branch, similarity=similarity), "node long, id long, label long"), "nodes")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
@@ -298,8 +322,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     deep, deepest = None, START_LEVEL
     while trees:
         labelled = members.join(components, "id", "left").select("node", "id", F.coalesce("component", "id").alias("label"))
-        pairs, large, level = _open_pairs(labelled, classes, similarity)
-        links = _confirmed(pairs, sets, similarity)
+        links, large, level = _open_links(labelled, classes, sets, similarity)
         if not links.isEmpty():
             components = connected_components(links.unionByName(components.toDF("high", "low")))
         deep, deepest = large if deep is None else deep, max(deepest, level)
