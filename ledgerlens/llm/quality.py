@@ -56,6 +56,11 @@ class TextStats:
     def n_unspaced(self) -> int:
         return len(UNSPACED.findall(self.text))
 
+    @cached_property
+    def n_units(self) -> int:
+        """Words, where every character of a script without spaces counts as one."""
+        return self.n_words + self.n_unspaced
+
     @cached_property
     def n_symbols(self) -> int:
         return sum(self.text.count(c) for c in "#*$%&|<>")
@@ -103,17 +108,20 @@ def odd_word_length(stats: TextStats) -> bool:
     """Fewer than 2 or more than 20 characters a word; where a script has no spaces, every character may be a word."""
     if stats.word_chars <= 20 * stats.n_words:
         return stats.word_chars < 2 * stats.n_words
-    return stats.word_chars > 20 * (stats.n_words + stats.n_unspaced)
+    return stats.word_chars > 20 * stats.n_units
 
 
 EXTRA_RULES = (
     Rule("odd word length", odd_word_length),
-    Rule("symbols", lambda t: 10 * t.n_symbols > 3 * t.n_words),
+    Rule("symbols", lambda t: 10 * t.n_symbols > 3 * t.n_words and 10 * t.n_symbols > 3 * t.n_units),
     Rule("repeated lines", lambda t: 10 * t.n_dup_lines > 4 * t.n_lines),
 )
 
 RULES = BASE_RULES + EXTRA_RULES
 
+ANY_SCRIPT_RULES = (Rule("too few words", lambda t: t.n_words < 10 and t.n_units < 10), *RULES[1:])
+"""The same rules for collections with Chinese, Japanese or Thai, where one paragraph may hold no space at all."""
+
 
 def passes(stats: TextStats, rules: Sequence[Rule]) -> bool:
     return not any(rule.rejects(stats) for rule in rules)
