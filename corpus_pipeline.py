@@ -20,9 +20,9 @@ MIX_SHARE = 1.5
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass every quality rule."""
+    """Documents that pass every quality rule; null, empty and very short texts go."""
     small_batches(spark)
-    return quality.judge_quality(docs, name="_quality").filter("_quality.kept").select(*docs.columns)
+    return quality.judge_quality(docs, quality.ANY_SCRIPT_RULES, name="_quality").filter("_quality.kept").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,19 +35,30 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near duplicates."""
+    """Of every group of near duplicates the document with the smallest id; one without an id comes first.
+
+    Different texts that share an id are judged separately. Texts without words are no one's copy.
+    """
     small_batches(spark)
-    dropped = neardup.near_duplicates(docs, similarity=NEAR_COPY).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    ids = docs.groupBy(key.alias("_key")).agg(F.min("doc_id").alias("doc_id"))
+    texts = docs.select(key.alias("_key"), "text")
+    groups = stored(neardup.near_duplicates(texts, "_key", similarity=NEAR_COPY).select("_key", "component_id").distinct(), "groups")
+    first = groups.join(ids, "_key").groupBy("component_id").agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    dropped = groups.join(first, "_key", "left_anti")
+    return docs.join(dropped, F.xxhash64(docs["doc_id"], docs["text"]) == dropped["_key"], "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents in the proportions of the source weights, repeated where a source is too small."""
+    """The documents in the proportions of the source weights, repeated where a source is too small.
+
+    A null source is a source of its own; null texts and texts without words count no words.
+    """
     return mixing.mix_documents(docs, F.array("source"), SOURCE_WEIGHTS, MIX_SHARE)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids instead of texts; ``intact`` tells that they decode to the same bytes."""
+    """Token ids instead of texts, none for a null text; ``intact`` tells that they decode to the same bytes."""
     small_batches(spark)
     ranks = tokens.read_ranks(spark)
     encoded = docs.withColumn("_ids", tokens.encode_tokens(F.col("text"), ranks))
