@@ -42,8 +42,8 @@ START_LEVEL = 5
 TOKENS = 512
 """Minwise tokens of a set, a byte each."""
 
-NODE_PAIRS = 20_000
-"""Pairs up to which a node is compared exhaustively."""
+NODE_PAIRS = 500_000
+"""Pairs up to which a node is compared exhaustively: some 1,000 documents, half a megabyte of tokens."""
 
 _RANDOM = np.random.default_rng(20240229)
 _LETTERS = _RANDOM.integers(0, 2**64, 256, np.uint64)
