@@ -83,9 +83,13 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What remains of every document without the passages that occur more than once."""
+    """What remains of every document without the passages that occur more than once.
+
+    ``text`` is the remaining text; bytes of a character that a cut has split are replaced in it, but not in the digest.
+    """
     cut = passages.remove_repeats(read_texts(spark, folder, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def rank_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
-from ledgerlens.llm import passages
+from ledgerlens.llm import jobs, passages
 from ledgerlens.llm.passages import LENGTH, remove_repeats
 from ledgerlens.llm.suffixes import suffix_array
 
@@ -59,3 +60,12 @@ def test_odd_rows(odd_docs, no_docs):
     rows = remove_repeats(odd_docs).collect()
     assert len(rows) == odd_docs.count() and sum(r["doc_id"] is None for r in rows) == 1
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_job_returns_the_remaining_texts(spark, tmp_path):
+    texts = passages_and_noise()
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in jobs.cut_repeated_passages(spark, str(tmp_path)).collect()}
+    want = brute_force(texts)
+    assert [got[i]["kept_sha256"] for i in range(len(texts))] == [sha256(w).hexdigest() for w in want]
+    assert [got[i]["text"] for i in range(len(texts))] == [w.decode(errors="replace") for w in want]
