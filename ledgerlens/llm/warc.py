@@ -64,36 +64,54 @@ def read_members(stream) -> Iterator[bytes]:
         waiting = waiting or stream.read(READ_SIZE)
 
 
+def _stated_sha1(headers: dict[str, str], name: str) -> str | None:
+    """A digest that a record states; null if it has none or one of another kind."""
+    kind, _, digest = headers.get(name, "").partition(":")
+    return digest if kind == "sha1" else None
+
+
 def parse_record(member: bytes) -> Record:
     """Headers and block of a record; the block is exactly as long as its Content-Length says."""
     end = member.find(b"\r\n\r\n")
     lines = member[:end].decode("utf-8", "surrogatepass").split("\r\n")
     if end < 0 or not lines[0].startswith("WARC/"):
         raise ValueError("not a WARC record")
-    headers = dict(line.split(": ", 1) for line in lines[1:])
+    headers = {name: value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
     start, length = end + 4, int(headers["Content-Length"])
     block = member[start:start + length]
     if len(block) != length or member[start + length:] != b"\r\n\r\n":
         raise ValueError(f"record {headers.get('WARC-Record-ID')} is not as long as its Content-Length")
-    if headers["WARC-Block-Digest"] != "sha1:" + payload_digest(block):
+    if _stated_sha1(headers, "WARC-Block-Digest") not in (None, payload_digest(block)):
         raise ValueError(f"record {headers.get('WARC-Record-ID')} does not match its digest")
     return Record(headers, block)
 
 
 def _page_of(record_id: str | None) -> int | None:
-    number = (record_id or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The page number in a record id written by :func:`write_archives`; null for other ids."""
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+    return int(found[1]) if found else None
 
 
 def _read_page(record: Record) -> tuple:
-    """Columns of :func:`read_archives`; the payload of a response must match its digest."""
-    head, _, payload = record.block.partition(b"\r\n\r\n")
-    kind, digest = record.headers["WARC-Type"], record.headers["WARC-Payload-Digest"].removeprefix("sha1:")
-    length = int(re.search(rb"Content-Length: (\d+)", head)[1])
-    if kind == "response" and (len(payload) != length or payload_digest(payload) != digest):
-        raise ValueError(f"payload of {record.headers['WARC-Record-ID']} does not match its digest")
-    return (_page_of(record.headers["WARC-Record-ID"]), record.headers.get("WARC-Target-URI"), kind, length, digest,
-            _page_of(record.headers.get("WARC-Refers-To")), payload if kind == "response" else None)
+    """Columns of :func:`read_archives`; a payload must match the length and the digest that its record states.
+
+    Only HTTP records have a head before the payload. A revisit has no payload of its own.
+    """
+    headers, payload, length = record.headers, record.block, None
+    kind, digest = headers["WARC-Type"], _stated_sha1(headers, "WARC-Payload-Digest")
+    if headers.get("Content-Type", "").startswith("application/http"):
+        head, _, payload = record.block.partition(b"\r\n\r\n")
+        stated = re.search(rb"(?im)^Content-Length:[ \t]*(\d+)", head)
+        length = int(stated[1]) if stated else None
+    if kind == "revisit":
+        payload = None
+    else:
+        own = payload_digest(payload)
+        if length not in (None, len(payload)) or digest not in (None, own):
+            raise ValueError(f"payload of {headers.get('WARC-Record-ID')} does not match its length or digest")
+        length, digest = len(payload), own
+    return (_page_of(headers.get("WARC-Record-ID")), headers.get("WARC-Target-URI"), kind, length, digest,
+            _page_of(headers.get("WARC-Refers-To")), payload)
 
 
 PAGE_SCHEMA = ("page_id long, target_uri string, record_type string, payload_bytes long, payload_digest string, "
