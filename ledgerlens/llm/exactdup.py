@@ -3,7 +3,8 @@
 Equal rows meet first within each input partition, then within a salted part
 of their digest group, and only one winner per salt reaches the last step.
 The text itself is part of the key in every step, so a digest that two texts
-share never merges them.
+share never merges them. The rows of a large group learn its winner in several
+tasks.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.staging import stored
+from ledgerlens.llm.staging import join_spread, stored
 
 SALTS = 32
 
@@ -33,14 +34,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
               .groupBy("digest", "salt", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("n")))
     winners = stored(salted.groupBy("digest", "body").agg(F.max("keep_id").alias("keep_id"), F.sum("n").alias("group_size")).drop("body"), "copies")
 
-    by_digest = winners.groupBy("digest").agg(F.count("*").alias("texts"), F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
     light = rows.select("id", "digest")
     shared = winners.groupBy("digest").count().filter("count > 1").select("digest")
     if shared.isEmpty():
-        judged = light.join(by_digest.drop("texts"), "digest")
+        judged = join_spread(light, winners, ["digest"], "group_size", ["id"])
     else:  # different texts with one digest: these rows are told apart by their text
         bodies = rows.join(winners.join(shared, "digest", "left_semi"), ["digest"]).filter(F.col("id").eqNullSafe(F.col("keep_id")))
         bodies = bodies.groupBy("digest", "body").agg(F.max(F.struct("keep_id", "group_size")).alias("top")).select("digest", "body", "top.*")
-        judged = (light.join(by_digest.filter("texts = 1").drop("texts"), "digest")
+        judged = (join_spread(light, winners.join(shared, "digest", "left_anti"), ["digest"], "group_size", ["id"])
                   .unionByName(rows.join(bodies, ["digest", "body"]).drop("body")))
     return judged.select(F.col("id").alias(id_col), "digest", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
