@@ -9,12 +9,15 @@ have equal cores, and only cores that occur twice need a closer look.
 Pieces (the windows of one anchor) that equal another piece are repeated as a
 whole. For all others, the pieces with one core are joined to a text in which
 the core is a single symbol, and its suffix array brings equal windows together.
+Where very many different pieces have one core, each is halved: the windows of a
+half have more bytes in common, and these become the core of a smaller group.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 from xxhash import xxh3_64_intdigest
 
-from ledgerlens.llm.staging import stored
+from ledgerlens.llm.staging import join_spread, stored
 from ledgerlens.llm.suffixes import suffix_array
 
 LENGTH = 400
@@ -40,11 +43,12 @@ BLOCK = 1 << 20
 TEXT_SYMBOLS = 200_000
 """Symbols after which a suffix array is closed at the next core."""
 
-GROUP_PIECES = 20_000
-"""Different pieces of one core up to which a task sorts them; beyond, every window is counted by its own hash."""
+GROUP_PIECES = 2_000
+"""Different pieces of one core that are sorted together; larger groups are halved first."""
 
 _ANCHORS = "doc long, text_hash long, core long, piece long, at int, first int, last int"
 _SPANS = "doc long, text_hash long, first int, last int"
+_EDGES = "core long, doc long, text_hash long, at int, first int, last int, before binary, after binary"
 
 
 def _anchors(data: bytes) -> Iterator[tuple[int, int, int]]:
@@ -102,13 +106,13 @@ def _shared(strings: list[bytes]) -> list[int]:
 def _repeated_starts(groups: list[pd.DataFrame]) -> Iterator[tuple[int, int]]:
     """Row and offset before the anchor of every window that the pieces of one core share."""
     text: list[int] = []
-    owners: list[tuple[int, int, int]] = []  # where a piece begins in the text, its row, its bytes before the anchor
+    owners: list[tuple[int, int, int, int]] = []  # where a piece begins in the text, its row, its bytes before the core, and its group's edge
     for core, group in enumerate(groups):
-        before, after = group["before"].tolist(), group["after"].tolist()
+        before, after, edge = group["before"].tolist(), group["after"].tolist(), int(group["edge"].iloc[0])
         left, right = _shared([b[::-1] for b in before]), _shared(after)
         for row, b, a, l, r in zip(group.index, before, after, left, right):
-            if l + r >= EDGE:  # otherwise no window has a match
-                owners.append((len(text), row, l))
+            if l + r >= edge:  # otherwise no window has a match
+                owners.append((len(text), row, l, edge))
                 text += [c + 2 for c in b[len(b) - l:]] + [258 + core] + [c + 2 for c in a[:r]] + [1]
     if not owners:
         return
@@ -116,15 +120,15 @@ def _repeated_starts(groups: list[pd.DataFrame]) -> Iterator[tuple[int, int]]:
     order = suffix_array(text)
     line = np.array(text, np.uint32).tobytes()
     found = bytearray(len(text))
-    windows = np.zeros(len(text), bool)
-    for (begin, _, l), end in zip(owners, [*(o[0] for o in owners[1:]), len(text) - 1]):
-        windows[begin:max(begin, min(begin + l, end - 2 - EDGE) + 1)] = True
-    order = [at for at in order if windows[at]]  # equal windows stay neighbours
-    width = 4 * (EDGE + 1)
+    widths = np.zeros(len(text), np.int64)  # bytes of the window that starts here, 0 for none
+    for (begin, _, l, edge), end in zip(owners, [*(o[0] for o in owners[1:]), len(text) - 1]):
+        widths[begin:max(begin, min(begin + l, end - 2 - edge) + 1)] = 4 * (edge + 1)
+    widths = widths.tolist()
+    order = [at for at in order if widths[at]]  # equal windows stay neighbours
     for a, b in zip(order, order[1:]):
-        if line[4 * a:4 * a + width] == line[4 * b:4 * b + width]:
+        if line[4 * a:4 * a + widths[a]] == line[4 * b:4 * b + widths[a]]:
             found[a] = found[b] = 1
-    for begin, row, l in owners:
+    for begin, row, l, _ in owners:
         for offset in range(l + 1):
             if found[begin + offset]:
                 yield row, l - offset
@@ -164,14 +168,54 @@ def _sort_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield spans(waiting)
 
 
-def _list_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every window of a piece by the hash of its bytes outside the core."""
+def _list_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The bytes around the core of each listed piece of a text."""
+    names = [column.split()[0] for column in _EDGES.split(", ")]
     for batch in batches:
-        for row in batch.itertuples(index=False):
-            offsets = range(row.at - row.last, row.at - row.first + 1)
-            edges = [row.before[len(row.before) - o:] + row.after[:EDGE - o] for o in offsets]
-            yield pd.DataFrame({"doc": row.doc, "text_hash": row.text_hash, "start": [row.at - o for o in offsets], "core": row.core,
-                                "window": [_signed(xxh3_64_intdigest(e, o)) for e, o in zip(edges, offsets)]})
+        rows = []
+        for doc, text_hash, text, pieces in zip(batch["doc"].tolist(), batch["text_hash"].tolist(), batch["text"], batch["pieces"]):
+            data = text.encode("utf-8", "surrogatepass")
+            for piece in pieces:
+                at, first, last = piece["at"], piece["first"], piece["last"]
+                rows.append((piece["core"], doc, text_hash, at, first, last, data[first:at], data[at + CORE:last + LENGTH]))
+            if len(rows) > 50_000:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+        yield pd.DataFrame(rows, columns=names)
+
+
+def _halves(pieces: DataFrame, edge: int) -> DataFrame:
+    """Each piece as up to two: windows with few bytes before the core, whose core grows to the right, and the others, whose core grows to the left."""
+    half = edge // 2
+    later = pieces.filter(f"last >= at - {half}").withColumn("start", F.expr(f"greatest(first, at - {half})")).selectExpr(
+        f"xxhash64(core, 'after', substring(after, 1, {half + 1})) as core", "doc", "text_hash", "at", "start as first", "last",
+        "substring(before, start - first + 1) as before", f"substring(after, {half + 2}) as after")
+    earlier = pieces.filter(f"first < at - {half}").withColumn("stop", F.expr(f"least(last, at - {half + 1})")).selectExpr(
+        f"xxhash64(core, 'before', substring(before, at - first - {half}, {half + 1})) as core", "doc", "text_hash", f"at - {half + 1} as at",
+        "first", "stop as last", f"substring(before, 1, at - first - {half + 1}) as before", f"substring(after, 1, stop - at + {edge}) as after")
+    return later.unionByName(earlier)
+
+
+def _small_groups(pieces: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Different pieces in groups that one task can sort, and the spans that halving has already shown to be repeated.
+
+    Halving ends at single windows, where a group holds no different pieces any more.
+    """
+    edge, groups, repeated = EDGE, [], []
+    while True:
+        sizes = stored(pieces.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1"), "sizes")
+        sized = join_spread(pieces, sizes, ["core"], "n", ["doc", "text_hash", "at", "first"])
+        groups.append(sized.filter(F.col("n") <= GROUP_PIECES).drop("n").withColumn("edge", F.lit(edge)))
+        if sizes.filter(F.col("n") > GROUP_PIECES).isEmpty():
+            break
+        halves = stored(_halves(sized.filter(F.col("n") > GROUP_PIECES), edge), "halves")
+        edge //= 2
+        same = ["core", "before", "after"]
+        kinds = stored(halves.groupBy(same).agg(F.count("*").alias("copies"), F.min(F.struct("doc", "text_hash", "at", "first", "last")).alias("place")), "kinds")
+        copied = join_spread(halves, kinds.filter("copies > 1").drop("place"), same, "copies", ["doc", "text_hash", "at", "first"])
+        repeated.append(copied.select("doc", "text_hash", "first", "last"))
+        pieces = kinds.select("core", "place.*", "before", "after")
+    return reduce(DataFrame.unionByName, groups), repeated
 
 
 def _keyed(docs: DataFrame, id_col: str, text: str) -> DataFrame:
@@ -189,31 +233,21 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     """
     rows = _keyed(docs, id_col, text).drop("id")
     pieces = stored(rows.filter(F.octet_length("text") >= LENGTH).mapInPandas(_list_pieces, _ANCHORS), "pieces")
-    cores = (pieces.groupBy("core").agg(F.count("*").alias("n"), F.min("piece").alias("low"), F.max("piece").alias("high"))
-             .filter("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed")))
-    places = stored(pieces.join(cores.hint("shuffle_hash"), "core"), "places")
+    cores = stored(pieces.groupBy("core").agg(F.count("*").alias("n"), (F.min("piece") != F.max("piece")).alias("mixed")).filter("n > 1"), "cores")
+    places = stored(join_spread(pieces, cores, ["core"], "n", ["doc", "text_hash", "at"]).drop("n"), "places")
 
     # One place of each different piece stands for all; what equals another piece is repeated as a whole.
-    place = F.struct("doc", "text_hash", "at", "first", "last")
-    kinds = stored(places.filter("mixed").groupBy("core", "piece").agg(F.count("*").alias("copies"), F.min(place).alias("place")), "kinds")
-    copied = (places.filter("mixed").join(kinds.filter("copies > 1").select("core", "piece"), ["core", "piece"], "left_semi")
-              .unionByName(places.filter("not mixed")).select("doc", "text_hash", "first", "last"))
-
-    sizes = kinds.groupBy("core").agg(F.count("*").alias("kinds"))
-    edges = stored(kinds.select("core", "place.*").join(rows, ["doc", "text_hash"])
-                   .withColumn("bytes", F.col("text").cast("binary"))
-                   .select("core", "doc", "text_hash", "at", "first", "last",
-                           F.expr("substring(bytes, first + 1, at - first)").alias("before"),
-                           F.expr(f"substring(bytes, at + {CORE} + 1, last + {LENGTH} - at - {CORE})").alias("after"))
-                   .dropDuplicates(["core", "doc", "text_hash", "at", "first"])
-                   .join(sizes, "core"), "edges")
-    sorted_spans = (edges.filter(F.col("kinds") <= GROUP_PIECES).drop("kinds").repartition("core").sortWithinPartitions("core")
-                    .mapInPandas(_sort_groups, _SPANS))
-    windows = (edges.filter(F.col("kinds") > GROUP_PIECES).drop("kinds")
-               .mapInPandas(_list_windows, "doc long, text_hash long, start int, core long, window long"))
-    again = windows.groupBy("core", "window").count().filter("count > 1").drop("count")
-    counted = windows.join(again, ["core", "window"], "left_semi").select("doc", "text_hash", F.col("start").alias("first"), F.col("start").alias("last"))
-    return copied.unionByName(sorted_spans).unionByName(counted)
+    mixed = places.filter("mixed")
+    kinds = stored(mixed.groupBy("core", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "text_hash", "at", "first", "last")).alias("place")), "kinds")
+    copied = join_spread(mixed, kinds.filter("copies > 1").drop("place"), ["core", "piece"], "copies", ["doc", "text_hash", "at"])
+    whole = copied.unionByName(places.filter("not mixed"), allowMissingColumns=True).select("doc", "text_hash", "first", "last")
+
+    wanted = (kinds.select("core", "place.*").groupBy("doc", "text_hash")
+              .agg(F.collect_list(F.struct("core", "at", "first", "last")).alias("pieces")))
+    edges = stored(rows.join(wanted, ["doc", "text_hash"]).mapInPandas(_list_edges, _EDGES), "edges")
+    groups, halved = _small_groups(edges)
+    found = groups.repartition("core").sortWithinPartitions("core").mapInPandas(_sort_groups, _SPANS)
+    return reduce(DataFrame.unionByName, [whole, *halved, found])
 
 
 _CUT = StructType().add("kept", BinaryType()).add("n_bytes", LongType()).add("n_removed", LongType()).add("n_spans", LongType())
