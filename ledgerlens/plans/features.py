@@ -160,6 +160,9 @@ CARD_VELOCITY_SQL = _frame_sql(_CARD_ORDER, "user_id,card", ", ".join(
     f"{_count(w, i)} AS card_txn_count_{w}" for w, i in _VELOCITY_WINDOWS.items()))
 USER_VELOCITY_SQL = _frame_sql(_USER_ORDER, "user_id", ", ".join(
     f"{_count(w, i)} AS user_txn_count_{w}" for w, i in _VELOCITY_WINDOWS.items()))
+SHORT_VELOCITY_SQL = {
+    level: _frame_sql(order, keys, f"{_count('5min', '5 MINUTE')} AS {level}_txn_count_5min")
+    for level, order, keys in (("card", _CARD_ORDER, "user_id,card"), ("user", _USER_ORDER, "user_id"))}
 
 
 def _spend_sql(order: str, keys: str, level: str) -> str:

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.exprs import round_half_up
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import lookups, profiling
-from ledgerlens.params import Period
+from ledgerlens.params import FEATURES, MINUTE_US, Period
 from ledgerlens.plans import features as feature_jobs
 from ledgerlens.sources.tables import read_table, scan_period as scan
 
+_WINDOWS = ("30d", "365d")
+CANDIDATE_FEATURES = [
+    "day_of_week", "is_weekend", "is_night", "hour_sin", "hour_cos", "is_online", "minutes_since_last_txn", "mcc_frequency",
+    *(f"{level}_txn_count_{w}" for level in ("card", "user") for w in ("5min", "60min", "1440min", *_WINDOWS)),
+    *(f"{level}_spend_{stat}_{w}" for level in ("card", "user") for stat in ("mean", "std") for w in _WINDOWS),
+    *(f"{level}_amount_zscore_{w}" for level in ("card", "user") for w in _WINDOWS),
+    *(f"{level}_is_new_{place}" for level in ("card", "user") for place in ("merchant", "state", "city")),
+    "distinct_cards_used_1440min",
+]
+
 
 def txns(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "card_txns")
@@ -60,6 +74,22 @@ def fraud_signal(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.fraud_signal(txns(spark, folder))
 
 
+def candidate_feature_signal(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each engineered feature separates fraud, with a 5-minute velocity window beside those the models use.
+
+    Values are compared before missing history is filled. Amount z-scores lie on
+    both sides of 0, so they are compared by difference, all others by ratio.
+    """
+    t = txns(spark, folder)
+    params = replace(FEATURES, velocity_windows={"5min": 5 * MINUTE_US, **FEATURES.velocity_windows})
+    table = feat.feature_table(t, feat.fit_mcc_frequency(t), params=params)
+    signal = profiling.fraud_signal(table, CANDIDATE_FEATURES)
+    by_difference = F.col("feature").contains("zscore")
+    return signal.withColumns({
+        "multiplier": F.when(~by_difference, F.col("multiplier")),
+        "difference": F.when(by_difference, round_half_up(F.col("fraud_mean") - F.col("legit_mean"), 2))})
+
+
 def signal_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.signal_ranking(profiling.fraud_signal(txns(spark, folder)))
 
@@ -198,6 +228,21 @@ FRAUD_SIGNAL_SQL = "\nUNION ALL\n".join(
 FROM card_txns""" for c in _SIGNAL_COLS
 )
 
+CANDIDATE_FEATURE_SIGNAL_SQL = "WITH f AS (SELECT * FROM (SELECT transaction_id, is_fraud, coalesce(use_chip = 'online', false) AS is_online FROM card_txns)" + "".join(
+    f"\nJOIN ({sql}) USING (transaction_id)" for sql in (
+        feature_jobs.TEMPORAL_FEATURES_SQL, feature_jobs.MINUTES_SINCE_LAST_TXN_SQL, feature_jobs.MCC_FREQUENCY_ENCODING_SQL,
+        feature_jobs.CARD_VELOCITY_SQL, feature_jobs.USER_VELOCITY_SQL, *feature_jobs.SHORT_VELOCITY_SQL.values(), feature_jobs.CARD_SPEND_STATS_SQL,
+        feature_jobs.USER_SPEND_STATS_SQL, feature_jobs.AMOUNT_ZSCORES_SQL, feature_jobs.NOVELTY_FLAGS_SQL, feature_jobs.DISTINCT_CARDS_USED_SQL)
+) + "),\nm AS (" + "\nUNION ALL ".join(
+    f"SELECT '{c}' AS feature, avg({c}::DOUBLE) FILTER (WHERE is_fraud) AS fraud_mean, avg({c}::DOUBLE) FILTER (WHERE NOT is_fraud) AS legit_mean FROM f"
+    for c in CANDIDATE_FEATURES
+) + """)
+SELECT *, fraud_mean > legit_mean AS signal,
+  CASE WHEN feature NOT LIKE '%zscore%' THEN round(fraud_mean / CASE WHEN legit_mean = 0 THEN 0.0001 ELSE legit_mean END, 2) END AS multiplier,
+  CASE WHEN feature LIKE '%zscore%' THEN round(fraud_mean - legit_mean, 2) END AS difference
+FROM m
+"""
+
 SIGNAL_RANKING_SQL = f"""
 WITH s AS ({FRAUD_SIGNAL_SQL}), r AS (
   SELECT CASE WHEN multiplier > 1 THEN 'above' ELSE 'below' END AS side, feature, multiplier
