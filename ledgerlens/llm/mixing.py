@@ -44,56 +44,74 @@ def share_targets(sizes: Mapping, weights: Mapping, total: float, max_copies: in
     return targets
 
 
+def _push_flow(heads: Sequence[int], room: list[int], leaving: Sequence[Sequence[int]]) -> None:
+    """Send all that fits from node 0 to node 1, along many shortest paths in each pass; arc ``a`` and its reverse ``a ^ 1`` share their room."""
+    while True:
+        depth = [-1] * len(leaving)
+        depth[0] = 0
+        queue = deque([0])
+        while queue:
+            here = queue.popleft()
+            for arc in leaving[here]:
+                if room[arc] and depth[heads[arc]] < 0:
+                    depth[heads[arc]] = depth[here] + 1
+                    queue.append(heads[arc])
+        if depth[1] < 0:
+            return
+        tried = [0] * len(leaving)  # arcs of each node that lead no further in this pass
+        path: list[int] = []
+        while True:
+            here = heads[path[-1]] if path else 0
+            if here == 1:
+                amount = min(room[arc] for arc in path)
+                for arc in path:
+                    room[arc] -= amount
+                    room[arc ^ 1] += amount
+                del path[next(i for i, arc in enumerate(path) if not room[arc]):]
+                continue
+            arcs = leaving[here]
+            while tried[here] < len(arcs) and not (room[arcs[tried[here]]] and depth[heads[arcs[tried[here]]]] == depth[here] + 1):
+                tried[here] += 1
+            if tried[here] < len(arcs):
+                path.append(arcs[tried[here]])
+            elif path:
+                tried[heads[path.pop() ^ 1]] += 1
+            else:
+                break
+
+
 def route_words(patterns: Mapping[tuple, int], quotas: Mapping[object, int], max_copies: int = 2) -> dict[tuple, int]:
     """Words to take from each pattern so that the quotas fill at the least cost of repetition.
 
-    Successive shortest paths: pattern -> source -> quota, where copy ``k`` of a
-    pattern costs ``k - 1`` a word.
+    Copy ``k`` of a pattern costs ``k - 1`` a word, and nothing else costs
+    anything. So the cheapest flow fills the quotas with first copies as far as
+    they go, then makes room for second copies, and so on; words already routed
+    may change their source, never their pattern.
     """
-    nodes = {"from": 0, "to": 1}
-    arcs: list[list[int]] = []  # head, capacity left, cost; the reverse arc has the number with the last bit flipped
-    leaving: list[list[int]] = [[], []]
-
-    def node(key) -> int:
-        if key not in nodes:
-            nodes[key] = len(leaving)
-            leaving.append([])
-        return nodes[key]
-
-    def connect(tail: int, head: int, capacity: int, cost: int) -> None:
-        for a, b, room, price in ((tail, head, capacity, cost), (head, tail, 0, -cost)):
-            leaving[a].append(len(arcs))
-            arcs.append([b, room, price])
-
-    for pattern, size in patterns.items():
-        here = node(("pattern", pattern))
-        for copy in range(max_copies):
-            connect(0, here, size, copy)
+    sources = {source: 2 + len(patterns) + i for i, source in enumerate(quotas)}
+    heads: list[int] = []
+    room: list[int] = []
+    leaving: list[list[int]] = [[] for _ in range(2 + len(patterns) + len(sources))]
+
+    def connect(tail: int, head: int, capacity: int) -> None:
+        leaving[tail].append(len(heads))
+        leaving[head].append(len(heads) + 1)
+        heads.extend((head, tail))
+        room.extend((capacity, 0))
+
+    for here, pattern in enumerate(patterns, 2):  # the first arcs, so that pattern i has arc 2 i
+        connect(0, here, 0)
+    for here, (pattern, size) in enumerate(patterns.items(), 2):
         for source in pattern:
-            connect(here, node(("source", source)), max_copies * size, 0)
+            if source in sources:
+                connect(here, sources[source], max_copies * size)
     for source, quota in quotas.items():
-        connect(node(("source", source)), 1, quota, 0)
-
-    while True:
-        cost, via, queue = {0: 0}, {}, deque([0])
-        while queue:
-            here = queue.popleft()
-            for arc in leaving[here]:
-                head, room, price = arcs[arc]
-                if room > 0 and cost[here] + price < cost.get(head, float("inf")):
-                    cost[head], via[head] = cost[here] + price, arc
-                    queue.append(head)
-        if 1 not in via:
-            break
-        path, here = [], 1
-        while here:
-            path.append(via[here])
-            here = arcs[via[here] ^ 1][0]
-        amount = min(arcs[arc][1] for arc in path)
-        for arc in path:
-            arcs[arc][1] -= amount
-            arcs[arc ^ 1][1] += amount
-    return {p: sum(arcs[arc][1] for arc in leaving[nodes["pattern", p]] if arcs[arc][0] == 0) for p in patterns}
+        connect(sources[source], 1, quota)
+    for _ in range(max_copies):
+        for i, size in enumerate(patterns.values()):
+            room[2 * i] += size
+        _push_flow(heads, room, leaving)
+    return {pattern: room[2 * i + 1] for i, pattern in enumerate(patterns)}
 
 
 def seeded_order(id_col: str, seed: int) -> Column:
