@@ -6,18 +6,20 @@ A card is ``(user_id, card)``; a user spans all of its cards. Rows of an
 entity are ordered by ``(timestamp, transaction_id)``.
 
 None of these windows is partitioned by the entity alone: look-back frames
-use the time-sliced prefix sums of :mod:`ledgerlens.functions.frames`,
-first-seen flags use aggregation (partial, map-side) plus a join on the row
-id, and the cross-card count is a running sum over a user's time slices.
+and the cross-card count are computed in the time slices of
+:mod:`ledgerlens.functions.frames`, and first-seen flags use aggregation
+(partial, map-side).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.exprs import flag, hour_angle, micros, weekday_monday0
-from ledgerlens.functions.frames import distinct_in_window, lagged_frame_sums, previous_times
+from ledgerlens.functions.frames import DEFAULT_SLICE_US, add_distinct, add_frame_sums, beside_history, own_rows, previous_times, time_slice
 from ledgerlens.params import ERROR_FLAG_PATTERNS, FEATURES, FIT_PERIOD, FeatureParams, Period
 from ledgerlens.sources.tables import in_years
 
@@ -54,6 +56,53 @@ def _frame_values(amount: Column) -> dict[str, Column]:
     }
 
 
+def _all_windows(params: FeatureParams) -> dict[str, int]:
+    return {**params.velocity_windows, **params.spend_windows}
+
+
+def _frame_columns(level: str, params: FeatureParams) -> list[Column]:
+    """Counts, spend mean and deviation of a level from its frame sums."""
+    cols = [F.col(f"{level}_n_{name}").cast("int").alias(f"{level}_txn_count_{name}") for name in params.velocity_windows]
+    for name in params.spend_windows:
+        n = F.col(f"{level}_n_{name}")
+        sx = F.col(f"{level}_sx_{name}")
+        enough = n >= params.min_spend_values
+        mean = sx.cast("double") / n.cast("double") / 100.0
+        numer = (n.cast("decimal(38,0)") * F.col(f"{level}_sxx_{name}")) - (sx.cast("decimal(38,0)") * sx.cast("decimal(38,0)"))
+        var = numer.cast("double") / (n * (n - 1)).cast("double") / 10_000.0
+        cols.append(F.when(enough, mean).alias(f"{level}_spend_mean_{name}"))
+        cols.append(F.when(enough, F.sqrt(var)).alias(f"{level}_spend_std_{name}"))
+    return cols
+
+
+def _framed(rows: DataFrame, level: str, params: FeatureParams) -> DataFrame:
+    values = _frame_values(F.col("amount"))
+    windows = {"n": _all_windows(params), "sx": params.spend_windows, "sxx": params.spend_windows}
+    if not params.spend_windows:
+        values = {"n": values["n"]}
+    return add_frame_sums(rows, LEVEL_KEYS[level], ID, values, windows, level)
+
+
+def with_history(
+    txns: DataFrame,
+    levels: tuple[str, ...] = ("card", "user"),
+    params: FeatureParams = FEATURES,
+    slice_us: int | None = None,
+    at: DataFrame | None = None,
+) -> DataFrame:
+    """All columns of ``txns`` with the history features of the ``levels`` and ``{level}_prev_us``, from one shuffle.
+
+    Rows without a user, or without a card where cards count, are left out. With ``at``, the rows are those of ``at``,
+    each seen as one more transaction after all earlier ones.
+    """
+    keys = LEVEL_KEYS["card"] if "card" in levels else LEVEL_KEYS["user"]
+    rows = beside_history(txns, keys, "timestamp", ID, ["amount"], max(_all_windows(params).values()), slice_us, at)
+    for level in levels:
+        rows = _framed(rows, level, params)
+    columns = (txns if at is None else at).columns
+    return own_rows(rows, columns, *[c for level in levels for c in (*_frame_columns(level, params), F.col(f"{level}_prev_us"))]).dropna(subset=keys)
+
+
 def history_frames(
     txns: DataFrame,
     level: str,
@@ -69,27 +118,10 @@ def history_frames(
     windows of ``params`` are computed, and spend sums only for spend windows.
     With ``at``, the rows are those of ``at``, each seen as one more transaction after all earlier ones.
     """
-    keys = LEVEL_KEYS[level]
-    windows = dict(params.velocity_windows)
-    windows.update(params.spend_windows)
-    values = _frame_values(F.col("amount"))
-    if not params.spend_windows:
-        values = {"n": values["n"]}
-    framed = lagged_frame_sums(txns, keys, "timestamp", ID, ID, values, windows, slice_us, at)
-    cols = [F.col(ID)]
-    for name in params.velocity_windows:
-        cols.append(F.col(f"n_{name}").cast("int").alias(f"{level}_txn_count_{name}"))
-    for name in params.spend_windows:
-        n = F.col(f"n_{name}")
-        sx = F.col(f"sx_{name}")
-        enough = n >= params.min_spend_values
-        mean = sx.cast("double") / n.cast("double") / 100.0
-        numer = (n.cast("decimal(38,0)") * F.col(f"sxx_{name}")) - (sx.cast("decimal(38,0)") * sx.cast("decimal(38,0)"))
-        var = numer.cast("double") / (n * (n - 1)).cast("double") / 10_000.0
-        cols.append(F.when(enough, mean).alias(f"{level}_spend_mean_{name}"))
-        cols.append(F.when(enough, F.sqrt(var)).alias(f"{level}_spend_std_{name}"))
-    cols.append(F.col("prev_ts_us"))
-    return framed.select(*cols)
+    needed = [*LEVEL_KEYS[level], "timestamp", ID]
+    asking = None if at is None else at.select(*needed)
+    rows = with_history(txns.select(*needed, "amount"), (level,), params, slice_us, asking)
+    return rows.drop(*needed[:-1], "amount").withColumnRenamed(f"{level}_prev_us", "prev_ts_us")
 
 
 def minutes_since_last_txn(txns: DataFrame, frames: DataFrame | None = None) -> DataFrame:
@@ -143,10 +175,11 @@ NOVELTY = [
 ]
 
 
-def _places_used(txns: DataFrame) -> DataFrame:
-    """One row per transaction and kind of place that can be new: ``_k`` tells kind, entity and place."""
+def _places_used(txns: DataFrame, of: Iterable[int] = range(len(NOVELTY))) -> DataFrame:
+    """One row per transaction and kind of place that can be new: ``_k`` tells kind (a position in ``NOVELTY``), entity and place."""
     kinds = []
-    for idx, (_, keys, value, sentinel) in enumerate(NOVELTY):
+    for idx in of:
+        _, keys, value, sentinel = NOVELTY[idx]
         ok = F.col(value).isNotNull()
         if sentinel is not None:
             ok = ok & (F.col(value) != F.lit(sentinel))
@@ -161,27 +194,37 @@ def _places_used(txns: DataFrame) -> DataFrame:
     return txns.select("timestamp", ID, F.explode(F.array(*kinds)).alias("_k")).where(F.col("_k").isNotNull())
 
 
-def _mark_kinds(txns: DataFrame, marks: DataFrame) -> DataFrame:
-    """The six flags of every transaction; ``marks`` lists the (id, kind) pairs that are set."""
-    per_row = marks.groupBy(ID).agg(F.collect_set("kind").alias("_kinds"))
-    joined = txns.select(ID).join(per_row, ID, "left")
-    return joined.select(
-        ID,
-        *[flag(F.coalesce(F.array_contains("_kinds", F.lit(idx)), F.lit(False))).alias(name)
-          for idx, (name, _, _, _) in enumerate(NOVELTY)],
-    )
+def _flags(is_set: Callable[[int], Column]) -> list[Column]:
+    return [flag(F.coalesce(is_set(idx), F.lit(False))).alias(name) for idx, (name, _, _, _) in enumerate(NOVELTY)]
+
+
+def _first_uses(txns: DataFrame, slice_us: int = DEFAULT_SLICE_US) -> DataFrame:
+    """Transactions that are a card's or a user's first with some place: user, time slice ``_s``, id and ``_bits``.
+
+    ``_bits`` has a bit for each of ``NOVELTY``; a transaction has a row for each kind of place, with bits of their own.
+    Partial aggregation absorbs hot cards. A user's first use of a place is the earliest of its cards' first uses.
+    """
+    card_kinds = [idx for idx, (_, keys, _, _) in enumerate(NOVELTY) if "card" in keys]
+    used = _places_used(txns, card_kinds).select("timestamp", ID, "_k.*")
+    place = ["kind", "user_id", "merchant", "text"]
+    firsts = used.groupBy(*place, "card").agg(F.min(F.struct("timestamp", ID)).alias("_first"))
+    of_user = F.min("_first").over(Window.partitionBy(*place)) == F.col("_first")
+    # The user's flag follows the card's in NOVELTY.
+    bits = F.when(of_user, F.lit(3)).otherwise(F.lit(1))
+    return firsts.select("user_id", time_slice(micros("_first.timestamp"), slice_us).alias("_s"), F.col(f"_first.{ID}").alias(ID),
+                          (bits * F.element_at(F.array(*[F.lit(1 << idx) for idx in range(len(NOVELTY))]), F.col("kind") + 1)).alias("_bits"))
+
+
+def _first_use_flags() -> list[Column]:
+    return _flags(lambda idx: F.col("_bits").bitwiseAND(1 << idx) != 0)
 
 
 def novelty_flags(txns: DataFrame) -> DataFrame:
     """1 on an entity's first row with a merchant / state / city, else 0.
 
-    One aggregation over all six (entity, value) kinds finds the first row
-    of each pair (the min of ``(timestamp, transaction_id)``); partial
-    aggregation absorbs hot entities. The first-row ids are then joined back
-    on the unique transaction id. Null values and the ONLINE sentinel give 0.
+    The first row is the least by ``(timestamp, transaction_id)``. Null values and the ONLINE sentinel give 0.
     """
-    firsts = _places_used(txns).groupBy("_k").agg(F.min(F.struct("timestamp", ID)).alias("_first"))
-    return _mark_kinds(txns, firsts.select(F.col("_first").getField(ID).alias(ID), F.col("_k.kind").alias("kind")))
+    return txns.select(ID).join(_first_uses(txns).groupBy(ID).agg(F.sum("_bits").alias("_bits")), ID, "left").select(ID, *_first_use_flags())
 
 
 def novelty_flags_at(requests: DataFrame, txns: DataFrame) -> DataFrame:
@@ -189,19 +232,24 @@ def novelty_flags_at(requests: DataFrame, txns: DataFrame) -> DataFrame:
     asked = _places_used(requests).withColumnRenamed("timestamp", "_at")
     firsts = _places_used(txns).groupBy("_k").agg(F.min("timestamp").alias("_first"))
     new = asked.join(firsts, "_k", "left").where(F.col("_first").isNull() | (F.col("_first") >= F.col("_at")))
-    return _mark_kinds(requests, new.select(ID, F.col("_k.kind").alias("kind")))
+    per_row = new.groupBy(ID).agg(F.collect_set("_k.kind").alias("_kinds"))
+    return requests.select(ID).join(per_row, ID, "left").select(ID, *_flags(lambda idx: F.array_contains("_kinds", F.lit(idx))))
 
 
 # --- cross-card count -------------------------------------------------------------
 
+CARDS_USED = "distinct_cards_used_1440min"
+CARD_SLICE_US = 30 * DEFAULT_SLICE_US
+
 def distinct_cards_used(txns: DataFrame, window_us: int = FEATURES.cross_card_window_us) -> DataFrame:
     """Distinct cards among the user's earlier rows with time >= t - window.
 
     Rows are ordered by ``(timestamp, transaction_id)``; earlier rows of equal
     time count.
     """
-    counted = distinct_in_window(txns, ["user_id"], "card", "timestamp", ID, ID, window_us)
-    return counted.withColumnRenamed("n_distinct", "distinct_cards_used_1440min")
+    used = txns.select("user_id", "card", "timestamp", ID)
+    rows = beside_history(used, LEVEL_KEYS["user"], "timestamp", ID, ["card"], window_us, max(window_us, CARD_SLICE_US))
+    return own_rows(add_distinct(rows, LEVEL_KEYS["user"], "card", ID, window_us, CARDS_USED), [ID], F.col(CARDS_USED))
 
 
 # --- encodings and fill values ------------------------------------------------------
@@ -276,26 +324,20 @@ def feature_table(
 ) -> DataFrame:
     """All 38 model features per transaction, plus keys, context and label.
 
-    With ``cold_start`` given, missing history features are filled.
+    With ``cold_start`` given, missing history features are filled. The rows are shuffled once, to their user and
+    time slice, where all look-back features are computed.
     """
-    card = history_frames(txns, "card", params)
-    user = history_frames(txns, "user", params).drop("prev_ts_us")
-    t = micros("timestamp")
-    gap = F.when(F.col("prev_ts_us").isNull(), F.lit(-1.0)).otherwise(
-        (t - F.col("prev_ts_us")).cast("double") / 60_000_000.0
-    )
-    base = temporal_features(txns).select(
-        "*",
-        F.coalesce(F.col("use_chip") == "online", F.lit(False)).cast("tinyint").alias("is_online"),
-    )
-    out = (
-        base.join(card, ID)
-        .join(user, ID)
-        .join(novelty_flags(txns), ID)
-        .join(distinct_cards_used(txns, params.cross_card_window_us), ID)
-        .withColumn("minutes_since_last_txn", gap)
-        .drop("prev_ts_us")
-    )
+    user, card = LEVEL_KEYS["user"], LEVEL_KEYS["card"]
+    longest = max(params.cross_card_window_us, *_all_windows(params).values())
+    slice_us = max(longest, DEFAULT_SLICE_US)
+    rows = beside_history(txns, card, "timestamp", ID, ["amount"], longest, slice_us, bits=_first_uses(txns, slice_us))
+    rows = add_distinct(_framed(rows, "card", params), user, "card", ID, params.cross_card_window_us, CARDS_USED)
+    rows = _framed(rows, "user", params)
+    gap = F.when(F.col("card_prev_us").isNull(), F.lit(-1.0)).otherwise(
+        (F.col("_t") - F.col("card_prev_us")).cast("double") / 60_000_000.0)
+    out = own_rows(rows, txns.columns, *_frame_columns("card", params), *_frame_columns("user", params), *_first_use_flags(),
+                   F.col(CARDS_USED), gap.alias("minutes_since_last_txn")).dropna(subset=card)
+    out = temporal_features(out).withColumn("is_online", F.coalesce(F.col("use_chip") == "online", F.lit(False)).cast("tinyint"))
     out = apply_mcc_frequency(out, mcc_encoding)
     out = zscore_columns(out, params)
     derived = {"is_refund": F.col("amount") < 0, "is_high_value": F.col("amount") >= params.high_value_amount}

@@ -153,3 +153,20 @@ def test_distinct_cards_of_a_user_with_many_cards(spark):
     day = dt.timedelta(days=1)
     expected = {r[0]: len({e[2] for e in rows[:i] if e[3] >= r[3] - day} - {None}) for i, r in enumerate(rows)}
     assert got == expected and max(got.values()) > 64
+
+
+def test_frames_reach_the_last_row_before_a_long_pause(spark):
+    """A purchase years back, on another card too, is still the frame's extra row."""
+    rows = [("L1", 6, 1, dt.datetime(2001, 3, 1, tzinfo=UTC), 8.0), ("L2", 6, 2, dt.datetime(2001, 4, 1, tzinfo=UTC), 9.0),
+            ("L3", 6, 1, dt.datetime(2009, 5, 1, tzinfo=UTC), 7.0), ("L4", 6, 1, dt.datetime(2009, 5, 2, tzinfo=UTC), 6.0)]
+    df = spark.createDataFrame(rows, "transaction_id string, user_id long, card short, timestamp timestamp, amount double")
+    both = feat.with_history(df)
+    assert by_id(both, "card_txn_count_365d") == [0, 0, 1, 2]
+    assert by_id(both, "user_txn_count_365d") == [0, 1, 1, 2]
+    assert by_id(both, "user_prev_us")[2] == 986_083_200_000_000
+
+
+def test_feature_table_does_not_join_its_parts_by_id(purchases, capsys):
+    """The rows travel with their history, so no part has to be shuffled again to meet the others."""
+    feat.feature_table(purchases, feat.fit_mcc_frequency(purchases)).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
