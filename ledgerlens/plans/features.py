@@ -68,13 +68,11 @@ def user_spend_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _spend(spark, folder, "user")
 
 
-def amount_zscores(spark: SparkSession, folder: str) -> DataFrame:
-    t = txns(spark, folder)
-    card = feat.history_frames(t, "card", SPEND_ONLY).drop("prev_ts_us")
-    user = feat.history_frames(t, "user", SPEND_ONLY).drop("prev_ts_us")
-    joined = t.select("transaction_id", "amount").join(card, "transaction_id").join(user, "transaction_id")
-    return feat.zscore_columns(joined).select(
-        "transaction_id", "card_amount_zscore_30d", "card_amount_zscore_365d",
+def amount_zscores(spark: SparkSession, folder: str, keep: tuple[str, ...] = ("transaction_id",)) -> DataFrame:
+    """The four amount z-scores of every transaction, after the columns to ``keep``."""
+    t = txns(spark, folder).select(*dict.fromkeys(("transaction_id", "user_id", "card", "timestamp", "amount", *keep)))
+    return feat.zscore_columns(feat.with_history(t, params=SPEND_ONLY), SPEND_ONLY).select(
+        *keep, "card_amount_zscore_30d", "card_amount_zscore_365d",
         "user_amount_zscore_30d", "user_amount_zscore_365d",
     )
 
