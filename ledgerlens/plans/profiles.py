@@ -100,10 +100,9 @@ def class_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def zscore_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """How the four amount z-scores are spread among frauds and among other transactions, clipped at 5."""
-    scores = feature_jobs.amount_zscores(spark, folder)
-    columns = [c for c in scores.columns if c != "transaction_id"]
     # Read twice, for the ranges and for the bins.
-    rows = scores.join(txns(spark, folder).select("transaction_id", "is_fraud"), "transaction_id").drop("transaction_id").checkpoint()
+    rows = feature_jobs.amount_zscores(spark, folder, keep=("is_fraud",)).checkpoint()
+    columns = [c for c in rows.columns if c != "is_fraud"]
     return profiling.class_histograms(rows, columns, clip=5.0)
 
 
