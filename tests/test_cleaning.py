@@ -135,3 +135,11 @@ def _written(spark) -> bool:
     from ledgerlens.sources.artifacts import read_if_written
 
     return read_if_written(spark, audit_path(spark)) is not None
+
+
+def test_dedup_sorts_rows_only_after_their_shuffle(spark, capsys):
+    """A task that reads a large file never sorts all of it."""
+    rows = spark.range(10).selectExpr("id AS user_id", "'a' AS place")
+    cleaning.dedup_transactions(rows, ["user_id"]).explain()
+    plan = capsys.readouterr().out
+    assert "Sort" in plan and "Sort" not in plan[plan.rindex("Exchange"):]
