@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import models
+from ledgerlens.params import FEATURE_COLUMNS
 from ledgerlens.plans import models as jobs
 from ledgerlens.plans import release
 from ledgerlens.sources.tables import read_table
@@ -45,6 +46,18 @@ def test_retraining_fits_once_and_keeps_the_best_rounds(spark, sf0001, monkeypat
     assert report["class_weight"] > 1 and 0 <= report["test_average_precision"] <= 1
 
 
+@pytest.mark.parametrize(("losses", "fitted", "kept"), [([3, 1, 2, 2.5, 3, 3, 3, 3], [4], 2), ([5, 4, 3, 2, 1, 2, 3, 4], [4, 8], 5)])
+def test_boosting_ends_soon_after_the_best_round(spark, monkeypatch, losses, fitted, kept):
+    number = F.col("id")
+    few = spark.range(60).select(number.cast("string").alias("transaction_id"), (number % 5 == 0).cast("int").alias("is_fraud"),
+                                 *[F.lit(0.0).alias(c) if c == "is_refund" else (number % (i + 2)).cast("double").alias(c) for i, c in enumerate(FEATURE_COLUMNS)])
+    rounds, fit = [], models.fit_classifier
+    monkeypatch.setattr(models, "fit_classifier", lambda train, max_iter: rounds.append(max_iter) or fit(train, max_iter=max_iter))
+    monkeypatch.setattr(models, "validation_losses", lambda model, *args: losses[:model.stages[-1].getNumTrees])
+    model = models.fit_early_stopping(few, few, cap=8, patience=2)
+    assert (rounds, model.stages[-1].getNumTrees) == (fitted, kept)
+
+
 def test_both_versions_score_every_transaction(spark, sf0001, monkeypatch):
     monkeypatch.setattr(jobs, "fit_v2", partial(jobs.fit_v2, cap=3))
     both = jobs.switch_to_v2(spark, sf0001).toPandas().set_index("transaction_id")
