@@ -178,9 +178,18 @@ def test_rare_trigrams_of_many_characters_count(spark, monkeypatch):
         assert row["language"]["cross_entropy"] == pytest.approx(whole[row["text"]]["language"]["cross_entropy"], rel=1e-5)
 
 
-def test_every_language_of_a_sorted_table_is_calibrated(spark, monkeypatch):
-    monkeypatch.setattr(langid, "CALIBRATION_ROWS", 8)
+def test_every_language_of_a_sorted_table_is_calibrated(spark):
     rng = random.Random(6)
     text = lambda letters: "".join(rng.choices(letters, k=60))
     labelled = spark.createDataFrame([(text(letters), letters[:2]) for letters in ("abcd ", "efgh ", "ijkl ") for _ in range(1500)], "text string, lang string")
     assert all(limit < float("inf") for limit in langid.train_languages(labelled.coalesce(1)).limits)
+
+
+def test_every_labelled_text_trains_and_calibrates(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [("".join(rng.choices(letters, k=60)), letters[:2]) for letters in ("abcd ", "efgh ") for _ in range(40)]
+    seen, calibrate = [], langid._calibrate
+    monkeypatch.setattr(langid, "_calibrate", lambda model, fits: seen.append(fits.filter("entropy is not null").count()) or calibrate(model, fits))
+    labelled = spark.createDataFrame(texts, "text string, lang string")
+    model = langid.train_languages(labelled)
+    assert seen == [len(texts)] and len(model.parts[0].value.trigrams.hashes) == langid.count_trigrams(labelled).select("gram").distinct().count()
