@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from functools import partial
 
 import pytest
@@ -33,6 +34,36 @@ def test_two_fits_and_the_saved_model_agree(rows, tmp_path):
     assert scores(again, rows) == expected == scores(PipelineModel.load(str(tmp_path / "model")), rows)
 
 
+def test_a_fit_shuffles_its_rows_once_and_lets_them_go(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(number):
+        read.add(1)
+        return float(number)
+
+    amount = F.udf(counted, "double")(F.col("id"))
+    rows = spark.range(50).select(F.col("id").cast("string").alias("transaction_id"), (F.col("id") % 5 == 0).cast("int").alias("is_fraud"), *[
+        (amount if c == "amount" else F.lit(0.0)).alias(c) for c in FEATURE_COLUMNS])
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    models.fit_classifier(rows, max_iter=1)
+    assert read.value == 50
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= kept
+
+
+def test_a_stored_table_leaves_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    table = jobs.materialize(spark, spark.range(1000).repartition(3, "id"), "numbers")
+    for _ in range(50):  # executors delete their files on their own time
+        if not shuffle_files() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffle_files() - before and table.count() == 1000
+
+
 def test_first_trees_equal_a_shorter_fit(rows):
     assert scores(models.first_trees(models.fit_classifier(rows, max_iter=5), 2), rows) == scores(models.fit_classifier(rows, max_iter=2), rows)
 
