@@ -60,10 +60,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids instead of texts, none for a null text; ``intact`` tells that they decode to the same bytes."""
     small_batches(spark)
-    ranks = tokens.read_ranks(spark)
-    encoded = docs.withColumn("_ids", tokens.encode_tokens(F.col("text"), ranks))
-    same = tokens.decode_tokens(F.col("_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", F.col("_ids").alias("token_ids"), F.size("_ids").cast("long").alias("n_tokens"), same.alias("intact"))
+    encoded = docs.withColumn("_encoded", tokens.encode_checked(F.col("text"), tokens.read_ranks(spark)))
+    return encoded.select("doc_id", "lang", "source", "_encoded.token_ids", F.size("_encoded.token_ids").cast("long").alias("n_tokens"), "_encoded.intact")
 
 
 STAGES = [

@@ -48,3 +48,9 @@ def test_token_ids_of_odd_rows_decode_to_their_texts(spark, odd_docs):
     rows = corpus_pipeline.encode_texts(spark, odd_docs, "").collect()
     assert len(rows) == odd_docs.count() and all(r["intact"] and r["n_tokens"] == len(r["token_ids"]) for r in rows)
     assert [r["n_tokens"] for r in rows if r["doc_id"] in (0, 1)] == [0, 0]
+
+
+def test_one_python_process_a_task_encodes_and_checks(spark, odd_docs):
+    encoded = corpus_pipeline.encode_texts(spark, odd_docs, "")
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
