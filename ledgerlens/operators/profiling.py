@@ -204,13 +204,19 @@ SIGNAL_COLUMNS = [
 def fraud_signal(df: DataFrame, columns: list[str] = SIGNAL_COLUMNS, label: str = "is_fraud",
                  zscore_mode: bool = False) -> DataFrame:
     """Mean per class, whether the fraud mean is higher, and the multiplier (2 places)."""
+    return signal_of_sums(class_sums(df, columns, label), columns, zscore_mode)
+
+
+def class_sums(df: DataFrame, columns: list[str] = SIGNAL_COLUMNS, label: str = "is_fraud") -> DataFrame:
+    """One row: for each column its sum and number of values among frauds (``f_``) and other rows (``l_``)."""
     is_fraud = F.col(label).cast("boolean")
-    agg = df.agg(*[
-        expr for c in columns for expr in (
-            F.avg(F.when(is_fraud, F.col(c).cast("double"))).alias(f"f_{c}"),
-            F.avg(F.when(~is_fraud, F.col(c).cast("double"))).alias(f"l_{c}"),
-        )
-    ])
+    values = {f"{name}_{c}": F.when(of_class, F.col(c).cast("double")) for c in columns for name, of_class in (("f", is_fraud), ("l", ~is_fraud))}
+    return df.agg(*[expr for name, v in values.items() for expr in (F.sum(v).alias(f"{name}_sum"), F.count(v).alias(f"{name}_n"))])
+
+
+def signal_of_sums(sums: DataFrame, columns: list[str] = SIGNAL_COLUMNS, zscore_mode: bool = False) -> DataFrame:
+    """The signal of a table from the :func:`class_sums` of its parts."""
+    agg = sums.agg(*[F.try_divide(F.sum(f"{name}_{c}_sum"), F.sum(f"{name}_{c}_n")).alias(f"{name}_{c}") for c in columns for name in "fl"])
     rows = agg.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(f"f_{c}").alias("fraud_mean"),
                  F.col(f"l_{c}").alias("legit_mean")) for c in columns

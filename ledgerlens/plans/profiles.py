@@ -12,6 +12,7 @@ from ledgerlens.operators import features as feat
 from ledgerlens.operators import lookups, profiling
 from ledgerlens.params import FEATURES, MINUTE_US, Period
 from ledgerlens.plans import features as feature_jobs
+from ledgerlens.plans.models import materialize, materialize_parts
 from ledgerlens.sources.tables import read_table, scan_period as scan
 
 _WINDOWS = ("30d", "365d")
@@ -82,8 +83,10 @@ def candidate_feature_signal(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = txns(spark, folder)
     params = replace(FEATURES, velocity_windows={"5min": 5 * MINUTE_US, **FEATURES.velocity_windows})
-    table = feat.feature_table(t, feat.fit_mcc_frequency(t), params=params)
-    signal = profiling.fraud_signal(table, CANDIDATE_FEATURES)
+    encoding = materialize(spark, feat.fit_mcc_frequency(t), "mcc_frequency")
+    sums = materialize_parts(spark, (profiling.class_sums(feat.feature_table(part, encoding, params=params, places=False), CANDIDATE_FEATURES)
+                                     for part in feat.user_ranges(t)), "signal")
+    signal = profiling.signal_of_sums(sums, CANDIDATE_FEATURES)
     by_difference = F.col("feature").contains("zscore")
     return signal.withColumns({
         "multiplier": F.when(~by_difference, F.col("multiplier")),

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
+from ledgerlens.operators import profiling
 
 
 @pytest.fixture(scope="module")
@@ -24,3 +26,12 @@ def test_every_user_is_whole_in_one_range(txns):
     assert len(parts) > 2 and sum(map(len, users)) == 7 and set.union(*users) == set(range(7))
     assert sum(part.count() for part in parts) == txns.where("user_id is not null").count()
     assert len(feat.user_ranges(txns)) == 1 and len(feat.user_ranges(txns.limit(0), rows=1)) == 1
+
+
+def test_signal_of_parts_is_that_of_the_whole(txns):
+    columns = ["amount", "merchant_name", "nothing"]
+    rows = txns.where("user_id is not null").withColumn("nothing", F.lit(None).cast("double"))
+    first, *others = [profiling.class_sums(part, columns) for part in feat.user_ranges(rows, rows=70)]
+    for other in others:
+        first = first.unionByName(other)
+    assert profiling.signal_of_sums(first, columns).collect() == profiling.fraud_signal(rows, columns).collect()
