@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import profiling
+from ledgerlens.sources.raw import write_feature_tables
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +29,15 @@ def test_every_user_is_whole_in_one_range(txns):
     assert len(feat.user_ranges(txns)) == 1 and len(feat.user_ranges(txns.limit(0), rows=1)) == 1
 
 
+def test_ranges_give_the_features_of_the_whole_table(txns, tmp_path):
+    encoding, fills = feat.fit_mcc_frequency(txns), feat.fit_cold_start(txns)
+    parts = feat.user_ranges(txns, rows=140)
+    whole = feat.feature_table(txns, encoding, fills)
+    written = write_feature_tables((feat.feature_table(p, encoding, fills) for p in parts), str(tmp_path / "features"), 2100)
+    assert len(parts) == 2
+    assert sorted(map(str, written.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))
+
+
 def test_signal_of_parts_is_that_of_the_whole(txns):
     columns = ["amount", "merchant_name", "nothing"]
     rows = txns.where("user_id is not null").withColumn("nothing", F.lit(None).cast("double"))
